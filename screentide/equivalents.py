@@ -21,5 +21,9 @@ def has_equivalent(name: str) -> bool:
 
 def equivalent_sql(name: str) -> str:
     """One self-contained statement over views that are named like the input tables."""
-    text = _statement_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{equivalent_sql(used[1])})", text)
+    return expand(_statement_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Replace each `${name}` by that statement, as a subquery."""
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{equivalent_sql(used[1])})", sql)

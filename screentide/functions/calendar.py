@@ -17,9 +17,16 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def _seconds(timestamp: str) -> str:
+    """Whole seconds since 1970, rounded down. Spark alone would round earlier times up."""
+    time = quoted(timestamp)
+    whole = f"{time} - extract(SECOND FROM {time}) % 1 * INTERVAL '1' SECOND"
+    return f"to_unix_timestamp(if(to_unix_timestamp({time}) > 0, {time}, {whole}))"
+
+
 def _local_seconds(timestamp: str, zone: str) -> str:
     # Unlike convert_timezone, from_utc_timestamp resolves the zone once per task, not per row.
-    instant = f"timestamp_seconds(to_unix_timestamp({quoted(timestamp)}))"
+    instant = f"timestamp_seconds({_seconds(timestamp)})"
     return f"unix_seconds(from_utc_timestamp({instant}, {literal(zone)}))"
 
 
@@ -42,7 +49,7 @@ def week_start(day: str = "day") -> Column:
 
 def slot_number(timestamp: str = "timestamp", seconds: int = HOUR_SECONDS) -> Column:
     """Which slot of `seconds` since 1970 holds the timestamp. Neighbouring slots differ by one."""
-    return F.expr(f"floor(to_unix_timestamp({quoted(timestamp)}) / {seconds})")
+    return F.expr(f"floor({_seconds(timestamp)} / {seconds})")
 
 
 def slot_start(number: str, seconds: int = HOUR_SECONDS) -> Column:

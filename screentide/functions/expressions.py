@@ -29,7 +29,9 @@ def literal(text: str | None) -> str:
     """A Python string, or None, as a SQL literal."""
     if text is None:
         return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would take "${name}" for a variable even inside quotes.
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
 
 
 def present(*names: str) -> str:

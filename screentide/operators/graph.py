@@ -7,9 +7,10 @@ costs only the current step.
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from screentide.functions.expressions import named
-from screentide.operators.combining import join_lookup, join_on, stack
+from screentide.operators.combining import fits_broadcast, join_lookup, join_on, stack
 from screentide.workspace import materialize
 
 EDGES_PER_SHARD = 100_000
@@ -56,21 +57,24 @@ def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, hub_shards: int)
     """The chance of each move, with a null hub that leads from dead ends to every node.
 
     The hub changes the scores of the real nodes by a common factor only, and saves summing the
-    dead ends between steps. The moves out of a node are spread over that node's shards.
+    dead ends between steps. A node that no edge reaches gets a move to itself with no chance, which
+    keeps it in the result. The moves out of a node are spread over that node's shards.
     """
     sources = nodes.selectExpr("node AS source", "outflow", "shards")
     targets = nodes.selectExpr("node AS target", "shards AS target_shards")
     followed = join_lookup(join_lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
-        "source", "shards", "target", "target_shards", "weight / outflow AS chance"
+        "source", "shards", "target", "target_shards", "weight / outflow AS chance", "true AS needed"
     )
-    into_hub = sources.where("outflow = 0").selectExpr(
-        "source", "shards", "NULL AS target", f"{hub_shards} AS target_shards", "1D AS chance"
-    )
-    from_hub = targets.selectExpr(
-        "*", "NULL AS source", f"{hub_shards} AS shards", f"1 / {node_count} AS chance"
-    )
-    return stack([followed, into_hub, from_hub]).selectExpr(
-        "source", "pmod(xxhash64(target), shards) AS shard", "target", "target_shards", "chance"
+    added = nodes.selectExpr(f"""stack(3,
+        node, shards, NULL, {hub_shards}L, 1D, outflow = 0,
+        NULL, {hub_shards}L, node, shards, 1 / {node_count}, true,
+        node, shards, node, shards, 0D, NOT reached)""")
+    return (
+        followed.union(added)
+        .where("needed")
+        .selectExpr(
+            "source", "pmod(xxhash64(target), shards) AS shard", "target", "target_shards", "chance"
+        )
     )
 
 
@@ -81,9 +85,8 @@ def _walk(scores: DataFrame, moves: DataFrame, damping: float, node_count: int)
     jump = f"if(node IS NULL, 0, double({1 - damping}) / {node_count})"
     return (
         join_on(senders, moves, ["source", "shard"], nulls_match=True)
-        .selectExpr("target AS node", "target_shards AS shards", "score * chance AS inflow")
-        .groupBy("node", "shards")
-        .agg(*named(score=f"{jump} + double({damping}) * sum(inflow)"))
+        .groupBy(*named(node="target", shards="target_shards"))
+        .agg(*named(score=f"{jump} + double({damping}) * sum(score * chance)"))
     )
 
 
@@ -105,12 +108,16 @@ def page_rank(
         .groupBy("node")
         .agg(
             *named(
-                outflow="coalesce(sum(weight), 0)", shards=f"1 + count(weight) DIV {edges_per_shard}"
+                outflow="coalesce(sum(weight), 0)",
+                reached="any(weight IS NULL)",
+                shards=f"1 + count(weight) DIV {edges_per_shard}",
             )
         )
     )
     node_count = max(nodes.count(), 1)
     moves = materialize(_moves(edges, nodes, node_count, 1 + node_count // edges_per_shard))
+    if fits_broadcast(moves):
+        moves = F.broadcast(moves)
     scores = nodes.selectExpr("node", "shards", f"1 / {node_count} AS score")
     while True:
         for _ in range(STEPS_PER_SAVE):

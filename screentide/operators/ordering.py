@@ -32,28 +32,29 @@ def trailing_mean(
     """Add the mean of `column` over each row and the `width - 1` rows before it in the table.
 
     Only the first rows of a block look back into earlier blocks, and only at their last rows. Those
-    seams are averaged in one window of at most `2 * (width - 1)` rows per block.
+    seams, at most `2 * (width - 1)` rows per block, are averaged again in a partition of their own.
     """
     if width < 1:
         raise ValueError("A moving average spans at least one row.")
     reach = width - 1
     ordered = f"ORDER BY {listed(order)}"
-    frame = f"{ordered} ROWS {reach} PRECEDING"
-    mean = f"avg({quoted(column)})"
-    placed = rows.selectExpr(
-        "*",
-        f"row_number() OVER (PARTITION BY {block} {ordered}) AS _place",
-        f"count(*) OVER (PARTITION BY {block}) AS _places",
-    )
-    inside = placed.selectExpr(
-        "*", f"{mean} OVER (PARTITION BY {block} {frame}) AS {quoted(name)}"
-    ).where(f"_place > {reach}")
-    seams = (
-        placed.where(f"_place <= {reach} OR _place > _places - {reach}")
-        .selectExpr("*", f"{mean} OVER ({frame}) AS {quoted(name)}")
-        .where(f"_place <= {reach}")
+
+    def mean_within(partition: str) -> str:
+        window = f"PARTITION BY {partition} {ordered} ROWS {reach} PRECEDING"
+        return f"avg({quoted(column)}) OVER ({window})"
+
+    across_seams = mean_within(f"_on_seam, if(_on_seam, NULL, {block})")
+    return (
+        rows.selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY {block} {ordered}) AS _place",
+            f"lead(false, {reach}, true) OVER (PARTITION BY {block} {ordered}) AS _near_end",
+            f"{mean_within(block)} AS _inside",
+        )
+        .selectExpr("*", f"_place <= {reach} OR _near_end AS _on_seam")
+        .selectExpr("*", f"if(_place > {reach}, _inside, {across_seams}) AS {quoted(name)}")
+        .drop("_place", "_near_end", "_inside", "_on_seam")
     )
-    return inside.unionByName(seams).drop("_place", "_places")
 
 
 def running_total(

@@ -1,20 +1,13 @@
 """CSV files with a header line, read as a batch or as a stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from screentide.functions.parsing import parse_as
+from screentide.sources.paths import Paths, as_list, scan_all
 
-Paths = str | Sequence[str]
-
-_OPTIONS = {"header": True, "recursiveFileLookup": True}
-
-
-def as_list(paths: Paths) -> list[str]:
-    """One path or several, as a list."""
-    return [paths] if isinstance(paths, str) else list(paths)
+# Spark fails the whole job on a line with more than maxColumns fields, by default 20,480.
+_OPTIONS = {"header": True, "recursiveFileLookup": True, "maxColumns": 1_000_000}
 
 
 def parse_columns(text_rows: DataFrame, schema: StructType) -> DataFrame:
@@ -37,8 +30,8 @@ def read_csv(
     Unreadable fields become null. `mode` is Spark's rule for lines with too few or too many
     fields; by default they are padded with nulls or cut.
     """
-    text_rows = spark.read.csv(as_list(paths), _as_text(schema), mode=mode, **_OPTIONS)
-    return parse_columns(text_rows, schema)
+    reader = spark.read.schema(_as_text(schema)).options(mode=mode, **_OPTIONS)
+    return parse_columns(scan_all(paths, reader.csv), schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:

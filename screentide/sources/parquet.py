@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from screentide.sources.paths import Paths, scan_all
+
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write unpartitioned Parquet and return it as read back.
@@ -14,8 +16,8 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_parquet_tree(
-    spark: SparkSession, *paths: str, schema: StructType | str | None = None
+    spark: SparkSession, paths: Paths, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read every Parquet file under `paths`, at any depth. Folder names never become columns."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*paths, recursiveFileLookup=True)
+    return scan_all(paths, lambda some: reader.parquet(*some, recursiveFileLookup=True))

@@ -5,8 +5,9 @@ from pyspark.sql.types import StructType
 
 from screentide import schemas
 from screentide.operators.combining import stack
-from screentide.sources.csv_files import Paths, as_list, read_csv
+from screentide.sources.csv_files import read_csv
 from screentide.sources.parquet import read_parquet_tree
+from screentide.sources.paths import Paths, as_list
 
 # The activity exports, oldest first.
 EXPORTS = ("activity_1", "activity_2")
@@ -29,7 +30,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """Read a table of a data folder, or several of one schema as a single scan, repeats kept."""
     paths = [table_path(data_dir, name) for name in names]
-    return read_parquet_tree(spark, *paths, schema=TABLE_SCHEMAS[names[0]])
+    return read_parquet_tree(spark, paths, TABLE_SCHEMAS[names[0]])
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
@@ -45,13 +46,11 @@ def read_files(spark: SparkSession, paths: Paths, schema: StructType) -> DataFra
     A path is Parquet if it is named `*.parquet` or holds such files. Anything else is CSV.
     """
     paths = as_list(paths)
-    if not paths:
-        raise ValueError("At least one input path is needed.")
     parquet = [path for path in paths if _holds_parquet(spark, path)]
     csv = [path for path in paths if path not in parquet]
     scans = []
     if parquet:
-        scans.append(read_parquet_tree(spark, *parquet, schema=schema))
+        scans.append(read_parquet_tree(spark, parquet, schema))
     if csv:
         scans.append(read_csv(spark, csv, schema))
     return stack(scans)

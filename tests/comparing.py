@@ -1,11 +1,18 @@
-"""Comparison of Spark results with expected rows and with DuckDB."""
+"""Small frames for tests, and comparison of results with expected rows and with DuckDB."""
 
-import math
 from collections.abc import Iterable
+from datetime import datetime
 
 import duckdb
-from pyspark.sql import DataFrame
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from screentide.equivalents import expand
+from screentide.schemas import ACTIVITY
 from screentide.sources.tables import TABLE_SCHEMAS, table_path
 
 _SPARK_TYPES = {
@@ -16,46 +23,86 @@ _SPARK_TYPES = {
 }
 
 
-def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view of each input table."""
-    connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    return connection
+def at(text: str | None) -> datetime | None:
+    """A UTC time from ISO text."""
+    return text and datetime.fromisoformat(text)
+
 
+def use(when="2023-10-02 10:00", user=1, who="30-F", app="A", time=10, counters=(1, 0, 0)) -> tuple:
+    """An activity row with ordinary values wherever the test does not care."""
+    return (at(when) if isinstance(when, str) else when, user, who, app, time, *counters)
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows of a small result as plain tuples."""
-    columns = [column.to_pylist() for column in frame.toArrow().columns]
-    return list(zip(*columns))
 
+def arrow_table(schema: pa.Schema, rows: Iterable[tuple]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str = ACTIVITY):
+    """A DataFrame of tuples, by default of activity rows."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(to_arrow_schema(schema), rows), schema)
 
-def _same(actual, expected) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-7, abs_tol=1e-9)
-    return actual == expected
 
+def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB connection with a view of each input table."""
+    connection = duckdb.connect()
+    for name in TABLE_SCHEMAS:
+        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    return connection
 
-def assert_rows(frame: DataFrame, expected: Iterable[tuple], ordered: bool = False) -> None:
+
+def ask(data_dir: str, sql: str, **frames: DataFrame | pa.Table) -> list[tuple]:
+    """Run SQL in DuckDB over the input tables and some results, which go by their keyword."""
+    with open_tables(data_dir) as connection:
+        for name, rows in frames.items():
+            connection.register(name, rows if isinstance(rows, pa.Table) else rows.toArrow())
+        return connection.sql(expand(sql)).fetchall()
+
+
+def _in_fixed_order(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns, then by the doubles at a precision that hides rounding."""
+    exact, rounded = [], []
+    for column in table.columns:
+        if pa.types.is_floating(column.type):
+            rounded.append(column.cast(pa.float32(), safe=False))
+        else:
+            exact.append(pc.binary_join(column, "\n") if pa.types.is_list(column.type) else column)
+    keys = pa.table(exact + rounded, names=[str(place) for place in range(table.num_columns)])
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(got.type):
+        close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-7, atol=1e-9)
+        return close | pc.and_(got.is_null(), wanted.is_null()).to_numpy()
+    if got.equals(wanted):
+        return np.full(len(got), True)
+    return np.array([one == other for one, other in zip(got.to_pylist(), wanted.to_pylist())])
+
+
+def assert_rows(
+    actual: DataFrame, expected: Iterable[tuple] | DataFrame | pa.Table, ordered: bool = False
+) -> None:
     """The frame holds exactly these rows, doubles compared up to rounding."""
-    actual, expected = rows_of(frame), [tuple(row) for row in expected]
+    got = actual.toArrow()
+    schema = pa.schema([field.with_nullable(True) for field in got.schema])
+    if isinstance(expected, DataFrame):
+        expected = expected.toArrow()
+    wanted = expected.cast(schema) if isinstance(expected, pa.Table) else arrow_table(schema, expected)
     if not ordered:
-        actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+        got, wanted = _in_fixed_order(got), _in_fixed_order(wanted)
+    common = min(len(got), len(wanted))
+    agreeing = np.all([*map(_agree, got[:common].columns, wanted[:common].columns)], axis=0)
+    for place in np.flatnonzero(~agreeing)[:1]:
+        raise AssertionError(f"{got.take([place]).to_pylist()} != {wanted.take([place]).to_pylist()}")
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     """The frame has the columns, types and rows that DuckDB gives for `sql`."""
     with open_tables(data_dir) as connection:
-        expected = connection.sql(sql)
+        expected = connection.sql(expand(sql))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         columns = list(zip(expected.columns, types))
-        assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-        assert_rows(frame, expected.fetchall(), ordered)
+        assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
+        assert_rows(actual, expected.to_arrow_table(), ordered)
