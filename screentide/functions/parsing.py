@@ -15,13 +15,28 @@ _WHOLE_NUMBER = r"^[+-]?\d+\z"
 _DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _TIMESTAMP_TO_THE_SECOND = rf"^{_DATE}[ T]\d{{2}}:\d{{2}}:\d{{2}}{_OFFSET}?\z"
 
-# A field with the comma before it. The group leaves enclosing quotes out.
-_FIELD = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+(?=")|[^,]*+)[^,]*+'
+# A field with the comma before it. Within quotes, a quote is doubled or follows a backslash.
+_FIELD = r',("(?:[^"\\]++|\\.|"")*+"(?=,|\z)|[^,]*+)'
+_ESCAPE = r'\\(["\\])|"(")'
 
 
 def csv_fields(line: str) -> Column:
-    """All fields of a comma-separated line, however many. Quotes protect commas."""
-    return F.expr(f"regexp_extract_all(concat(',', {quoted(line)}), r'{_FIELD}', 1)")
+    """All fields of a comma-separated line as written, however many. Quotes protect commas."""
+    text = quoted(line)
+    around_quotes = f"regexp_extract_all(concat(',', {text}), r'{_FIELD}', 1)"
+    return F.expr(f"""if(contains({text}, '"'), {around_quotes}, split({text}, ','))""")
+
+
+def field_text(field: str) -> Column:
+    """A field without its enclosing quotes and their escapes; null if nothing is left."""
+    text = quoted(field)
+    inside = f"regexp_replace(substr({text}, 2, length({text}) - 2), r'{_ESCAPE}', '$1$2')"
+    return F.expr(f"""
+        CASE
+            WHEN {text} IN ('', '""') THEN NULL
+            WHEN {text} LIKE '"%"' THEN {inside}
+            ELSE {text}
+        END""")
 
 
 def parse_timestamp(text: str) -> Column:

@@ -51,7 +51,7 @@ def category_periods(categories: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def updated_categories(categories: DataFrame, updates: DataFrame) -> DataFrame:
-    """The lookup after all changes, one row per application. Applying them again changes nothing."""
+    """The lookup after all changes, one row per application. Applying them again has no effect."""
     return (
         category_periods(categories, updates)
         .where("valid_to IS NULL AND category IS NOT NULL")

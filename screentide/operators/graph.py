@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentide.functions.expressions import named
-from screentide.operators.combining import fits_broadcast, join_lookup, join_on, stack
+from screentide.operators.combining import fits_broadcast, join_lookup, join_on
 from screentide.workspace import materialize
 
 EDGES_PER_SHARD = 100_000
@@ -63,7 +63,12 @@ def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, hub_shards: int)
     sources = nodes.selectExpr("node AS source", "outflow", "shards")
     targets = nodes.selectExpr("node AS target", "shards AS target_shards")
     followed = join_lookup(join_lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
-        "source", "shards", "target", "target_shards", "weight / outflow AS chance", "true AS needed"
+        "source",
+        "shards",
+        "target",
+        "target_shards",
+        "weight / outflow AS chance",
+        "true AS needed",
     )
     added = nodes.selectExpr(f"""stack(3,
         node, shards, NULL, {hub_shards}L, 1D, outflow = 0,

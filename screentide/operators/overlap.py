@@ -30,9 +30,9 @@ class Audiences:
 
     @classmethod
     def of(cls, activity: DataFrame) -> "Audiences":
-        """Read the activity once and store both tables."""
-        known = activity.where(present("user_id", "application"))
-        members = materialize(known.select("user_id", "application").distinct())
+        """Read the activity once and store both tables, keeping a user's members together."""
+        known = activity.where(present("user_id", "application")).select("user_id", "application")
+        members = materialize(known.distinct().hint("rebalance", "user_id"))
         sizes = materialize(members.groupBy("application").agg(*named(users="count(*)")))
         return cls(members, sizes)
 
@@ -60,26 +60,28 @@ def _ordered_pair() -> list[str]:
     return [f"least({first}, {second}) AS {first}", f"greatest({first}, {second}) AS {second}"]
 
 
-def _count_in_tiles(members: DataFrame) -> DataFrame:
-    """Users per pair, from members that say in `tiles` over how many tiles their user is spread."""
-    tiles = (
-        members.selectExpr("*", "pmod(xxhash64(application), tiles) AS tile")
-        .groupBy("user_id", "tiles", "tile")
-        .agg(*named(basket="sort_array(collect_list(application))"))
+def _tiles(members: DataFrame, tile: str) -> DataFrame:
+    return members.groupBy("user_id", *named(tile=tile)).agg(
+        *named(basket="sort_array(collect_list(application))")
     )
-    within = tiles.selectExpr("basket", "posexplode(basket) AS (place, application)").selectExpr(
+
+
+def _pairs_within(tiles: DataFrame) -> DataFrame:
+    return tiles.selectExpr("basket", "posexplode(basket) AS (place, application)").selectExpr(
         "application", "explode(slice(basket, place + 2, size(basket))) AS other_application"
     )
-    split = tiles.where("tiles > 1")
-    across = (
-        split.where("tile > 0")
+
+
+def _pairs_across(tiles: DataFrame) -> DataFrame:
+    """Pairs between two tiles of one user. Each meeting of two tiles is a row for any task."""
+    return (
+        tiles.where("tile > 0")
         .selectExpr("user_id", "basket AS later", "explode(sequence(0, tile - 1)) AS tile")
-        .join(split, ["user_id", "tile"])
+        .join(tiles, ["user_id", "tile"])
         .selectExpr("later", "explode(basket) AS application")
         .selectExpr("application", "explode(later) AS other_application")
         .selectExpr(*_ordered_pair())
     )
-    return stack([within, across]).groupBy(*PAIR).agg(*named(shared_users="count(*)"))
 
 
 def shared_users(audiences: Audiences, at_least: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -95,13 +97,14 @@ def shared_users(audiences: Audiences, at_least: int, tile_size: int = TILE_SIZE
         .agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
         .where("tiles > 1")
     )
-    narrow = join_lookup(members, wide_users, ["user_id"], "anti").selectExpr("*", "1L AS tiles")
-    wide = join_lookup(members, wide_users, ["user_id"], "inner")
+    narrow = join_lookup(members, wide_users, ["user_id"], "anti")
+    wide = materialize(join_lookup(members, wide_users, ["user_id"], "inner"))
     crowded = wide.groupBy("application").count().where(f"count >= {at_least}")
-    paired = materialize(
-        _count_in_tiles(stack([narrow, join_lookup(wide, crowded, ["application"], "semi")]))
-    )
     held_back = join_lookup(wide, crowded, ["application"], "anti")
+    tiled = join_lookup(wide, crowded, ["application"], "semi")
+    tiles = _tiles(tiled, "pmod(xxhash64(application), tiles)")
+    pairs = stack([_pairs_within(stack([_tiles(narrow, "0L"), tiles])), _pairs_across(tiles)])
+    paired = materialize(pairs.groupBy(*PAIR).agg(*named(shared_users="count(*)")))
     looked_up = (
         join_lookup(both_ways(paired), held_back, ["application"], "inner")
         .join(wide.withColumnRenamed(*PAIR), ["user_id", "other_application"], "semi")

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from screentide.functions.expressions import named, quoted
-from screentide.operators.combining import join_lookup, stack
+from screentide.operators.combining import join_lookup
 from screentide.workspace import materialize
 
 # With less than this share of its variation left after the effects, x cannot give a slope.
@@ -25,7 +25,7 @@ def _unit_sums(observations: DataFrame) -> DataFrame:
         .groupBy("family", "cluster", "unit")
         .agg(
             *named(
-                cells="collect_list(struct(period, n, x, y))",
+                cells="sort_array(collect_list(struct(period, n, x, y)))",
                 n="sum(n)",
                 x="sum(x)",
                 y="sum(y)",
@@ -38,32 +38,25 @@ def _unit_sums(observations: DataFrame) -> DataFrame:
 
 def _period_effects(units: DataFrame, periods: int) -> DataFrame:
     """Per family, the period effects `on_x` and `on_y` that remain once units are allowed for."""
-    cells = units.selectExpr("*", "explode(cells) AS cell")
-    own = cells.selectExpr(
-        "family",
-        "cell.period AS period",
-        "cell.period AS other",
-        "double(cell.n) AS weight",
-        "cell.x - cell.n * x / n AS x",
-        "cell.y - cell.n * y / n AS y",
-    )
-    mixed = cells.selectExpr("*", "explode(cells) AS peer").selectExpr(
-        "family",
-        "cell.period AS period",
-        "peer.period AS other",
-        "-cell.n * (peer.n / n) AS weight",
-        "0D AS x",
-        "0D AS y",
-    )
+    # The matrix is symmetric, so only its upper half is summed. The diagonal carries both sides.
+    own = "int(cell.period = peer.period)"
     equations = (
-        stack([own, mixed])
-        .groupBy("family", "period", "other")
-        .agg(*named(weight="sum(weight)", x="sum(x)", y="sum(y)"))
+        units.selectExpr("*", "posexplode(cells) AS (place, cell)")
+        .selectExpr("*", "explode(slice(cells, place + 1, size(cells))) AS peer")
+        .groupBy("family", *named(period="cell.period", other="peer.period"))
+        .agg(
+            *named(
+                weight=f"sum(cell.n * ({own} - peer.n / n))",
+                x=f"sum({own} * (cell.x - cell.n * x / n))",
+                y=f"sum({own} * (cell.y - cell.n * y / n))",
+            )
+        )
     )
 
     def solve(entries: pd.DataFrame) -> pd.DataFrame:
         matrix, sides = np.zeros((periods, periods)), np.zeros((periods, 2))
         matrix[entries["period"], entries["other"]] = entries["weight"]
+        matrix[entries["other"], entries["period"]] = entries["weight"]
         np.add.at(sides, entries["period"].to_numpy(), entries[["x", "y"]].to_numpy())
         on_x, on_y = np.linalg.lstsq(matrix, sides, rcond=1e-10)[0].T
         return pd.DataFrame({"family": entries["family"][:1], "on_x": [on_x], "on_y": [on_y]})

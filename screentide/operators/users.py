@@ -1,9 +1,32 @@
 """One age and gender per user, from activity rows that do not always agree."""
 
-from screentide.functions.demographics import KNOWN_GENDER, PLAUSIBLE_AGE
+from pyspark.sql import DataFrame
 
-# Aggregates over a user's rows. The deterministic mode takes the lowest of tied values, and each
-# task sends on one small table of counts per user.
-USUAL_AGE = "mode(age, true)"
-USUAL_PLAUSIBLE_AGE = f"mode(if({PLAUSIBLE_AGE}, age, NULL), true)"
-USUAL_GENDER = f"mode(if({KNOWN_GENDER}, gender, NULL), true)"
+from screentide.functions.demographics import KNOWN_GENDER
+from screentide.functions.expressions import named
+
+
+def usual_demographics(activity: DataFrame, usable_age: str = "true") -> DataFrame:
+    """Each user's most frequent `age` and known `gender`. Ties go to the lower age and to F.
+
+    Only ages that meet the condition `usable_age` count. Rows are counted first, so a user's task
+    sees one row for each age and gender that they have stated.
+    """
+    traits = {
+        "age": f"if({usable_age}, age, NULL)",
+        "gender": f"if({KNOWN_GENDER}, gender, NULL)",
+    }
+    support = {f"{name}_rows": f"sum(count) OVER (PARTITION BY user_id, {name})" for name in traits}
+    commonest = {
+        name: f"min_by({name}, struct(-{name}_rows, {name})) FILTER (WHERE {name} IS NOT NULL)"
+        for name in traits
+    }
+    return (
+        activity.where("user_id IS NOT NULL")
+        .groupBy("user_id", *named(**traits))
+        .count()
+        .repartition("user_id")
+        .select("*", *named(**support))
+        .groupBy("user_id")
+        .agg(*named(**commonest))
+    )

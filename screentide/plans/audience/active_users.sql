@@ -14,5 +14,6 @@ SELECT c.category, day,
        count(DISTINCT user_id) AS mau,
        dau / nullif(mau, 0) AS stickiness
 FROM calendar c
-LEFT JOIN visits v ON c.category IS NOT DISTINCT FROM v.category AND visited BETWEEN day - 27 AND day
+LEFT JOIN visits v
+    ON c.category IS NOT DISTINCT FROM v.category AND visited BETWEEN day - 27 AND day
 GROUP BY c.category, day

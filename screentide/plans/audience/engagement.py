@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from screentide.catalog import job
 from screentide.functions.calendar import slot_number, slot_start
 from screentide.functions.expressions import named, present
+from screentide.operators.combining import join_lookup
 from screentide.operators.ordering import cumulative_counts
-from screentide.operators.users import USUAL_AGE, USUAL_GENDER
+from screentide.operators.skew import by_key_size
+from screentide.operators.users import usual_demographics
 from screentide.plans import inputs
 from screentide.workspace import materialize
 
@@ -17,57 +19,59 @@ NOTIFIED = (
 )
 
 
-def hourly_sessions(raw: DataFrame) -> DataFrame:
-    """Runs of consecutive UTC hours in which a user spends time in any application.
+def _runs_by_window(usage: DataFrame) -> DataFrame:
+    """Add `run`. Within a user's consecutive hours, the hour minus its rank is constant."""
+    return usage.selectExpr(
+        "*", "hour - dense_rank() OVER (PARTITION BY user_id ORDER BY hour) AS run"
+    )
 
-    Runs are found on one row per user and hour, so a user's window is bounded by the calendar.
-    """
+
+def _runs_by_join(usage: DataFrame) -> DataFrame:
+    """The same for very busy users. Their window sees one row per hour of the calendar."""
+    runs = _runs_by_window(usage.select("user_id", "hour").distinct())
+    summed = usage.groupBy("user_id", "hour", "application").agg(*named(time="sum(time)"))
+    return summed.join(runs, ["user_id", "hour"])
+
+
+def _total_runs(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("user_id", "run").agg(
+        *named(
+            first_hour="min(hour)",
+            end_hour="max(hour) + 1",
+            applications="count(DISTINCT application)",
+            total_time="sum(time)",
+        )
+    )
+
+
+def hourly_sessions(raw: DataFrame) -> DataFrame:
+    """Runs of consecutive UTC hours in which a user spends time in any application."""
     usage = (
         raw.where(f"{present('timestamp', 'user_id')} AND time_spent > 0")
         .withColumn("hour", slot_number())
-        .select("user_id", "hour", "application", "time_spent")
+        .selectExpr("user_id", "hour", "application", "time_spent AS time")
     )
-    runs = (
-        usage.select("user_id", "hour")
-        .distinct()
-        .selectExpr("*", "hour - row_number() OVER (PARTITION BY user_id ORDER BY hour) AS run")
+    sessions = by_key_size(
+        usage,
+        "user_id",
+        ordinary=lambda rows: _total_runs(_runs_by_window(rows)),
+        hot=lambda rows: _total_runs(_runs_by_join(rows)),
     )
-    return (
-        usage.groupBy("user_id", "hour", "application")
-        .agg(*named(time="sum(time_spent)"))
-        .join(runs, ["user_id", "hour"])
-        .groupBy("user_id", "run")
-        .agg(
-            *named(
-                first_hour="min(hour)",
-                end_hour="max(hour) + 1",
-                applications="count(DISTINCT application)",
-                total_time="sum(time)",
-            )
-        )
-        .withColumns({"session_start": slot_start("first_hour"), "session_end": slot_start("end_hour")})
-        .selectExpr(
-            "user_id",
-            "session_start",
-            "session_end",
-            "int(end_hour - first_hour) AS hours",
-            "applications",
-            "total_time",
-        )
+    ends = {"session_start": slot_start("first_hour"), "session_end": slot_start("end_hour")}
+    return sessions.withColumns(ends).selectExpr(
+        "user_id", *ends, "int(end_hour - first_hour) AS hours", "applications", "total_time"
     )
 
 
 def profile_users(activity: DataFrame) -> DataFrame:
-    """Each user's usual demographics, active period, totals, favourite and rank by time."""
+    """Each user's usual demographics, active period, totals, favourite and rank by time.
+
+    The three parts read different columns, and each shrinks to a few rows per user before its
+    shuffle. One combined grouping would stay nearly as large as the input.
+    """
     known = activity.where("user_id IS NOT NULL")
-    people = known.groupBy("user_id").agg(
-        *named(
-            age=USUAL_AGE,
-            gender=USUAL_GENDER,
-            first_day="min(day)",
-            last_day="max(day)",
-            active_days="size(collect_set(day))",
-        )
+    period = known.groupBy("user_id").agg(
+        *named(first_day="min(day)", last_day="max(day)", active_days="int(count(DISTINCT day))")
     )
     favourite = f"min(struct(-time, application)) FILTER (WHERE {present('time', 'application')})"
     usage = (
@@ -82,11 +86,13 @@ def profile_users(activity: DataFrame) -> DataFrame:
             )
         )
     )
-    profiles = materialize(people.join(usage, "user_id"))
+    profiles = materialize(
+        usual_demographics(activity).join(period, "user_id").join(usage, "user_id")
+    )
     ranks = cumulative_counts(profiles.where("total_time IS NOT NULL"), "total_time").selectExpr(
         "total_time", "out_of - up_to + 1 AS time_rank"
     )
-    return profiles.join(ranks, "total_time", "left").selectExpr(*profiles.columns, "time_rank")
+    return join_lookup(profiles, materialize(ranks), ["total_time"])
 
 
 def measure_concentration(raw: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ def measure_concentration(raw: DataFrame) -> DataFrame:
 
 
 def open_rates(raw: DataFrame, top_volume: int = 5) -> DataFrame:
-    """Openings per notification by application and hourly volume; `top_volume` means that or more."""
+    """Openings per notification by application and hourly volume, the last one open-ended."""
     application = "OVER (PARTITION BY application)"
     usual_rate = f"sum(opens) {application} / sum(notifications) {application}"
     return (

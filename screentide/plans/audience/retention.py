@@ -60,12 +60,13 @@ def rolling_active_users(categorized: DataFrame) -> DataFrame:
         changes.select("category").distinct().select("*", F.explode(calendar).alias("day"))
     ).selectExpr("*", "true AS visited", *(f"0L AS {name}" for name in ACTIVE_SPANS))
     so_far = "OVER (PARTITION BY category ORDER BY day)"
+    rolling = [f"sum({name}) {so_far} AS {name}" for name in ACTIVE_SPANS]
     return (
         stack([changes, every_day])
         .groupBy("category", "day")
         .agg(*named(listed="any(visited)", **{name: f"sum({name})" for name in ACTIVE_SPANS}))
         .where("listed")
-        .selectExpr("category", "day", *(f"sum({name}) {so_far} AS {name}" for name in ACTIVE_SPANS))
+        .selectExpr("category", "day", *rolling)
         .selectExpr("*", "try_divide(dau, mau) AS stickiness")
     )
 

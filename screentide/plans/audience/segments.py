@@ -1,7 +1,5 @@
 """Usage by age band, gender and category."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from screentide.catalog import job
@@ -15,34 +13,33 @@ from screentide.workspace import materialize
 def weekly_cube(categorized: DataFrame) -> DataFrame:
     """Weekly usage for every subset of band, gender and category.
 
-    `level` adds 4, 2 and 1 for each of the three that is left out. Rows are first summed per user,
-    so the eight subtotals multiply far fewer of them.
+    `level` adds 4, 2 and 1 for each of the three that is left out. Rows are summed per user and
+    gathered by user and week before the eight subtotals multiply them. Each task then finds its
+    own distinct users, and only the finished counts are shuffled.
     """
-    dimensions = ["band", "gender", "category"]
-    subsets = [
-        ["week", *subset]
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
+    bits = {"band": 4, "gender": 2, "category": 1}
+    kept = {name: f"if(level & {bit} = 0, {name}, NULL)" for name, bit in bits.items()}
     return (
         categorized.where("timestamp IS NOT NULL")
-        .groupBy("week", *dimensions, "user_id")
+        .groupBy("week", "user_id", *bits)
         .agg(*named(rows="count(*)", time="sum(time_spent)", timed_rows="count(time_spent)"))
-        .groupingSets(subsets, "week", *dimensions)
+        .repartition("week", "user_id")
+        .selectExpr("*", f"explode(sequence(0, {sum(bits.values())})) AS level")
+        .groupBy("week", "user_id", "level", *named(**kept))
+        .agg(*named(rows="sum(rows)", time="sum(time)", timed_rows="sum(timed_rows)"))
+        .groupBy("week", "level", *bits)
         .agg(
             *named(
-                level="int(grouping_id())",
                 row_count="sum(rows)",
-                users="count(DISTINCT user_id)",
+                users="count(user_id)",
                 mean_time="try_divide(sum(time), sum(timed_rows))",
             )
         )
-        .selectExpr("week", "level", *dimensions, "row_count", "users", "mean_time")
     )
 
 
 def weekly_rhythm(activity: DataFrame) -> DataFrame:
-    """Each age band's time by weekday (1 is Monday) and local hour, also as a share of its total."""
+    """Each age band's time by weekday (1 is Monday) and local hour, and as a share of its total."""
     return (
         activity.where("timestamp IS NOT NULL AND time_spent > 0")
         .groupBy("band", *named(weekday="weekday(day) + 1"), "local_hour")

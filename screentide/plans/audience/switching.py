@@ -7,20 +7,16 @@ from screentide.functions.calendar import slot_number
 from screentide.functions.expressions import named, present
 from screentide.operators.combining import join_lookup
 from screentide.operators.graph import page_rank
+from screentide.operators.skew import by_key_size
 from screentide.plans import inputs
 from screentide.schemas import ACTIVITY_KEY
 from screentide.workspace import materialize
 
 
-def hourly_transitions(raw: DataFrame) -> DataFrame:
-    """A row for every two consecutive hours of a user, with the main application of each.
-
-    The main application has most of the hour's time; ties go to the smaller name.
-    """
+def _link_hours(usage: DataFrame) -> DataFrame:
     by_hour = "OVER (PARTITION BY user_id ORDER BY hour)"
     return (
-        raw.where(f"{present(*ACTIVITY_KEY)} AND time_spent > 0")
-        .groupBy("user_id", slot_number().alias("hour"), "application")
+        usage.groupBy("user_id", "hour", "application")
         .agg(*named(time="sum(time_spent)"))
         .groupBy("user_id", "hour")
         .agg(*named(main="min(struct(-time, application)).application"))
@@ -33,6 +29,17 @@ def hourly_transitions(raw: DataFrame) -> DataFrame:
     )
 
 
+def hourly_transitions(raw: DataFrame) -> DataFrame:
+    """A row for every two consecutive hours of a user, with the main application of each.
+
+    The main application has most of the hour's time; ties go to the smaller name.
+    """
+    usage = raw.where(f"{present(*ACTIVITY_KEY)} AND time_spent > 0").withColumn(
+        "hour", slot_number()
+    )
+    return by_key_size(usage, "user_id", ordinary=_link_hours, hot=_link_hours)
+
+
 def transition_probabilities(raw: DataFrame) -> DataFrame:
     """How often each application follows each other one, staying put included."""
     pairs = materialize(

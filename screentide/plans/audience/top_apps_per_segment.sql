@@ -1,5 +1,6 @@
 SELECT band, gender,
-       (row_number() OVER (PARTITION BY band, gender ORDER BY sum(time_spent) DESC, application))::INT
+       (row_number() OVER (
+           PARTITION BY band, gender ORDER BY sum(time_spent) DESC, application))::INT
            AS position,
        application, sum(time_spent)::BIGINT AS total_time, count(DISTINCT user_id) AS users,
        total_time / sum(total_time) OVER (PARTITION BY band, gender) AS share

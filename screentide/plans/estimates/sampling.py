@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from screentide.catalog import job
 from screentide.functions.demographics import AGE_BANDS, Bands, age_band
 from screentide.functions.expressions import named, present
+from screentide.operators.combining import join_lookup
 from screentide.operators.ordering import running_total
-from screentide.operators.users import USUAL_AGE, USUAL_GENDER
+from screentide.operators.users import usual_demographics
 from screentide.plans import inputs
 from screentide.sources.parquet import save_parquet
 from screentide.workspace import fresh_folder, materialize
@@ -27,9 +28,7 @@ def draw_panel(
 ) -> DataFrame:
     """Exactly one in `one_in` users of each age band and gender, rounded up, with their weight."""
     users = materialize(
-        activity.where("user_id IS NOT NULL")
-        .groupBy("user_id")
-        .agg(*named(age=USUAL_AGE, gender=USUAL_GENDER))
+        usual_demographics(activity)
         .withColumn("band", age_band(bands=bands))
         .selectExpr("user_id", "band", "gender", f"xxhash64({seed}, user_id) AS lot")
     )
@@ -50,7 +49,7 @@ def draw_panel(
 
 def panel_activity(raw: DataFrame, panel: DataFrame) -> DataFrame:
     """All rows of the panel's users, each with its user's weight."""
-    return raw.join(panel.select("user_id", "weight"), "user_id").select(*raw.columns, "weight")
+    return join_lookup(raw, panel.select("user_id", "weight"), ["user_id"], "inner")
 
 
 def _poisson_draws(hashed: str) -> str:

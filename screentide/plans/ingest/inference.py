@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampNTZTyp
 
 from screentide.catalog import job
 from screentide.functions.expressions import named
-from screentide.functions.parsing import csv_fields, reads_as
+from screentide.functions.parsing import csv_fields, field_text, reads_as
 from screentide.sources.csv_lines import IS_DATA, IS_HEADER
 from screentide.sources.tables import read_table
 
@@ -28,16 +28,17 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     cases = " ".join(
         f"WHEN {reads_as('field', kind)} THEN {ranks[name]}" for name, kind in _TYPES.items()
     )
-    rank = f"CASE WHEN line_no = 1 OR field = '' THEN NULL {cases} ELSE {ranks['string']} END"
+    rank = f"CASE WHEN line_no = 1 OR field IS NULL THEN NULL {cases} ELSE {ranks['string']} END"
     widest_type = f"elt(widest, {', '.join(map(repr, ranks))})"
     return (
         lines.where(f"({IS_HEADER}) OR ({IS_DATA})")
         .select("file_id", "line_no", F.posexplode(csv_fields("raw_line")).alias("place", "field"))
+        .withColumn("field", field_text("field"))
         .selectExpr("*", f"{rank} AS rank")
         .groupBy("file_id", "place")
         .agg(
             *named(
-                column_name="max(field) FILTER (WHERE line_no = 1)",
+                column_name="max(coalesce(field, '')) FILTER (WHERE line_no = 1)",
                 narrowest="min(rank)",
                 widest="max(rank)",
                 filled="count(rank)",

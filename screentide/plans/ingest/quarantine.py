@@ -6,9 +6,9 @@ from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from screentide import schemas
 from screentide.catalog import job
-from screentide.functions.expressions import evaluated_once, quoted
-from screentide.functions.parsing import csv_fields, reads_as
-from screentide.sources.csv_files import parse_columns
+from screentide.functions.expressions import evaluated_once
+from screentide.functions.parsing import reads_as
+from screentide.sources.csv_files import parse_columns, split_columns
 from screentide.sources.csv_lines import IS_DATA
 from screentide.sources.parquet import save_parquet
 from screentide.sources.tables import read_table
@@ -39,22 +39,17 @@ def sort_lines(
     lines: DataFrame, schema: StructType = schemas.ACTIVITY
 ) -> tuple[DataFrame, DataFrame]:
     """Divide the data lines into typed rows, and rejected lines with their reason."""
-    texts = [
-        f"nullif(get(fields, {place}), '') AS {quoted(name)}"
-        for place, name in enumerate(schema.names)
-    ]
-    judged = (
-        lines.where(IS_DATA)
-        .withColumn("fields", csv_fields("raw_line"))
-        .selectExpr("*", *texts)
-        .withColumn("reason", evaluated_once(_rejection_reason(schema)))
+    judged = split_columns(lines.where(IS_DATA), "raw_line", schema).withColumn(
+        "reason", evaluated_once(_rejection_reason(schema))
     )
-    accepted = parse_columns(judged.where("reason IS NULL").select(schema.names), schema)
+    accepted = parse_columns(judged.where("reason IS NULL"), schema)
     rejected = judged.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "raw_line")
     return accepted, rejected
 
 
-def load_strictly(lines: DataFrame, target: str, schema: StructType = schemas.ACTIVITY) -> DataFrame:
+def load_strictly(
+    lines: DataFrame, target: str, schema: StructType = schemas.ACTIVITY
+) -> DataFrame:
     """Write `accepted` and `quarantine` under `target`, and return the quarantine table.
 
     Raises `LinesUnaccountedFor` unless the two stored tables hold every data line between them.

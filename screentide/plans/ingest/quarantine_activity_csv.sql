@@ -2,7 +2,8 @@ SELECT file_id, line_no,
        CASE WHEN count(*) < 8 THEN 'too_few_fields'
             WHEN count(*) > 8 THEN 'too_many_fields'
             WHEN count(field) FILTER (place = 1 AND moment IS NULL) > 0 THEN 'bad_timestamp'
-            WHEN count(field) FILTER (place = 2 AND whole IS NULL OR place >= 5 AND small IS NULL) > 0
+            WHEN count(field) FILTER (place = 2 AND whole IS NULL
+                                      OR place >= 5 AND small IS NULL) > 0
                 THEN 'bad_number' END AS reason,
        raw_line
 FROM ${typed_fields}

@@ -70,11 +70,12 @@ def classify_applications(activity: DataFrame, categories: DataFrame) -> DataFra
         "application",
         "category",
         _learn_category,
-        lambda rows: rows.selectExpr("*", "string(NULL) AS suggested", "double(NULL) AS confidence"),
+        lambda rows: rows.select("*", *named(suggested="string(NULL)", confidence="double(NULL)")),
     ).drop("features")
 
 
 @job
 def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each application's usage suggests, beside the one that it is listed in."""
-    return classify_applications(inputs.activity(spark, data_dir), inputs.categories(spark, data_dir))
+    activity = inputs.activity(spark, data_dir)
+    return classify_applications(activity, inputs.categories(spark, data_dir))

@@ -6,11 +6,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from screentide.catalog import job
-from screentide.functions.demographics import OLDEST, YOUNGEST
+from screentide.functions.demographics import OLDEST, PLAUSIBLE_AGE, YOUNGEST
 from screentide.functions.expressions import literal, named
 from screentide.operators.categories import with_category
 from screentide.operators.learning import category_names, cross_fit, with_features
-from screentide.operators.users import USUAL_GENDER, USUAL_PLAUSIBLE_AGE
+from screentide.operators.users import usual_demographics
 from screentide.plans import inputs
 from screentide.workspace import materialize
 
@@ -28,11 +28,7 @@ def _describe_users(activity: DataFrame, categories: DataFrame) -> DataFrame:
         f"day_part_{part}": f"avg(int(local_hour DIV {24 // _DAY_PARTS} = {part}))"
         for part in range(_DAY_PARTS)
     }
-    habits = known.groupBy("user_id").agg(
-        *named(
-            age=USUAL_PLAUSIBLE_AGE, gender=USUAL_GENDER, log_time="avg(ln(time_spent))", **rhythm
-        )
-    )
+    habits = known.groupBy("user_id").agg(*named(log_time="avg(ln(time_spent))", **rhythm))
     mix = {
         f"category_{place}": f"avg(int(category = {literal(category)}))"
         for place, category in enumerate(category_names(categories))
@@ -44,7 +40,8 @@ def _describe_users(activity: DataFrame, categories: DataFrame) -> DataFrame:
     )
     features = ["log_time", "log_applications", *rhythm, *mix]
     described = with_features(habits.join(tastes, "user_id"), features)
-    return described.select("user_id", "age", "gender", "features")
+    labels = usual_demographics(activity, usable_age=PLAUSIBLE_AGE)
+    return labels.join(described.select("user_id", "features"), "user_id")
 
 
 def _learn_age(labelled: DataFrame, users: DataFrame) -> DataFrame:
@@ -87,4 +84,5 @@ def estimate_demographics(activity: DataFrame, categories: DataFrame) -> DataFra
 @job
 def impute_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's age and gender as their usage and other users' labels suggest them."""
-    return estimate_demographics(inputs.activity(spark, data_dir), inputs.categories(spark, data_dir))
+    activity = inputs.activity(spark, data_dir)
+    return estimate_demographics(activity, inputs.categories(spark, data_dir))

@@ -34,7 +34,8 @@ def _weekday_effects(history: DataFrame) -> DataFrame:
         .selectExpr(
             "category",
             "weekday",
-            f"(excess + {_WEEKDAY_PRIOR_ROWS} * of_kind) / (rows + {_WEEKDAY_PRIOR_ROWS}) AS effect",
+            f"(excess + {_WEEKDAY_PRIOR_ROWS} * of_kind) / (rows + {_WEEKDAY_PRIOR_ROWS})"
+            " AS effect",
         )
     )
 
@@ -55,7 +56,8 @@ def backtest_forecast(categorized: DataFrame, horizon: int = 7, half_life: float
     effects = _weekday_effects(history)
 
     def with_effect(days: DataFrame) -> DataFrame:
-        return days.selectExpr("*", "weekday(day) AS weekday").join(effects, ["category", "weekday"])
+        dated = days.selectExpr("*", "weekday(day) AS weekday")
+        return dated.join(effects, ["category", "weekday"])
 
     age = "datediff(max(day) OVER (PARTITION BY category), day)"
     ahead = (

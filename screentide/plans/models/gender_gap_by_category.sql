@@ -1,6 +1,7 @@
 WITH observations AS (
     SELECT category, gender, user_id,
-           avg(time_spent) FILTER (gender = 'F') AS woman, avg(time_spent) FILTER (gender = 'M') AS man
+           avg(time_spent) FILTER (gender = 'F') AS woman,
+           avg(time_spent) FILTER (gender = 'M') AS man
     FROM ${categorized_activity}
     WHERE user_id IS NOT NULL AND time_spent IS NOT NULL AND gender IN ('M', 'F')
     GROUP BY ALL

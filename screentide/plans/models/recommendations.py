@@ -36,7 +36,8 @@ def _from_similar(audiences: Audiences, min_shared: int, min_cosine: float) -> D
 def _from_popular(audiences: Audiences, count: int) -> DataFrame:
     """For each user, so many of the most used applications that `count` of them are new."""
     order = ["rarity", "application"]
-    blocked = with_range_blocks(audiences.sizes.selectExpr("application", "-users AS rarity"), order)
+    by_rarity = audiences.sizes.selectExpr("application", "-users AS rarity")
+    blocked = with_range_blocks(by_rarity, order)
     chart = materialize(
         running_total(blocked, "1", "place", order=order, block="block").select(
             "place", "application"
@@ -66,9 +67,10 @@ def recommend(
     similar and the most popular ones gives the exact top of all applications.
     """
     audiences = Audiences.of(raw)
+    similar = _from_similar(audiences, min_shared, min_cosine)
     used = audiences.members.selectExpr("*", "double(NULL) AS cosine")
     candidates = (
-        stack([_from_similar(audiences, min_shared, min_cosine), _from_popular(audiences, count), used])
+        stack([similar, _from_popular(audiences, count), used])
         .groupBy("user_id", "application")
         .agg(*named(similarity="sum(cosine)", unused="every(cosine IS NOT NULL)"))
         .where("unused")

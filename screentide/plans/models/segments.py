@@ -21,7 +21,9 @@ def segment_users(
         .agg(*named(time="sum(time_spent)"))
         .groupBy("user_id")
         .agg(
-            *named(times="map_from_entries(collect_list(struct(category, time)))", total="sum(time)")
+            *named(
+                times="map_from_entries(collect_list(struct(category, time)))", total="sum(time)"
+            )
         )
     )
     categories = category_names(users.selectExpr("explode(map_keys(times)) AS category"))

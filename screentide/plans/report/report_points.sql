@@ -6,7 +6,8 @@ members AS (
     UNION ALL
     SELECT day, 2, 'gender', NULL, gender, avg(mean_time_spent) FROM cells GROUP BY day, gender
     UNION ALL
-    SELECT day, 3, 'category', NULL, category, avg(mean_time_spent) FROM cells GROUP BY day, category
+    SELECT day, 3, 'category', NULL, category, avg(mean_time_spent)
+    FROM cells GROUP BY day, category
 ),
 labelled AS (
     SELECT *, CASE WHEN variable IS NOT NULL THEN name END AS criterion,

@@ -23,8 +23,8 @@ from screentide.operators.comparison import (
 )
 from screentide.operators.series import SMOOTHING_WIDTH, with_index, with_moving_avg
 from screentide.plans import inputs
-from screentide.sources.csv_files import Paths
 from screentide.sources.parquet import save_parquet
+from screentide.sources.paths import Paths
 from screentide.sources.tables import EXPORTS, read_files, table_path
 from screentide.workspace import fresh_folder
 

@@ -16,6 +16,7 @@ points AS (
     GROUP BY ALL
 )
 SELECT *, avg(index) OVER (
-              PARTITION BY criterion, variable, measure ORDER BY day ROWS 4 PRECEDING) AS smoothed_index
+              PARTITION BY criterion, variable, measure ORDER BY day ROWS 4 PRECEDING)
+              AS smoothed_index
 FROM (SELECT *, lag(value) OVER (PARTITION BY criterion, variable, measure ORDER BY day) AS index
       FROM points)

@@ -181,7 +181,8 @@ def rank_weekly_movers(activity: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("week", "application")
         .agg(
             *named(
-                total_time="coalesce(sum(this_week), 0)", previous_time="coalesce(sum(last_week), 0)"
+                total_time="coalesce(sum(this_week), 0)",
+                previous_time="coalesce(sum(last_week), 0)",
             )
         )
         .selectExpr("*", "total_time - previous_time AS change")

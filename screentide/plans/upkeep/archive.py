@@ -16,7 +16,7 @@ from screentide.workspace import fresh_folder
 
 
 class ActivityArchive:
-    """Activity partitioned by day. A run replaces its days all together or, if stopped, not at all."""
+    """Activity partitioned by day. A run replaces all of its days or, if it is stopped, none."""
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = PARIS):
         self._zone = zone

@@ -41,7 +41,7 @@ class ActivityTable:
         self._rows.append(rows, Step("exports"))
 
     def merge(self, feed: DataFrame) -> None:
-        """Let each key's latest delivery replace its stored rows. Only the feed's days are redone."""
+        """Let each key's latest delivery replace its stored rows, redoing only the feed's days."""
         self._rejected.append(feed.where(f"NOT {present(*ACTIVITY_KEY)}").distinct())
         offered = with_local_day(feed.where(present(*ACTIVITY_KEY)), self._zone)
         stored = self._rows.read(days_in(offered))

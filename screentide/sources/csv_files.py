@@ -1,25 +1,41 @@
 """CSV files with a header line, read as a batch or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from screentide.functions.parsing import parse_as
+from screentide.functions.expressions import quoted
+from screentide.functions.parsing import csv_fields, field_text, parse_as
 from screentide.sources.paths import Paths, as_list, scan_all
 
-# Spark fails the whole job on a line with more than maxColumns fields, by default 20,480.
-_OPTIONS = {"header": True, "recursiveFileLookup": True, "maxColumns": 1_000_000}
+_FILES = {"header": True, "recursiveFileLookup": True}
 
+# Spark's reader only skips headers and blank lines here. Left to split fields, it would fail the
+# whole job on one damaged line with too many, and could disagree with the strict loader.
+_WHOLE_LINES = {**_FILES, "sep": "\uffff", "quote": ""}
 
-def parse_columns(text_rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give the text columns named in `schema` their types. A bad field nulls only itself."""
-    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
-    return text_rows.withColumns(
-        {field.name: parse_as(field.name, field.dataType) for field in typed}
+# Which lines each mode keeps, given whether a line has the right number of fields.
+_MODES = {
+    "PERMISSIVE": "true",
+    "DROPMALFORMED": "{fits}",
+    "FAILFAST": "assert_true({fits}, 'Wrong number of fields: ' || line) IS NULL",
+}
+
+
+def split_columns(lines: DataFrame, line: str, schema: StructType) -> DataFrame:
+    """Add the array `fields`, and by position a text column for each name in `schema`."""
+    placed = [f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(schema.names)]
+    return (
+        lines.withColumn("fields", csv_fields(line))
+        .selectExpr("*", *placed)
+        .withColumns({name: field_text(name) for name in schema.names})
     )
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def parse_columns(text_rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of `schema`, with their types. A bad field nulls only itself."""
+    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
+    parsed = {field.name: parse_as(field.name, field.dataType) for field in typed}
+    return text_rows.selectExpr(*map(quoted, schema.names)).withColumns(parsed)
 
 
 def read_csv(
@@ -27,22 +43,25 @@ def read_csv(
 ) -> DataFrame:
     """Read files or folders, binding fields to `schema` by position whatever the header says.
 
-    Unreadable fields become null. `mode` is Spark's rule for lines with too few or too many
-    fields; by default they are padded with nulls or cut.
+    Unreadable fields become null. By default, lines with too few or too many fields are padded
+    with nulls or cut; the modes `DROPMALFORMED` and `FAILFAST` skip or refuse them.
     """
-    reader = spark.read.schema(_as_text(schema)).options(mode=mode, **_OPTIONS)
-    return parse_columns(scan_all(paths, reader.csv), schema)
+    if mode not in _MODES:
+        raise ValueError(f"The mode is one of {', '.join(_MODES)}, not {mode!r}.")
+    lines = scan_all(paths, spark.read.schema("line string").options(**_WHOLE_LINES).csv)
+    kept = _MODES[mode].format(fits=f"size(fields) = {len(schema)}")
+    return parse_columns(split_columns(lines, "line", schema).where(kept), schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """Follow a folder in which files land, reading each like `read_csv` does."""
-    reader = spark.readStream.options(**options)
-    return parse_columns(reader.csv(folder, _as_text(schema), **_OPTIONS), schema)
+    lines = spark.readStream.schema("line string").options(**_WHOLE_LINES, **options).csv(folder)
+    return parse_columns(split_columns(lines, "line", schema), schema)
 
 
 def read_csv_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files that share an unknown layout. Finding the types costs one more pass."""
-    return spark.read.option("timeZone", "UTC").csv(as_list(paths), inferSchema=True, **_OPTIONS)
+    return spark.read.option("timeZone", "UTC").csv(as_list(paths), inferSchema=True, **_FILES)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

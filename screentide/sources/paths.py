@@ -18,7 +18,7 @@ def as_list(paths: Paths) -> list[str]:
 
 
 def scan_all(paths: Paths, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
-    """Read the paths in one scan. Spark reads a repeated path once, so repeats get further scans."""
+    """Read the paths in one scan. Spark takes a repeated path once, so repeats get more scans."""
     times = Counter(as_list(paths))
     return stack(
         scan([path for path in times if times[path] > done]) for done in range(max(times.values()))

@@ -59,7 +59,7 @@ class LateDeliveries(LiveJob):
         self._tallies.append(_add_up(tallies), step)
 
     def read(self) -> DataFrame:
-        punctual = "FILTER (WHERE NOT is_late)"
+        timely = "FILTER (WHERE NOT is_late)"
         return (
             self._tallies.read()
             .groupBy("day")
@@ -67,7 +67,7 @@ class LateDeliveries(LiveJob):
                 *named(
                     on_time="sum(if(is_late, 0, deliveries))",
                     late="sum(if(is_late, deliveries, 0))",
-                    on_time_mean=f"try_divide(sum(total_time) {punctual}, sum(timed_rows) {punctual})",
+                    on_time_mean=f"try_divide(sum(total_time) {timely}, sum(timed_rows) {timely})",
                     final_mean="try_divide(sum(total_time), sum(timed_rows))",
                     max_delay_seconds="max(delay_seconds)",
                 )
@@ -81,6 +81,6 @@ class LateDeliveries(LiveJob):
 
 @job
 def stream_late_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Follow the feed, set late deliveries aside, and show each day's mean with and without them."""
+    """Set the feed's late deliveries aside, and show each day's mean with and without them."""
     live = LateDeliveries(spark, target or fresh_folder(spark, "live-lateness"))
     return live.catch_up(folder_feed(spark, data_dir))

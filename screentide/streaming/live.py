@@ -94,7 +94,7 @@ class LiveJob(ABC):
             deliveries.unpersist()
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        """A redelivery keeps its first `received_at`, so only that stretch of the ledger is read."""
+        """A redelivery keeps its first `received_at`, so only that part of the ledger is read."""
         if not self._ledger.version:
             return batch.distinct()
         stretches = (

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, if(timestamp <= INTERVAL 90 MINUTES + lag(timestamp) OVER (
-                     PARTITION BY user_id, application ORDER BY timestamp), NULL, timestamp) AS opens
+                     PARTITION BY user_id, application ORDER BY timestamp),
+                 NULL, timestamp) AS opens
     FROM ${dated_deliveries}
     WHERE user_id IS NOT NULL AND application IS NOT NULL AND time_spent > 0
 )

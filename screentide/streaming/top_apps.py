@@ -61,7 +61,8 @@ class LiveRanking(LiveJob):
         totals = (
             self._slots.read(days_around(start_days, after=1))
             .selectExpr("*", f"explode(sequence(slot - {self._slides - 1}, slot)) AS first_slot")
-            .groupBy(slot_start("first_slot", self._slide_seconds).alias("window_start"), "application")
+            .withColumn("window_start", slot_start("first_slot", self._slide_seconds))
+            .groupBy("window_start", "application")
             .agg(*named(**_AMOUNTS))
             .selectExpr("*", "date(window_start) AS day")
             .where(on_days(start_days))

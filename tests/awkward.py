@@ -18,7 +18,7 @@ _INT_MAX = 2**31 - 1
 _START = datetime(2023, 9, 25)
 
 # The emoji and the wide tilde sort differently by code point than in UTF-16.
-_APPLICATIONS = [*"ABCDEFGH", "a", "A ", "Café", "Café", "l'App, 2", "🎈", "～", "", None]
+_APPLICATIONS = [*"ABCDEFGH", "a", "A ", "Café", "Cafe\u0301", "l'App, 2", "🎈", "～", "", None]
 _CATEGORIES = ["jeux", "Jeux", "santé, bien-être", "l'info\\", "", None]
 _USERS = [*range(1, 25), -7, 2**40, 2**63 - 1, None]
 _PEOPLE = ["14-F", "15-M", "25-H", "26-f", "35-m", "36-F", "45-M", "46-F"]
@@ -64,7 +64,15 @@ _ODD_LINES = [
     "2023-10-30 10:00:00,1,31-F,A,3.5, 1,2 ,٣",
 ]
 _CLEAN_LINES = ["2023-10-30 10:00:00,1,2,,1,x", "2023-10-30T10:00:00Z,4294967296,2.5,,-1,3"]
-_LOOKUP_LINES = ["A,jeux", "A,jeux", 'B,"santé, bien-être",more', '"l\'App, 2",jeux ', "C", ",x", ""]
+_LOOKUP_LINES = [
+    "A,jeux",
+    "A,jeux",
+    'B,"santé, bien-être",more',
+    '"l\'App, 2",jeux ',
+    "C",
+    ",x",
+    "",
+]
 
 
 def _activity(chance: random.Random, count: int, days: list[int]) -> list[tuple]:
@@ -93,7 +101,8 @@ def _feed(chance: random.Random, rows: list[tuple]) -> list[tuple]:
     delays = [timedelta(hours=hours) for hours in (-0.5, 1, 1, 2, 24, 25, 300)]
     delays += [timedelta(hours=24, microseconds=1), timedelta(microseconds=-1)]
     deliveries = [
-        (number, (row[0] or _START) + chance.choice(delays), *row) for number, row in enumerate(rows)
+        (number, (row[0] or _START) + chance.choice(delays), *row)
+        for number, row in enumerate(rows)
     ]
     deliveries += chance.choices(deliveries, k=len(rows) // 5)
     chance.shuffle(deliveries)

@@ -88,13 +88,16 @@ def assert_rows(
     schema = pa.schema([field.with_nullable(True) for field in got.schema])
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
-    wanted = expected.cast(schema) if isinstance(expected, pa.Table) else arrow_table(schema, expected)
+    if not isinstance(expected, pa.Table):
+        expected = arrow_table(schema, expected)
+    wanted = expected.cast(schema)
     if not ordered:
         got, wanted = _in_fixed_order(got), _in_fixed_order(wanted)
     common = min(len(got), len(wanted))
     agreeing = np.all([*map(_agree, got[:common].columns, wanted[:common].columns)], axis=0)
     for place in np.flatnonzero(~agreeing)[:1]:
-        raise AssertionError(f"{got.take([place]).to_pylist()} != {wanted.take([place]).to_pylist()}")
+        one, other = (table.take([place]).to_pylist() for table in (got, wanted))
+        raise AssertionError(f"{one} != {other}")
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 

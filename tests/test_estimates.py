@@ -1,7 +1,5 @@
 """Estimates against exact figures, on enough users for the sketches to have to approximate."""
 
-import math
-
 import pytest
 
 from screentide.plans.estimates import sampling, sketches
@@ -58,7 +56,7 @@ def test_heavy_applications_stand_out_from_a_long_tail(spark):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_quantiles_are_real_values_near_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    misses = """
+    within_error = """
         WITH ranks AS (
             SELECT application, time_spent, count(*) AS ties,
                    sum(ties) OVER (PARTITION BY application ORDER BY time_spent) AS highest,
@@ -69,7 +67,8 @@ def test_quantiles_are_real_values_near_their_rank(spark, request, folder):
         FROM (SELECT *, unnest([0.5, 0.9, 0.99]) AS q, unnest([p50, p90, p99]) AS time_spent
               FROM result)
         LEFT JOIN ranks USING (application, time_spent, row_count)"""
-    [(quantiles, near)] = ask(data_dir, misses, result=sketches.approx_time_quantiles(spark, data_dir))
+    result = sketches.approx_time_quantiles(spark, data_dir)
+    [(quantiles, near)] = ask(data_dir, within_error, result=result)
     assert quantiles == near > 0
 
 
@@ -80,7 +79,8 @@ def test_the_panel_takes_a_tenth_of_each_stratum_with_all_their_rows(spark, medi
         FROM ${usual_demographics} GROUP BY 1, 2"""
     assert_rows(panel.groupBy("band", "gender", "weight").count(), ask(medium_dir, strata))
     their_rows = "SELECT a.*, weight FROM ${union_activity} a JOIN panel USING (user_id)"
-    assert_rows(spark.read.parquet(f"{tmp_path}/activity"), ask(medium_dir, their_rows, panel=panel))
+    stored = spark.read.parquet(f"{tmp_path}/activity")
+    assert_rows(stored, ask(medium_dir, their_rows, panel=panel))
 
 
 def test_the_panel_ignores_row_order_and_the_size_of_ids(spark):
@@ -94,7 +94,8 @@ def test_bootstrap_errors_agree_with_the_formula_for_clustered_means(spark, medi
     formula = """
         WITH residuals AS (
             SELECT category, count(*) AS n, sum(time_spent) AS spent,
-                   sum(spent) OVER (PARTITION BY category) / sum(n) OVER (PARTITION BY category) AS mean
+                   sum(spent) OVER (PARTITION BY category)
+                       / sum(n) OVER (PARTITION BY category) AS mean
             FROM ${categorized_activity}
             WHERE user_id IS NOT NULL AND time_spent IS NOT NULL GROUP BY category, user_id)
         SELECT category, count(*), any_value(mean), sqrt(sum((spent - mean * n) ^ 2)) / sum(n)

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from screentide.functions.calendar import (
@@ -14,7 +15,7 @@ from screentide.functions.calendar import (
 )
 from screentide.functions.demographics import age_band, recoded_gender
 from screentide.functions.expressions import literal, named
-from screentide.functions.parsing import csv_fields, parse_as, parse_timestamp
+from screentide.functions.parsing import csv_fields, field_text, parse_as, parse_timestamp
 from screentide.operators.cleaning import clean, with_local_day
 from tests.comparing import assert_rows, at, frame
 
@@ -96,7 +97,8 @@ def test_other_calendar_columns(spark):
 
 
 def test_slots_round_down_even_before_1970(spark):
-    times = frame(spark, [(at("1969-12-31 23:59:59.9"),), (at("2023-03-12 02:59"),)], "x timestamp_ntz")
+    rows = [(at("1969-12-31 23:59:59.9"),), (at("2023-03-12 02:59"),)]
+    times = frame(spark, rows, "x timestamp_ntz")
     starts = times.select(slot_number("x").alias("n")).select(slot_start("n"))
     assert_rows(starts, [(at("1969-12-31 23:00"),), (at("2023-03-12 02:00"),)])
 
@@ -123,11 +125,21 @@ def test_only_plain_whole_numbers_are_parsed(spark):
 def test_csv_fields_respect_quotes_and_keep_empty_ones(spark):
     cases = {
         "a,b": ["a", "b"],
-        ",a,,": ["", "a", "", ""],
-        '"a,b","",c': ["a,b", "", "c"],
+        ",a,,": [None, "a", None, None],
+        '"a,b","",c': ["a,b", None, "c"],
         '",", d ': [",", " d "],
+        r'"a ""b"", c","a \"b\", c\\",x\y': ['a "b", c', 'a "b", c\\', "x\\y"],
+        '"unclosed,b': ['"unclosed', "b"],
+        '"' + '"",' * 50_000 + '"': ['",' * 50_000],
     }
-    _assert_maps(spark, "string", csv_fields("x"), cases)
+    lines = frame(spark, list(enumerate(cases)), "number int, x string")
+    fields = lines.select("number", F.posexplode(csv_fields("x")))
+    expected = [
+        (number, place, text)
+        for number, texts in enumerate(cases.values())
+        for place, text in enumerate(texts)
+    ]
+    assert_rows(fields.withColumn("col", field_text("col")), expected)
 
 
 def test_any_text_survives_as_a_literal_and_as_a_name(spark):

@@ -126,7 +126,8 @@ def test_categories_are_suggested_from_other_applications(spark, medium_dir, act
     assert result.confidence.between(0, 1).all()
 
     top = well_used.nlargest(1, "row_count").iloc[0]
-    again = classify_applications(activity, categories.where(categories.application != top.application))
+    others = categories.where(categories.application != top.application)
+    again = classify_applications(activity, others)
     own = again.where(again.application == top.application)
     assert_rows(own.select("suggested", "confidence"), [(top.suggested, top.confidence)])
 
@@ -163,7 +164,8 @@ def test_the_forecast_beats_the_last_value_unseen(spark, medium_dir, activity, c
 def test_open_chances_beat_the_overall_rate_unseen(spark, medium_dir, activity):
     chances = notification_open_model(spark, medium_dir)
     facts = f"""
-        SELECT user_id, application, sum(notifications_received), sum(times_opened_after_notification)
+        SELECT user_id, application,
+               sum(notifications_received), sum(times_opened_after_notification)
         FROM ${{prepared_activity}}
         WHERE day > {LAST_DAY} - 14 AND user_id IS NOT NULL AND application IS NOT NULL
           AND notifications_received > 0
@@ -177,14 +179,16 @@ def test_open_chances_beat_the_overall_rate_unseen(spark, medium_dir, activity):
         return -(result.opens * np.log(chance) + ignored * np.log(1 - chance)).sum()
 
     assert result.p_open.between(0, 1, inclusive="neither").all()
-    assert log_loss(result.p_open) <= 0.97 * log_loss(result.opens.sum() / result.notifications.sum())
+    best_constant = result.opens.sum() / result.notifications.sum()
+    assert log_loss(result.p_open) <= 0.97 * log_loss(best_constant)
     unopened = _changed(activity, "times_opened_after_notification", f"day > {LAST_DAY} - 14", "0")
     again = predict_opens(unopened).join(chances, ["user_id", "application"], "semi")
     assert_rows(*(rows.drop("notifications", "opens") for rows in (again, chances)))
 
 
 def test_a_planted_notification_effect_is_recovered(activity, categories):
-    planted = "100 + 20 * notifications_received + user_id % 500 + 30 * local_hour + length(application)"
+    baseline = "100 + user_id % 500 + 30 * local_hour + length(application)"
+    planted = f"{baseline} + 20 * notifications_received"
     rows = _changed(with_category(activity, categories), "time_spent", "time_spent > 0", planted)
     effects = _pandas(time_per_notification(rows)).query("row_count > 500")
     assert len(effects) >= 20

@@ -38,7 +38,8 @@ def blocks(spark):
 @pytest.mark.parametrize("width", [1, 2, 5, 12])
 def test_trailing_mean_equals_one_global_window(blocks, width):
     plain = blocks.selectExpr("*", f"avg(x) OVER (ORDER BY day, place ROWS {width - 1} PRECEDING)")
-    shared_out = trailing_mean(blocks, "x", "mean", order=["day", "place"], block="day", width=width)
+    order = ["day", "place"]
+    shared_out = trailing_mean(blocks, "x", "mean", order=order, block="day", width=width)
     assert_rows(shared_out, plain.collect())
 
 
@@ -65,7 +66,8 @@ def test_cumulative_counts_span_blocks_and_signs(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_over_the_limit_is_salted_with_the_same_result(spark, configure, how):
-    rows = frame(spark, [("hot", 1)] * 50 + [("cold", 2), ("none", 3), (None, 4)], "k string, x int")
+    keyed = [("hot", 1)] * 50 + [("cold", 2), ("none", 3), (None, 4)]
+    rows = frame(spark, keyed, "k string, x int")
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "k string, y int")
     expected = rows.join(lookup, "k", how)
     assert fits_broadcast(lookup)
@@ -98,7 +100,10 @@ def test_shared_users_are_exact_with_wide_users(spark, at_least, wide_users):
 def test_frequent_sets_equal_counting_every_subset(spark):
     baskets = _baskets(3, [1, 3, 5, 6, 7] * 6, 8)
     counts = Counter(
-        subset for basket in baskets for size in range(2, 8) for subset in combinations(basket, size)
+        subset
+        for basket in baskets
+        for size in range(2, 8)
+        for subset in combinations(basket, size)
     )
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 5]
     assert max(len(subset) for subset, _ in expected) >= 5

@@ -37,6 +37,8 @@ def test_fields_bind_by_position_and_a_file_given_twice_counts_twice(spark, tmp_
     expected = [("App1", "Category1"), ("App2", None), ("App3", "Category3")]
     assert_rows(read_csv(spark, [str(path)] * 2, CATEGORIES), expected * 2)
     assert_rows(read_csv(spark, str(path), CATEGORIES, mode="DROPMALFORMED"), expected[:1])
+    with pytest.raises(SparkRuntimeException, match="Wrong number of fields: App2"):
+        read_csv(spark, str(path), CATEGORIES, mode="FAILFAST").collect()
 
 
 def test_csv_and_parquet_inputs_can_be_mixed(spark, tmp_path):
@@ -116,7 +118,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), DAILY)
     rows = frame(spark, [(MONDAY, "a", 1), (TUESDAY, "a", 2)], DAILY)
     table.replace(rows)
-    failing = table.read().selectExpr("day", "key", "if(amount = 2, raise_error('x'), 9L) AS amount")
+    stored = table.read()
+    failing = stored.selectExpr("day", "key", "if(amount = 2, raise_error('x'), 9L) AS amount")
     with pytest.raises(SparkRuntimeException):
         table.replace(failing)
     assert_rows(table.read(), rows)
