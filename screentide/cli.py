@@ -21,7 +21,25 @@ from screentide.schemas import ACTIVITY, CATEGORIES, COUNTERS
 from screentide.session import build_session
 from screentide.sources.parquet import save_parquet
 from screentide.sources.tables import read_files
+from screentide.streaming.alerts import ScreenTimeAlerts
+from screentide.streaming.comparison import LiveComparison
 from screentide.streaming.csv_ingest import CsvIngest
+from screentide.streaming.current_activity import CurrentActivity
+from screentide.streaming.followups import NotificationFollowups
+from screentide.streaming.lateness import LateDeliveries
+from screentide.streaming.live import read_feed
+from screentide.streaming.sessions import LiveSessions
+from screentide.streaming.top_apps import LiveRanking
+
+_LIVE_JOBS = {
+    "comparison": LiveComparison,
+    "current-activity": CurrentActivity,
+    "sessions": LiveSessions,
+    "top-apps": LiveRanking,
+    "alerts": ScreenTimeAlerts,
+    "late-rows": LateDeliveries,
+    "followups": NotificationFollowups,
+}
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -68,6 +86,17 @@ def _ingest(options: argparse.Namespace) -> None:
     ingest.start(options.every).awaitTermination()
 
 
+def _follow(options: argparse.Namespace) -> None:
+    kind = _LIVE_JOBS[options.job]
+    if (kind is LiveComparison) != bool(options.categories):
+        raise SystemExit("--categories is needed for the comparison, and for no other job.")
+    spark = build_session()
+    lookups = [read_files(spark, options.categories, CATEGORIES)] if options.categories else []
+    live = kind(spark, options.target, *lookups)
+    live.start(read_feed(spark, options.feed), options.every).awaitTermination()
+    _deliver(live.read(), options.output)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, function in jobs().items():
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
@@ -96,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "--categories": {"nargs": "+", "required": True, "help": "the lookup, CSV or Parquet"},
         "--target": {"required": True, "help": "folder of the tables that the job maintains"},
         "--output": {"help": "new folder for the result; without it, the first rows are shown"},
+        "--every": {"help": "keep running at an interval such as '5 minutes'"},
         "--french": {"action": "store_true", "help": "the gender criterion is called 'sexe'"},
     }
 
@@ -121,9 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     archive = command("archive", _archive, "store by day", "--activity", "--target", "--output")
     archive.add_argument("--days", nargs="+", type=date.fromisoformat, help="redo only these days")
 
-    ingest = command("ingest", _ingest, "stream CSV files into a cleaned table", "--target")
+    ingest = command("ingest", _ingest, "stream CSV files into a table", "--target", "--every")
     ingest.add_argument("--landing", required=True, help="folder in which the files land")
-    ingest.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+
+    follow = command("follow", _follow, "follow the live feed", "--target", "--every", "--output")
+    follow.add_argument("job", choices=_LIVE_JOBS)
+    follow.add_argument("--feed", required=True, help="folder in which Parquet deliveries land")
+    follow.add_argument("--categories", nargs="+", help=shared["--categories"]["help"])
 
     command("list", _list, "list the named jobs")
 

@@ -10,9 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentide.functions.demographics import age_band
+from screentide.functions.demographics import AGE_BANDS, Bands, age_band
 from screentide.functions.expressions import listed, literal, named, quoted
-from screentide.schemas import COUNTERS
 
 CELL_KEY = ("timestamp", "gender", "age", "application")
 
@@ -49,10 +48,13 @@ SEXE = Dimension("sexe", "gender")
 CATEGORY = Dimension("category", "category")
 
 
-def average_cells(activity: DataFrame, counters: Sequence[str] = COUNTERS) -> DataFrame:
-    """The mean of each counter per cell of cleaned activity. Null keys form cells too."""
-    means = {MEAN_NAMES[counter]: f"avg({counter})" for counter in counters}
-    return activity.groupBy(*CELL_KEY).agg(*named(**means))
+def average_cells(
+    activity: DataFrame, key: Sequence[str] = CELL_KEY, names: Mapping[str, str] = MEAN_NAMES
+) -> DataFrame:
+    """Per cell of cleaned activity, the mean of each counter it has. Null keys form cells too."""
+    counters = [counter for counter in names if counter in activity.columns]
+    means = {names[counter]: f"avg({quoted(counter)})" for counter in counters}
+    return activity.groupBy(*key).agg(*named(**means))
 
 
 def label_members(members: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
@@ -94,3 +96,12 @@ def compare(
         *map(quoted, measures),
         f"struct(dimension, {listed(columns)}) AS tiebreak",
     )
+
+
+def compare_known_members(
+    cells: DataFrame, measures: Mapping[str, str] | None = None, bands: Bands = AGE_BANDS
+) -> DataFrame:
+    """Exactly one point per day and known age band, gender or category."""
+    dated = cells.where("timestamp IS NOT NULL").withColumn("band", age_band(bands=bands))
+    points = compare(dated, [AGE_BAND, GENDER, CATEGORY], measures)
+    return points.where("variable IS NOT NULL").drop("tiebreak")

@@ -8,7 +8,8 @@ from screentide.operators.cell_totals import cell_totals_table, cells_from_total
 from screentide.operators.comparison import compare
 from screentide.plans import inputs
 from screentide.plans.report.trend import ENGLISH, published, with_trend
-from screentide.sources.versioned import Step, VersionedTable, days_in, on_days
+from screentide.sources.days import days_in, on_days
+from screentide.sources.versioned import Step, VersionedTable
 from screentide.workspace import fresh_folder
 
 _STORED_REPORT = (

@@ -57,8 +57,7 @@ def enriched_cells(
     Averaging comes first: it shrinks the data before the join, and cells are defined on the
     timestamp itself, so taking the day earlier would give other numbers.
     """
-    counters = [name for name in schemas.COUNTERS if name in raw.columns]
-    cells = average_cells(clean(raw, settings.gender_codes), counters)
+    cells = average_cells(clean(raw, settings.gender_codes))
     return with_local_day(with_listed_categories(cells, categories), settings.zone)
 
 
@@ -81,10 +80,15 @@ def published(points: DataFrame) -> DataFrame:
 
 
 def build_report(
-    raw: DataFrame, categories: DataFrame, settings: ReportSettings = ENGLISH
+    raw: DataFrame, categories: DataFrame, settings: ReportSettings = ENGLISH, persist: bool = False
 ) -> DataFrame:
-    """The report as one lazy plan that reads the activity once."""
-    return published(with_trend(daily_points(raw, categories, settings), settings.width))
+    """The report as one lazy plan that reads the activity once.
+
+    Nothing inside the plan gains from caching. `persist` keeps the small result for a caller who
+    runs several actions on it.
+    """
+    report = published(with_trend(daily_points(raw, categories, settings), settings.width))
+    return report.persist() if persist else report
 
 
 def save_report(

@@ -9,11 +9,11 @@ from screentide.functions.expressions import named
 from screentide.operators.cleaning import clean, with_local_day
 from screentide.operators.comparison import (
     AGE_BAND,
-    CATEGORY,
     GENDER,
     MEAN_NAMES,
     average_cells,
     compare,
+    compare_known_members,
 )
 from screentide.operators.ordering import running_total, with_range_blocks
 from screentide.operators.series import (
@@ -41,11 +41,8 @@ def compare_bands(cells: DataFrame, bands: Bands = AGE_BANDS) -> DataFrame:
 
 def all_measure_series(cells: DataFrame, bands: Bands = AGE_BANDS) -> DataFrame:
     """A series for each counter and each known age band, gender and category."""
-    dated = cells.where("timestamp IS NOT NULL").withColumn("band", age_band(bands=bands))
-    points = (
-        compare(dated, [AGE_BAND, GENDER, CATEGORY], MEAN_NAMES)
-        .where("variable IS NOT NULL")
-        .unpivot(["day", *SERIES_KEY], list(MEAN_NAMES), "measure", "value")
+    points = compare_known_members(cells, MEAN_NAMES, bands).unpivot(
+        ["day", *SERIES_KEY], list(MEAN_NAMES), "measure", "value"
     )
     series = [*SERIES_KEY, "measure"]
     return with_smoothed_index(with_index(points, series, ["day"]), series, ["day"])
@@ -59,7 +56,7 @@ def application_series(raw: DataFrame, zone: str = PARIS) -> DataFrame:
     """
     series, order = ["application"], ["day", "application"]
     points = (
-        with_local_day(average_cells(clean(raw), ["time_spent"]), zone)
+        with_local_day(average_cells(clean(raw)), zone)
         .groupBy(*order)
         .agg(*named(value="avg(mean_time_spent)"))
     )

@@ -11,7 +11,8 @@ from screentide.functions.calendar import PARIS
 from screentide.functions.expressions import named
 from screentide.operators.cleaning import with_local_day
 from screentide.plans import inputs
-from screentide.sources.versioned import Day, VersionedTable, on_days
+from screentide.sources.days import Day, on_days
+from screentide.sources.versioned import VersionedTable
 from screentide.workspace import fresh_folder
 
 

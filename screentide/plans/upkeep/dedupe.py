@@ -29,10 +29,15 @@ def merge_exports(exports: Sequence[DataFrame]) -> DataFrame:
     return winners.selectExpr(*ACTIVITY.names, "copies")
 
 
+def incomplete_rows(exports: Sequence[DataFrame]) -> DataFrame:
+    """The rows that `merge_exports` leaves out because part of their key is null."""
+    return stack(exports).where(f"NOT {present(*ACTIVITY_KEY)}")
+
+
 def store_merged(exports: Sequence[DataFrame], target: str) -> DataFrame:
     """Write `merged` and the side table `incomplete` under `target`, and return the former."""
     merged = save_parquet(merge_exports(exports), f"{target}/merged")
-    save_parquet(stack(exports).where(f"NOT {present(*ACTIVITY_KEY)}"), f"{target}/incomplete")
+    save_parquet(incomplete_rows(exports), f"{target}/incomplete")
     return merged
 
 

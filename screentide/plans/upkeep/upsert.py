@@ -10,8 +10,9 @@ from screentide.operators.cleaning import with_local_day
 from screentide.operators.ordering import greatest_per_key
 from screentide.plans import inputs
 from screentide.schemas import ACTIVITY, ACTIVITY_KEY, FEED, FEED_PRECEDENCE, extended
+from screentide.sources.days import days_in
 from screentide.sources.tables import read_table
-from screentide.sources.versioned import Step, VersionedTable, days_in
+from screentide.sources.versioned import Step, VersionedTable
 from screentide.workspace import fresh_folder, materialize
 
 

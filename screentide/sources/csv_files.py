@@ -11,7 +11,7 @@ _FILES = {"header": True, "recursiveFileLookup": True}
 
 # Spark's reader only skips headers and blank lines here. Left to split fields, it would fail the
 # whole job on one damaged line with too many, and could disagree with the strict loader.
-_WHOLE_LINES = {**_FILES, "sep": "\uffff", "quote": ""}
+_WHOLE_LINES = {**_FILES, "sep": "\x01", "quote": ""}
 
 # Which lines each mode keeps, given whether a line has the right number of fields.
 _MODES = {

@@ -7,7 +7,7 @@ from screentide.functions.expressions import named
 IS_HEADER = "line_no = 1 AND trim(raw_line) != ''"
 IS_DATA = "line_no != 1 AND trim(raw_line) != ''"
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

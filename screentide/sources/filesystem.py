@@ -17,12 +17,15 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._at(name))
+
     def entries(self, name: str) -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
-        folder = self._at(name)
-        if not self._files.exists(folder):
+        if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -34,11 +37,11 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all. Fails if it exists."""
-        draft, target = self._at(f"{name}.{uuid.uuid4().hex}.draft"), self._at(name)
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")

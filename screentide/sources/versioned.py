@@ -9,23 +9,21 @@ Files are never changed or removed, so a job can read the days that it is replac
 one writer at a time.
 """
 
+import copy
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
-from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from screentide.functions.expressions import literal
+from screentide.sources.days import Day
 from screentide.sources.filesystem import Folder
 
-# A date, its ISO text, or None for rows without a day.
-Day = date | str | None
-
-WRITES_PER_DAY = 16
+WRITES_PER_FOLD = 8
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,12 +35,37 @@ class Step(NamedTuple):
     number: int = 0
 
 
+class _Write(NamedTuple):
+    """A folder of data. Its tier counts how many times its rows have been folded together."""
+
+    version: int
+    tier: int
+    token: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Write":
+        version, tier, token = name.removeprefix("write=").split("-")
+        return cls(int(version), int(tier), token)
+
+    @property
+    def name(self) -> str:
+        return f"write={self.version}-{self.tier}-{self.token}"
+
+
 @dataclass
 class _Version:
     number: int = 0
+    # For each day's folder, the names of the writes that hold its rows, oldest first.
     writes: dict[str, list[str]] = field(default_factory=dict)
     steps: dict[str, int] = field(default_factory=dict)
 
+    def has_taken(self, step: Step | None) -> bool:
+        return step is not None and self.steps.get(step.source, -1) >= step.number
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:012d}.json"
+
 
 def _folder_of(day: Day) -> str:
     return f"day={_NO_DAY if day is None else day}"
@@ -52,26 +75,6 @@ def _day_of(folder: str) -> str | None:
     return None if folder == _folder_of(None) else folder.removeprefix("day=")
 
 
-def days_in(rows: DataFrame, day: str = "day") -> list[str | None]:
-    """The distinct values of a date expression. The calendar bounds how many there are."""
-    days = rows.selectExpr(f"{day} AS day").distinct().selectExpr("string(day)")
-    return [row[0] for row in days.collect()]
-
-
-def days_around(days: Iterable[str], before: int = 0, after: int = 0) -> list[str]:
-    """The given days, and so many before and after each."""
-    shifts = [timedelta(shift) for shift in range(-before, after + 1)]
-    return sorted({str(date.fromisoformat(day) + shift) for day in days for shift in shifts})
-
-
-def on_days(days: Iterable[Day]) -> str:
-    """The condition that `day` is one of `days`. It is never null, so it can be negated."""
-    days = list(days)
-    dates = ", ".join(f"DATE {literal(str(day))}" for day in days if day is not None)
-    among = f"day IN ({dates})" if dates else "false"
-    return f"if(day IS NULL, {None in days}, {among})"
-
-
 class VersionedTable:
     """A table partitioned by its `day` column, or kept in one piece if `by_day` is false.
 
@@ -87,14 +90,15 @@ class VersionedTable:
         *,
         by_day: bool = True,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        writes_per_day: int = WRITES_PER_DAY,
+        writes_per_fold: int = WRITES_PER_FOLD,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._by_day = by_day
         self._merge = merge
-        self._writes_per_day = writes_per_day
+        self._writes_per_fold = writes_per_fold
+        self._known = _Version()
 
     @property
     def version(self) -> int:
@@ -104,20 +108,24 @@ class VersionedTable:
     @property
     def steps(self) -> dict[str, int]:
         """The number of the last step taken from each source."""
-        return self._current().steps
+        return dict(self._current().steps)
 
     def has_taken(self, step: Step) -> bool:
         """Whether this step, or a later one of its source, is in the table."""
-        return self.steps.get(step.source, -1) >= step.number
+        return self._current().has_taken(step)
 
     def days(self, changed_after: int = 0) -> list[str | None]:
         """The stored days, or only those written since version `changed_after`."""
         return [
             _day_of(folder)
-            for folder, writes in self._current().writes.items()
-            if int(writes[-1].partition("-")[0]) > changed_after
+            for folder, names in self._current().writes.items()
+            if _Write.named(names[-1]).version > changed_after
         ]
 
+    def last_changed_days(self) -> list[str | None]:
+        """The days that the latest change wrote."""
+        return self.days(changed_after=self.version - 1)
+
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The current rows, or those of some days. Later changes do not affect the result."""
         writes = self._current().writes
@@ -125,71 +133,84 @@ class VersionedTable:
         return self._read({folder: writes[folder] for folder in chosen})
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows, at most one per key. A day that has gathered many writes is rewritten whole."""
-        if step and self.has_taken(step):
+        """Add rows, at most one per key.
+
+        Once a day has `writes_per_fold` writes of one tier, they are folded into one of the next.
+        A day so keeps few files, and each row is rewritten only a logarithmic number of times.
+        """
+        version = copy.deepcopy(self._current())
+        if version.has_taken(step):
             return
-        version = self._current()
-        write, folders = self._write(rows, version)
-        for folder in folders:
-            version.writes.setdefault(folder, []).append(write)
-        crowded = {
-            folder: version.writes.pop(folder)
-            for folder in folders
-            if len(version.writes[folder]) > self._writes_per_day
-        }
-        if crowded:
-            write, folders = self._write(self._read(crowded), version)
-            version.writes.update({folder: [write] for folder in folders})
+        for tier in itertools.count():
+            folders = self._write(rows, version, tier)
+            full = {}
+            for folder in folders:
+                names = version.writes[folder]
+                if sum(_Write.named(name).tier == tier for name in names) == self._writes_per_fold:
+                    full[folder] = [names.pop() for _ in range(self._writes_per_fold)]
+            if not full:
+                break
+            rows = self._read(full)
         self._publish(version, step)
 
     def replace(self, rows: DataFrame, step: Step | None = None, days: Iterable[Day] = ()) -> None:
         """Replace the days that `rows` hold. Those in `days` are replaced even if by nothing."""
-        if step and self.has_taken(step):
+        version = copy.deepcopy(self._current())
+        if version.has_taken(step):
             return
-        version = self._current()
-        write, folders = self._write(rows, version)
         for day in days:
-            version.writes.pop(_folder_of(day), None)
-        version.writes.update({folder: [write] for folder in folders})
+            version.writes[_folder_of(day)] = []
+        for folder in self._write(rows, version):
+            del version.writes[folder][:-1]
         self._publish(version, step)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention policy to act on."""
         version = self._current()
-        used = {write for writes in version.writes.values() for write in writes}
-        found = (name.removeprefix("write=") for name in self._folder.entries("data"))
+        used = {name for names in version.writes.values() for name in names}
         return [
-            self._path_of(write)
-            for write in found
-            if write not in used and int(write.partition("-")[0]) <= version.number
+            f"{self._folder.path}/data/{name}"
+            for name in self._folder.entries("data")
+            if name not in used and _Write.named(name).version <= version.number
         ]
 
     def _current(self) -> _Version:
-        names = [name for name in self._folder.entries("_versions") if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{names[-1]}")))
+        """Versions have no gaps, so a few probes find the latest without listing them all."""
+        number, stride = self._known.number, 1
+        while stride:
+            if self._folder.exists(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number != self._known.number:
+            self._known = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return self._known
 
     def _publish(self, version: _Version, step: Step | None) -> None:
-        version.number += 1
-        if step:
-            version.steps[step.source] = step.number
-        name = f"_versions/{version.number:012d}.json"
-        self._folder.publish_text(name, json.dumps(asdict(version)))
-
-    def _path_of(self, write: str) -> str:
-        return f"{self._folder.path}/data/write={write}"
+        published = _Version(
+            version.number + 1,
+            {folder: names for folder, names in version.writes.items() if names},
+            version.steps | ({step.source: step.number} if step else {}),
+        )
+        self._folder.publish_text(_version_file(published.number), json.dumps(asdict(published)))
+        self._known = published
 
-    def _write(self, rows: DataFrame, version: _Version) -> tuple[str, list[str]]:
-        write = f"{version.number + 1}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, version: _Version, tier: int = 0) -> list[str]:
+        """Write a new folder, enter it in `version`, and return the day folders that it holds."""
+        name = _Write(version.number + 1, tier, uuid.uuid4().hex).name
+        path = f"{self._folder.path}/data/{name}"
         rows = rows.selectExpr(*self._schema.names)
-        if not self._by_day:
-            rows.write.parquet(self._path_of(write))
-            return write, [""]
-        # Rebalancing gathers a small day into one file and spreads a large day over many tasks.
-        rows.hint("rebalance", "day").write.partitionBy("day").parquet(self._path_of(write))
-        entries = self._folder.entries(f"data/write={write}")
-        return write, [name for name in entries if name.startswith("day=")]
+        if self._by_day:
+            # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
+            rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            entries = self._folder.entries(f"data/{name}")
+            folders = [entry for entry in entries if entry.startswith("day=")]
+        else:
+            rows.write.parquet(path)
+            folders = [""]
+        for folder in folders:
+            version.writes.setdefault(folder, []).append(name)
+        return folders
 
     def _read(self, writes: dict[str, list[str]]) -> DataFrame:
         unmerged = {
@@ -199,11 +220,9 @@ class VersionedTable:
         return rows.unionByName(self._merge(self._scan(unmerged))) if unmerged else rows
 
     def _scan(self, writes: dict[str, list[str]]) -> DataFrame:
-        paths = sorted(
-            f"{self._path_of(write)}/{folder}" for folder in writes for write in writes[folder]
-        )
+        data = f"{self._folder.path}/data"
+        paths = sorted(f"{data}/{name}/{folder}" for folder in writes for name in writes[folder])
         reader = self._spark.read.schema(self._schema)
         if not paths:
             return reader.parquet().limit(0)
-        rows = reader.option("basePath", f"{self._folder.path}/data").parquet(*paths)
-        return rows.selectExpr(*self._schema.names)
+        return reader.option("basePath", data).parquet(*paths).selectExpr(*self._schema.names)

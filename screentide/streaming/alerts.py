@@ -52,7 +52,7 @@ class ScreenTimeAlerts(LiveJob):
     def update(self, deliveries: DataFrame, step: Step) -> None:
         dated = deliveries.withColumn("day", local_day(zone=self._zone))
         self._usage.append(_add_up(dated), step)
-        touched = self._usage.days(changed_after=self._usage.version - 1)
+        touched = self._usage.last_changed_days()
         so_far = "sum(time_spent) OVER (PARTITION BY user_id, day ORDER BY timestamp)"
         over_limit = (
             self._usage.read(touched)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentide.catalog import job
 from screentide.functions.calendar import PARIS
-from screentide.functions.demographics import age_band
 from screentide.operators.cell_totals import cell_totals_table, cells_from_totals, total_cells
-from screentide.operators.comparison import AGE_BAND, CATEGORY, GENDER, compare
+from screentide.operators.comparison import compare_known_members
 from screentide.plans import inputs
-from screentide.sources.versioned import Step, VersionedTable, on_days
+from screentide.sources.days import on_days
+from screentide.sources.versioned import Step, VersionedTable
 from screentide.streaming.live import LiveJob, folder_feed
 from screentide.workspace import fresh_folder
 
@@ -33,12 +33,10 @@ class LiveComparison(LiveJob):
 
     def update(self, deliveries: DataFrame, step: Step) -> None:
         self._cells.append(total_cells(deliveries, self._zone), step)
-        touched = self._cells.days(changed_after=self._cells.version - 1)
+        touched = self._cells.last_changed_days()
         cells = cells_from_totals(self._cells.read(touched), self._categories)
-        redone = compare(cells.withColumn("band", age_band()), [AGE_BAND, GENDER, CATEGORY])
         kept = self._points.read().where(f"NOT {on_days(touched)}")
-        known = redone.where("variable IS NOT NULL").drop("tiebreak")
-        self._points.replace(kept.unionByName(known), step)
+        self._points.replace(kept.unionByName(compare_known_members(cells)), step)
 
     def read(self) -> DataFrame:
         return self._points.read()

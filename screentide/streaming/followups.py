@@ -7,7 +7,8 @@ from screentide.functions.calendar import DAY_SECONDS
 from screentide.functions.expressions import named, present
 from screentide.operators.matching import with_next_event
 from screentide.schemas import ACTIVITY_KEY
-from screentide.sources.versioned import Step, VersionedTable, days_around, days_in
+from screentide.sources.days import days_around, days_in
+from screentide.sources.versioned import Step, VersionedTable
 from screentide.streaming.live import LiveJob, folder_feed
 from screentide.workspace import fresh_folder
 

@@ -69,9 +69,8 @@ class LiveJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed from where the last run stopped."""
-        writer = (
-            feed.writeStream.foreachBatch(self.take_batch)
-            .option("checkpointLocation", f"{self._folder}/checkpoint")
+        writer = feed.writeStream.foreachBatch(self.take_batch).option(
+            "checkpointLocation", f"{self._folder}/checkpoint"
         )
         return triggered(writer, every).start()
 

@@ -1,8 +1,3 @@
 WITH activity_1 AS (SELECT * EXCLUDE (delivery_id, received_at, day) FROM ${dated_deliveries}),
 activity_2 AS (SELECT * FROM activity_1 WHERE false)
-SELECT day, criterion, variable, avg(mean_time_spent) AS value
-FROM (SELECT *, unnest(['age', 'gender', 'category']) AS criterion,
-             unnest([band, gender, category]) AS variable
-      FROM ${listed_cells})
-WHERE variable IS NOT NULL
-GROUP BY ALL
+SELECT * FROM ${known_member_points}

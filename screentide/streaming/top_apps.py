@@ -6,7 +6,8 @@ from screentide.catalog import job
 from screentide.functions.calendar import HOUR_SECONDS, slot_number, slot_start
 from screentide.functions.expressions import named, present
 from screentide.operators.ordering import top_per_group
-from screentide.sources.versioned import Step, VersionedTable, days_around, on_days
+from screentide.sources.days import days_around, on_days
+from screentide.sources.versioned import Step, VersionedTable
 from screentide.streaming.live import LiveJob, folder_feed
 from screentide.workspace import fresh_folder
 
@@ -49,7 +50,7 @@ class LiveRanking(LiveJob):
             "*", "date(timestamp) AS day", "time_spent AS total_time", "1 AS deliveries"
         )
         self._slots.append(_add_up(usage), step)
-        touched = self._slots.days(changed_after=self._slots.version - 1)
+        touched = self._slots.last_changed_days()
         start_days = days_around(touched, before=1)
         kept = self._ranking.read().where(f"NOT {on_days(start_days)}")
         self._ranking.replace(kept.unionByName(self._rank(start_days)), step)

@@ -46,6 +46,15 @@ def test_a_named_job_runs_on_a_data_folder(spark, small_dir, tmp_path):
         main(["run", "gender_code_census", "--data", small_dir, "--target", f"{tmp_path}/t"])
 
 
+def test_following_the_feed(spark, small_dir, tmp_path):
+    options = f"--feed {small_dir}/activity_feed.parquet --target {tmp_path}/live".split()
+    main(["follow", "late-rows", *options, "--output", f"{tmp_path}/out"])
+    days = spark.read.parquet(f"{tmp_path}/out")
+    assert_matches_sql(days, "SELECT * FROM ${stream_late_rows}", small_dir)
+    with pytest.raises(SystemExit, match="--categories"):
+        main(["follow", "comparison", *options])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from screentide.operators.categories import with_listed_categories
+from screentide.operators.cleaning import recode_gender, unpack_demographics
 from screentide.operators.comparison import GENDER, Dimension, average_cells
 from screentide.operators.series import with_index, with_smoothed_index
 from screentide.plans.report.refresh import RefreshableReport
@@ -65,6 +66,20 @@ def test_cells_average_all_counters_of_loosely_typed_rows(spark):
     assert_rows(cells, [(*men, 35, 2.5, 1.5, 1.5), (*women, 22.5, 1.5, 1, 0.5)])
 
 
+def test_cells_can_go_by_other_column_names(spark):
+    raw = frame(spark, [use(who="30-H")]).withColumnRenamed("age_gender", "age_sexe")
+    cleaned = recode_gender(unpack_demographics(raw, "age_sexe", "sexe"), "sexe")
+    cells = average_cells(cleaned, ["sexe", "age"], {"time_spent": "mean-time-spent"})
+    assert cells.first().asDict() == {"sexe": "M", "age": 30, "mean-time-spent": 10}
+
+
+def test_the_report_can_be_kept_for_several_actions(spark, categories):
+    report = build_report(frame(spark, ACTIVITY), categories, persist=True)
+    assert report.is_cached
+    assert_rows(report, [row[:6] for row in EXPECTED])
+    report.unpersist()
+
+
 def test_unlisted_applications_keep_their_rows(spark, categories):
     rows = frame(spark, [("A", 30), ("C", 50), (None, 60)], "application string, time_spent bigint")
     expected = [("A", 30, "social"), ("C", 50, None), (None, 60, None)]

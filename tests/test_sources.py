@@ -104,14 +104,20 @@ def test_replacing_touches_only_the_days_concerned(spark, tmp_path):
 
 
 def test_appends_merge_by_key_take_each_step_once_and_stay_compact(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), DAILY, merge=_add_up, writes_per_day=2)
-    for number in (0, 1, 1, 0, 2, 3):
-        table.append(frame(spark, [(MONDAY, "a", 10**number)], DAILY), Step("feed", number))
-    assert_rows(table.read(), [(MONDAY, "a", 1111)])
-    files = table.read().inputFiles()
-    assert len(files) == 2
-    assert len(table.unused_folders()) == 3
-    assert not any(folder in path for folder in table.unused_folders() for path in files)
+    def reopened() -> VersionedTable:
+        return VersionedTable(spark, str(tmp_path), DAILY, merge=_add_up, writes_per_fold=2)
+
+    file_counts = []
+    for number in (0, 1, 1, 0, 2, 3, 4):
+        reopened().append(frame(spark, [(MONDAY, "a", 10**number)], DAILY), Step("feed", number))
+        file_counts.append(len(reopened().read().inputFiles()))
+    table = reopened()
+    assert_rows(table.read(), [(MONDAY, "a", 11111)])
+    assert (table.version, table.steps) == (5, {"feed": 4})
+    assert file_counts == [1, 1, 1, 1, 2, 1, 2]
+    unused = table.unused_folders()
+    assert len(unused) == 6
+    assert not any(folder in path for folder in unused for path in table.read().inputFiles())
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
