@@ -73,11 +73,16 @@ def _pairs_within(tiles: DataFrame) -> DataFrame:
 
 
 def _pairs_across(tiles: DataFrame) -> DataFrame:
-    """Pairs between two tiles of one user. Each meeting of two tiles is a row for any task."""
+    """Pairs between two tiles of one user. Each meeting of two tiles is a row for any task.
+
+    The number of tasks is fixed, or Spark would merge them for being small before they multiply.
+    """
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         tiles.where("tile > 0")
         .selectExpr("user_id", "basket AS later", "explode(sequence(0, tile - 1)) AS tile")
         .join(tiles, ["user_id", "tile"])
+        .repartition(tasks, "tile", "later")
         .selectExpr("later", "explode(basket) AS application")
         .selectExpr("application", "explode(later) AS other_application")
         .selectExpr(*_ordered_pair())

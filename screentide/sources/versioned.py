@@ -1,6 +1,6 @@
 """Parquet tables that jobs change day by day and can safely run again after a stop.
 
-    <table>/data/write=<version>-<id>/day=<date>/*.parquet
+    <table>/data/write=<name>/day=<date>/*.parquet
     <table>/_versions/<version>.json
 
 A change writes a new folder with Spark's ordinary writer and then publishes one small file that
@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from screentide.sources.days import Day
 from screentide.sources.filesystem import Folder
 
+Transform = Callable[[DataFrame], DataFrame]
+
 WRITES_PER_FOLD = 8
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -63,6 +65,10 @@ class _Version:
         return step is not None and self.steps.get(step.source, -1) >= step.number
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
 
@@ -89,7 +95,7 @@ class VersionedTable:
         schema: StructType | str,
         *,
         by_day: bool = True,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Transform | None = None,
         writes_per_fold: int = WRITES_PER_FOLD,
     ):
         self._spark = spark
@@ -126,11 +132,14 @@ class VersionedTable:
         """The days that the latest change wrote."""
         return self.days(changed_after=self.version - 1)
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The current rows, or those of some days. Later changes do not affect the result."""
+    def read(self, days: Iterable[Day] | None = None, only: Transform = _unchanged) -> DataFrame:
+        """The current rows, or those of some days. Later changes do not affect the result.
+
+        `only` may pick keys. It applies before merging, so other keys are never shuffled.
+        """
         writes = self._current().writes
         chosen = writes.keys() if days is None else writes.keys() & map(_folder_of, days)
-        return self._read({folder: writes[folder] for folder in chosen})
+        return self._read({folder: writes[folder] for folder in chosen}, only)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows, at most one per key.
@@ -212,12 +221,12 @@ class VersionedTable:
             version.writes.setdefault(folder, []).append(name)
         return folders
 
-    def _read(self, writes: dict[str, list[str]]) -> DataFrame:
-        unmerged = {
-            folder: names for folder, names in writes.items() if self._merge and len(names) > 1
-        }
-        rows = self._scan({folder: writes[folder] for folder in writes.keys() - unmerged.keys()})
-        return rows.unionByName(self._merge(self._scan(unmerged))) if unmerged else rows
+    def _read(self, writes: dict[str, list[str]], only: Transform = _unchanged) -> DataFrame:
+        settled, unmerged = {}, {}
+        for folder, names in writes.items():
+            (unmerged if self._merge and len(names) > 1 else settled)[folder] = names
+        rows = only(self._scan(settled))
+        return rows.unionByName(self._merge(only(self._scan(unmerged)))) if unmerged else rows
 
     def _scan(self, writes: dict[str, list[str]]) -> DataFrame:
         data = f"{self._folder.path}/data"

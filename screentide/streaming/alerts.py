@@ -53,10 +53,10 @@ class ScreenTimeAlerts(LiveJob):
         dated = deliveries.withColumn("day", local_day(zone=self._zone))
         self._usage.append(_add_up(dated), step)
         touched = self._usage.last_changed_days()
+        user_days = dated.select(*_USER_DAY).distinct()
         so_far = "sum(time_spent) OVER (PARTITION BY user_id, day ORDER BY timestamp)"
         over_limit = (
-            self._usage.read(touched)
-            .join(dated.select(*_USER_DAY).distinct(), _USER_DAY, "semi")
+            self._usage.read(touched, lambda rows: rows.join(user_days, _USER_DAY, "semi"))
             .selectExpr(*_USER_DAY, "timestamp AS reached_at", f"{so_far} AS total_time")
             .where(f"total_time >= {self._limit}")
         )

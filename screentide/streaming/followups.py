@@ -50,12 +50,14 @@ class NotificationFollowups(LiveJob):
         dated = deliveries.selectExpr("*", "date(timestamp) AS day")
         days = days_in(dated)
         owners = dated.select(*_OWNER).distinct()
+
+        def of_owners(rows: DataFrame) -> DataFrame:
+            return rows.join(owners, _OWNER, "semi")
+
         new_openings = dated.where(_OPENED).select(*ACTIVITY_KEY, "day")
-        openings = self._openings.read(days_around(days, after=1)).join(owners, _OWNER, "semi")
-        waiting = (
-            self._followups.read(days_around(days, before=1))
-            .join(owners, _OWNER, "semi")
-            .withColumnRenamed("opened_at", "answered_at")
+        openings = self._openings.read(days_around(days, after=1), of_owners)
+        waiting = self._followups.read(days_around(days, before=1), of_owners).withColumnRenamed(
+            "opened_at", "answered_at"
         )
         ignored = dated.where(_IGNORED).selectExpr("*", "true AS is_new")
         matched = with_next_event(

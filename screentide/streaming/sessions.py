@@ -75,9 +75,11 @@ class LiveSessions(LiveJob):
     def _within_reach(self, deliveries: DataFrame) -> DataFrame:
         reach = f"min(timestamp) - {self._gap}"
         since = deliveries.selectExpr(f"string(date({reach}))").first()[0]
-        stored = self._sessions.read(day for day in self._sessions.days() if since and day >= since)
         owners = deliveries.groupBy(*_OWNER).agg(*named(reach=reach))
-        return join_on(stored, owners, _OWNER, "semi", condition="last_timestamp >= reach")
+        return self._sessions.read(
+            [day for day in self._sessions.days() if since and day >= since],
+            lambda rows: join_on(rows, owners, _OWNER, "semi", condition="last_timestamp >= reach"),
+        )
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces, which may overlap, wherever no more than the gap lies between them."""
