@@ -116,10 +116,6 @@ class VersionedTable:
         """The number of the last step taken from each source."""
         return dict(self._current().steps)
 
-    def has_taken(self, step: Step) -> bool:
-        """Whether this step, or a later one of its source, is in the table."""
-        return self._current().has_taken(step)
-
     def days(self, changed_after: int = 0) -> list[str | None]:
         """The stored days, or only those written since version `changed_after`."""
         return [

@@ -10,9 +10,10 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructType
 
-from screentide import schemas
 from screentide.functions.expressions import named
+from screentide.schemas import FEED, extended
 from screentide.sources.tables import table_path
 from screentide.sources.versioned import Step, VersionedTable
 
@@ -22,7 +23,7 @@ BYTES_PER_BATCH = 64 * 1024**3
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The deliveries in a Parquet file, or in a folder that is still filling, as a stream."""
-    reader = spark.readStream.schema(schemas.FEED)
+    reader = spark.readStream.schema(FEED)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -45,8 +46,9 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 class LiveJob(ABC):
     """Keeps the tables under `folder` current from the feed.
 
-    A micro-batch first changes the job's tables and then enters its deliveries in a ledger. Every
-    table takes a batch only once, so Spark's replay after a stop completes just what was missing.
+    A micro-batch first enters its unseen deliveries in a ledger, and the job then works from that
+    entry. Every table takes a batch only once, so when Spark replays the batch after a stop, the
+    tables that missed it get exactly the same rows as the others.
     """
 
     # The deliveries that matter to the job, and which of their activity columns it needs.
@@ -55,8 +57,10 @@ class LiveJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
+        self._needed = ("delivery_id", "received_at", *self.columns)
+        delivery = StructType([FEED[name] for name in self._needed])
         self._ledger = VersionedTable(
-            spark, f"{folder}/ledger", "delivery_id bigint, received_at timestamp_ntz, day date"
+            spark, f"{folder}/ledger", extended(delivery, batch=LongType(), day=DateType())
         )
 
     @abstractmethod
@@ -82,15 +86,12 @@ class LiveJob(ABC):
     def take_batch(self, batch: DataFrame, number: int) -> None:
         """Take in one micro-batch of the feed. Giving it again changes nothing."""
         step = Step("feed", number)
-        if self._ledger.has_taken(step):
-            return
-        needed = batch.where(self.condition).selectExpr("delivery_id", "received_at", *self.columns)
-        deliveries = self._unseen(needed).persist()
-        try:
-            self.update(deliveries, step)
-            self._ledger.append(deliveries.selectExpr("*", "date(received_at) AS day"), step)
-        finally:
-            deliveries.unpersist()
+        unseen = self._unseen(batch.where(self.condition).selectExpr(*self._needed))
+        self._ledger.append(
+            unseen.selectExpr("*", f"{number}L AS batch", "date(received_at) AS day"), step
+        )
+        entered = self._ledger.read(self._ledger.last_changed_days()).where(f"batch = {number}")
+        self.update(entered.drop("batch", "day"), step)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         """A redelivery keeps its first `received_at`, so only that part of the ledger is read."""
