@@ -8,17 +8,18 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from screentide.catalog import jobs
 from screentide.functions.calendar import PARIS
-from screentide.operators.comparison import GENDER, SEXE
 from screentide.operators.series import SMOOTHING_WIDTH
-from screentide.plans.report.analysis import read_report, rows_per_member, series_of
+from screentide.plans.report.analysis import read_report, rows_per_member, series_of_men
 from screentide.plans.report.refresh import RefreshableReport
 from screentide.plans.report.trend import ENGLISH, FRENCH, save_report
 from screentide.plans.upkeep.archive import ActivityArchive
 from screentide.schemas import ACTIVITY, CATEGORIES, COUNTERS
 from screentide.session import build_session
+from screentide.sources.filesystem import Folder
 from screentide.sources.parquet import save_parquet
 from screentide.sources.tables import read_files
 from screentide.streaming.alerts import ScreenTimeAlerts
@@ -41,6 +42,11 @@ _LIVE_JOBS = {
     "followups": NotificationFollowups,
 }
 
+_PATH_ERRORS = {
+    "PATH_ALREADY_EXISTS": "{} already exists and was left as it is.",
+    "PATH_NOT_FOUND": "{} does not exist.",
+}
+
 
 def _report(options: argparse.Namespace) -> None:
     settings = replace(
@@ -51,16 +57,12 @@ def _report(options: argparse.Namespace) -> None:
     )
     spark = build_session()
     report = save_report(spark, options.activity, options.categories, options.output, settings)
-    report.orderBy("timestamp", ascending=False).show(truncate=False)
+    report.orderBy(F.desc("timestamp"), "criterion", "variable", "value").show()
 
 
 def _analyse(options: argparse.Namespace) -> None:
     report = read_report(build_session(), options.report)
-    gender = SEXE if options.french else GENDER
-    results = {
-        "age_band_counts": rows_per_member(report),
-        "men_series": series_of(report, gender.criterion, "M"),
-    }
+    results = {"age_band_counts": rows_per_member(report), "men_series": series_of_men(report)}
     for name, result in results.items():
         _deliver(result, options.output and f"{options.output}/{name}")
 
@@ -70,7 +72,7 @@ def _refresh(options: argparse.Namespace) -> None:
     report = RefreshableReport(spark, options.target)
     categories = read_files(spark, options.categories, CATEGORIES)
     for path in options.activity:
-        report.apply(path, read_files(spark, path, ACTIVITY), categories)
+        report.apply(Folder(spark, path).path, read_files(spark, path, ACTIVITY), categories)
     _deliver(report.read(), options.output)
 
 
@@ -126,7 +128,6 @@ def _parser() -> argparse.ArgumentParser:
         "--target": {"required": True, "help": "folder of the tables that the job maintains"},
         "--output": {"help": "new folder for the result; without it, the first rows are shown"},
         "--every": {"help": "keep running at an interval such as '5 minutes'"},
-        "--french": {"action": "store_true", "help": "the gender criterion is called 'sexe'"},
     }
 
     def command(name: str, action, purpose: str, *flags: str) -> argparse.ArgumentParser:
@@ -137,13 +138,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     inputs = ("--activity", "--categories")
-    report = command("report", _report, "build and save the trend report", *inputs, "--french")
+    report = command("report", _report, "build and save the trend report", *inputs)
+    report.add_argument("--french", action="store_true", help="call the gender criterion 'sexe'")
     report.add_argument("--output", required=True, help="new folder for the report")
     report.add_argument("--counter", choices=COUNTERS, default=ENGLISH.counter)
     report.add_argument("--zone", default=PARIS, help="time zone in which days are cut")
     report.add_argument("--width", type=int, default=SMOOTHING_WIDTH, help="rows to average over")
 
-    analyse = command("analyse", _analyse, "query a saved report", "--french", "--output")
+    analyse = command("analyse", _analyse, "query a saved report", "--output")
     analyse.add_argument("--report", required=True, help="folder that holds the report")
 
     command("refresh", _refresh, "fold new exports into a report", *inputs, "--target", "--output")
@@ -169,11 +171,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A missing input or an existing output ends it with Spark's message."""
+    """Run one command. A missing input or an existing output ends it with a short message."""
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_ALREADY_EXISTS", "PATH_NOT_FOUND"):
+        if error.getCondition() not in _PATH_ERRORS:
             raise
-        raise SystemExit(str(error)) from error
+        message = _PATH_ERRORS[error.getCondition()].format(*error.getMessageParameters().values())
+        raise SystemExit(message) from error

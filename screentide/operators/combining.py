@@ -1,6 +1,6 @@
 """Unions, and joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,8 @@ BROADCAST_LIMIT = 16 * 1024 * 1024
 
 SALTS = 32
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, repeats kept."""
@@ -59,8 +61,9 @@ def join_lookup(
     """Join many rows to a lookup that has few rows per key, without any key overloading a task.
 
     A lookup within the size limit is broadcast. A larger one is copied to `SALTS` tasks per key,
-    among which the rows are shared out. The salt is the number of a row's input partition: it
-    separates even identical rows, and a retried task gives every row the same salt again.
+    among which the rows are shared out; adaptive execution splits any share that is still large.
+    The salt is the number of a row's input partition: it separates even identical rows, and a
+    retried task gives every row the same salt again.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup join is inner, left, semi or anti, not {how!r}.")

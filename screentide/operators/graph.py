@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentide.functions.expressions import named
-from screentide.operators.combining import fits_broadcast, join_lookup, join_on
+from screentide.operators.combining import fits_broadcast, join_lookup, join_on, stack
 from screentide.workspace import materialize
 
 EDGES_PER_SHARD = 100_000
@@ -53,6 +53,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _move(
+    rows: DataFrame, source: str, shards: str, target: str, target_shards: str, chance: str
+) -> DataFrame:
+    shard = f"pmod(xxhash64({target}), {shards})"
+    return rows.select(
+        named(source=source, shard=shard, target=target, target_shards=target_shards, chance=chance)
+    )
+
+
 def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, hub_shards: int) -> DataFrame:
     """The chance of each move, with a null hub that leads from dead ends to every node.
 
@@ -62,24 +71,15 @@ def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, hub_shards: int)
     """
     sources = nodes.selectExpr("node AS source", "outflow", "shards")
     targets = nodes.selectExpr("node AS target", "shards AS target_shards")
-    followed = join_lookup(join_lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
-        "source",
-        "shards",
-        "target",
-        "target_shards",
-        "weight / outflow AS chance",
-        "true AS needed",
-    )
-    added = nodes.selectExpr(f"""stack(3,
-        node, shards, NULL, {hub_shards}L, 1D, outflow = 0,
-        NULL, {hub_shards}L, node, shards, 1 / {node_count}, true,
-        node, shards, node, shards, 0D, NOT reached)""")
-    return (
-        followed.union(added)
-        .where("needed")
-        .selectExpr(
-            "source", "pmod(xxhash64(target), shards) AS shard", "target", "target_shards", "chance"
-        )
+    followed = join_lookup(join_lookup(edges, sources, ["source"]), targets, ["target"])
+    hub = f"{hub_shards}L"
+    return stack(
+        [
+            _move(followed, "source", "shards", "target", "target_shards", "weight / outflow"),
+            _move(nodes.where("outflow = 0"), "node", "shards", "NULL", hub, "1D"),
+            _move(nodes, "NULL", hub, "node", "shards", f"1 / {node_count}"),
+            _move(nodes.where("NOT reached"), "node", "shards", "node", "shards", "0D"),
+        ]
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentide.functions.expressions import named
-from screentide.operators.combining import stack
+from screentide.operators.combining import Transform, stack
 
 # Trains on its first argument and returns the second with the predicted columns added.
 Learner = Callable[[DataFrame, DataFrame], DataFrame]
@@ -48,7 +48,7 @@ def cross_fit(
     key: str,
     label: str,
     learner: Learner,
-    uninformed: Callable[[DataFrame], DataFrame],
+    uninformed: Transform,
     seed: int = 0,
 ) -> DataFrame:
     """Predict every row with a model that has never seen that row's label.

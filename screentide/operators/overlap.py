@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 
 from screentide.functions.expressions import named, present
 from screentide.operators.combining import join_lookup, stack
+from screentide.operators.ordering import top_per_group
 from screentide.workspace import materialize
 
 # A user with more applications than this is wide, and has them split into tiles of about this size.
 TILE_SIZE = 64
 
+MEMBER = ("user_id", "application")
 PAIR = ("application", "other_application")
 
 
@@ -31,7 +33,7 @@ class Audiences:
     @classmethod
     def of(cls, activity: DataFrame) -> "Audiences":
         """Read the activity once and store both tables, keeping a user's members together."""
-        known = activity.where(present("user_id", "application")).select("user_id", "application")
+        known = activity.where(present(*MEMBER)).select(*MEMBER)
         members = materialize(known.distinct().hint("rebalance", "user_id"))
         sizes = materialize(members.groupBy("application").agg(*named(users="count(*)")))
         return cls(members, sizes)
@@ -92,9 +94,10 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
 def shared_users(audiences: Audiences, at_least: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs of applications with `at_least` shared users, the smaller application first.
 
-    An application with fewer than `at_least` wide users cannot reach that many shared users
-    without a narrow one, who will bring up the pair. Its wide users are therefore held back from
-    the pairing, and afterwards looked up for just the pairs that came up.
+    Each application holds its `at_least - 1` widest users back from the pairing. A pair with enough
+    shared users still comes up, through the narrowest of them, and the held-back users are then
+    looked up for just the pairs that came up. This is the prefix filter of Chaudhuri, Ganti and
+    Kaushik, "A primitive operator for similarity joins in data cleaning", 2006.
     """
     members = audiences.members_of_large(at_least)
     wide_users = materialize(
@@ -104,9 +107,10 @@ def shared_users(audiences: Audiences, at_least: int, tile_size: int = TILE_SIZE
     )
     narrow = join_lookup(members, wide_users, ["user_id"], "anti")
     wide = materialize(join_lookup(members, wide_users, ["user_id"], "inner"))
-    crowded = wide.groupBy("application").count().where(f"count >= {at_least}")
-    held_back = join_lookup(wide, crowded, ["application"], "anti")
-    tiled = join_lookup(wide, crowded, ["application"], "semi")
+    held_back = materialize(
+        top_per_group(wide, ["application"], "tiles DESC, user_id", at_least - 1).select(*MEMBER)
+    )
+    tiled = wide.join(held_back, list(MEMBER), "anti")
     tiles = _tiles(tiled, "pmod(xxhash64(application), tiles)")
     pairs = stack([_pairs_within(stack([_tiles(narrow, "0L"), tiles])), _pairs_across(tiles)])
     paired = materialize(pairs.groupBy(*PAIR).agg(*named(shared_users="count(*)")))

@@ -1,18 +1,14 @@
 """Separate plans for ordinary keys and for the few that hold a large share of the rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from screentide.operators.combining import join_lookup
+from screentide.operators.combining import Transform, join_lookup
 from screentide.workspace import materialize
 
 # The session setting for the most rows that one key may bring to a single task.
 HOT_KEY_SETTING = "spark.screentide.hotKeyRows"
 HOT_KEY_ROWS = 20_000
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def by_key_size(rows: DataFrame, key: str, *, ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply `ordinary` to the rows of ordinary keys and `hot` to the rest, and stack the results.

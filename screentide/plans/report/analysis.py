@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from screentide.catalog import job
 from screentide.functions.expressions import literal
-from screentide.operators.comparison import AGE, SEXE
+from screentide.operators.comparison import AGE, GENDER, SEXE
 from screentide.plans.report.trend import (
     FRENCH,
     REPORT_SCHEMA,
@@ -25,14 +25,19 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_tree(spark, folder, schema=REPORT_SCHEMA)
 
 
-def rows_of(report: DataFrame, criterion: str) -> DataFrame:
-    """The rows of one dimension."""
-    return report.where(f"criterion = {literal(criterion)}")
+def rows_of(report: DataFrame, *criteria: str) -> DataFrame:
+    """The rows of the named dimensions."""
+    return report.where(f"criterion IN ({', '.join(map(literal, criteria))})")
 
 
-def series_of(report: DataFrame, criterion: str, variable: str) -> DataFrame:
+def series_of(report: DataFrame, variable: str, *criteria: str) -> DataFrame:
     """One series in date order. Its `moving_avg` stays that of the whole report."""
-    return rows_of(report, criterion).where(f"variable = {literal(variable)}").orderBy("timestamp")
+    return rows_of(report, *criteria).where(f"variable = {literal(variable)}").orderBy("timestamp")
+
+
+def series_of_men(report: DataFrame) -> DataFrame:
+    """The series for men, from the English or the French report."""
+    return series_of(report, "M", GENDER.criterion, SEXE.criterion)
 
 
 def rows_per_member(report: DataFrame, criterion: str = AGE.criterion) -> DataFrame:
@@ -74,7 +79,7 @@ def saved_report_age_band_counts(spark: SparkSession, data_dir: str) -> DataFram
 @job
 def saved_report_men_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series for men in the saved report."""
-    return series_of(saved_report(spark, data_dir), SEXE.criterion, "M")
+    return series_of_men(saved_report(spark, data_dir))
 
 
 @job
@@ -86,8 +91,7 @@ def count_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def men_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series for men, without saving a report."""
-    report = published(with_trend(folder_points(spark, data_dir, *FRENCH.dimensions)))
-    return series_of(report, SEXE.criterion, "M")
+    return series_of_men(published(with_trend(folder_points(spark, data_dir, *FRENCH.dimensions))))
 
 
 @job

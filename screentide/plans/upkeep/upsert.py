@@ -16,6 +16,12 @@ from screentide.sources.versioned import Step, VersionedTable
 from screentide.workspace import fresh_folder, materialize
 
 
+def _winners(rivals: DataFrame) -> DataFrame:
+    """Each key's latest delivery. An exported row has none, so it loses and leaves `updated`."""
+    action = "if(every(action = 'inserted'), 'inserted', 'updated')"
+    return greatest_per_key(rivals, [*ACTIVITY_KEY, "day"], FEED_PRECEDENCE, action=action)
+
+
 class ActivityTable:
     """Exported activity with the feed merged in, partitioned by day.
 
@@ -45,10 +51,11 @@ class ActivityTable:
         """Let each key's latest delivery replace its stored rows, redoing only the feed's days."""
         self._rejected.append(feed.where(f"NOT {present(*ACTIVITY_KEY)}").distinct())
         offered = with_local_day(feed.where(present(*ACTIVITY_KEY)), self._zone)
-        stored = self._rows.read(days_in(offered))
-        winners = materialize(self._winners(offered, stored))
-        untouched = stored.join(winners, list(ACTIVITY_KEY), "anti")
-        self._rows.replace(untouched.unionByName(winners))
+        latest = materialize(_winners(offered.selectExpr("*", "'inserted' AS action")))
+        stored = self._rows.read(days_in(latest))
+        contested = stored.join(latest, list(ACTIVITY_KEY), "semi")
+        untouched = stored.join(latest, list(ACTIVITY_KEY), "anti")
+        self._rows.replace(untouched.unionByName(_winners(latest.unionByName(contested))))
 
     def read(self) -> DataFrame:
         """The current activity rows with their `action`."""
@@ -58,18 +65,6 @@ class ActivityTable:
         """The deliveries that could not be merged because their key is incomplete."""
         return self._rejected.read()
 
-    @staticmethod
-    def _winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new row of every key that a feed has delivered. An exported row never wins."""
-        rivals = offered.selectExpr("*", "'inserted' AS action").unionByName(stored)
-        winners = greatest_per_key(
-            rivals,
-            [*ACTIVITY_KEY, "day"],
-            FEED_PRECEDENCE,
-            action="if(every(action = 'inserted'), 'inserted', 'updated')",
-        )
-        return winners.where("delivery_id IS NOT NULL")
-
 
 @job
 def upsert_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -4,16 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    # Capturing Python call sites triples the cost of building each column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the usual 100, micro-batches and loops compile the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     name: str = "screentide", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a session. Without `master`, the one given to `spark-submit` applies.
-
-    PySpark's capture of Python call sites is turned off, because it triples the cost of building
-    each column.
-    """
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    )
+    """Get or start a session. Without `master`, the one given to `spark-submit` applies."""
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -10,9 +10,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self.path = path.rstrip("/")
         self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(path).getFileSystem(context._jsc.hadoopConfiguration())
+        # The full form, which is the same however the path was written.
+        self.path: str = self._files.makeQualified(self._path_class(path)).toString()
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -13,18 +13,17 @@ import copy
 import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from screentide.operators.combining import Transform
 from screentide.sources.days import Day
 from screentide.sources.filesystem import Folder
 
-Transform = Callable[[DataFrame], DataFrame]
-
 WRITES_PER_FOLD = 8
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"

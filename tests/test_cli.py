@@ -19,9 +19,9 @@ def files(spark, tmp_path):
 def test_report_then_analysis(spark, files, tmp_path):
     report = f"report {files} --french --output {tmp_path}/report".split()
     main(report)
-    with pytest.raises(SystemExit, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(SystemExit, match="report already exists"):
         main(report)
-    main(f"analyse --french --report {tmp_path}/report --output {tmp_path}/out".split())
+    main(f"analyse --report {tmp_path}/report --output {tmp_path}/out".split())
     assert_rows(spark.read.parquet(f"{tmp_path}/out/age_band_counts"), [("15-25 ans", 2)])
     men = spark.read.parquet(f"{tmp_path}/out/men_series").select("criterion", "value", "index")
     assert_rows(men, [("sexe", 10, None), ("sexe", 30, 10)])
@@ -29,6 +29,9 @@ def test_report_then_analysis(spark, files, tmp_path):
 
 def test_refresh_archive_and_ingest(spark, files, tmp_path):
     main(f"refresh {files} --target {tmp_path}/state --output {tmp_path}/refreshed".split())
+    respelt = files.replace("/in/", "/in/../in//")
+    main(f"refresh {respelt} --target {tmp_path}/state --output {tmp_path}/again".split())
+    assert_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("again", "refreshed")))
     statuses = spark.read.parquet(f"{tmp_path}/refreshed").groupBy("day_status").count()
     assert_rows(statuses, [("kept", 3), ("new", 3)])
     archive = f"archive --activity {tmp_path}/in --target {tmp_path}/archive --days 2021-01-02"

@@ -1,5 +1,7 @@
 """The learning jobs: their accuracy on what they did not see, and that they did not see it."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -18,7 +20,11 @@ from screentide.plans.models.segments import segment_users, user_segments
 from screentide.schemas import CATEGORIES
 from tests.comparing import ask, assert_rows, frame, use
 
-LAST_DAY = "DATE'2023-11-05'"
+
+@pytest.fixture(scope="module")
+def last_day(medium_dir) -> str:
+    [(day,)] = ask(medium_dir, "SELECT max(day) FROM ${prepared_activity}")
+    return f"DATE'{day}'"
 
 
 @pytest.fixture
@@ -61,10 +67,10 @@ def test_segments_are_tight_and_repeatable(spark, medium_dir, activity, categori
     assert_rows(segment_users(with_category(activity.repartition(5), categories)), segments)
 
 
-def test_recommendations_beat_the_most_popular(spark, medium_dir):
+def test_recommendations_beat_the_most_popular(spark, medium_dir, last_day):
     hits = f"""
         WITH pairs AS (
-            SELECT user_id, application, min(day) <= {LAST_DAY} - 14 AS trained
+            SELECT user_id, application, min(day) <= {last_day} - 14 AS trained
             FROM ${{prepared_activity}}
             WHERE user_id IS NOT NULL AND application IS NOT NULL GROUP BY 1, 2),
         training AS (SELECT * FROM pairs WHERE trained),
@@ -89,20 +95,33 @@ def test_recommendations_run_out_only_with_the_unused_applications(spark):
     assert_rows(chosen, [(4, 1, "B"), (4, 2, "C"), (4, 3, "D")])
 
 
-def test_churn_risk_separates_users_without_seeing_the_future(spark, medium_dir, activity):
+def test_churn_risk_separates_users_unseen(spark, medium_dir, activity, last_day):
     risks = churn_risk(spark, medium_dir)
     facts = f"""
-        SELECT user_id, max(day) FILTER (day <= {LAST_DAY} - 14) AS seen, max(day) = seen
+        SELECT user_id, max(day) FILTER (day <= {last_day} - 14) AS seen, max(day) = seen
         FROM ${{prepared_activity}} WHERE user_id IS NOT NULL
-        GROUP BY user_id HAVING seen > {LAST_DAY} - 28"""
+        GROUP BY user_id HAVING seen > {last_day} - 28"""
     assert_rows(risks.drop("risk"), ask(medium_dir, facts))
     result = _pandas(risks)
     assert _area_under_roc(result.risk, result.churned) >= 0.75
     assert result.risk.mean() == pytest.approx(result.churned.mean(), abs=0.05)
-    other_future = activity.where(f"day <= {LAST_DAY} - 14 OR day = {LAST_DAY}")
+    other_future = activity.where(f"day <= {last_day} - 14 OR day = {last_day}")
     assert_rows(predict_churn(other_future).drop("churned"), risks.drop("churned"))
 
 
+def test_without_earlier_leavers_the_risk_is_zero(spark):
+    days = [datetime(2023, 9, 1) + timedelta(day) for day in range(50)]
+    rows = [use(day, user) for day in days for user in (1, 2)] + [use(days[35], 3)]
+    risks = predict_churn(prepare(frame(spark, rows))).drop("last_day")
+    assert_rows(risks, [(1, False, 0), (2, False, 0), (3, True, 0)])
+
+
+def test_users_who_are_all_alike_get_what_the_others_state(spark):
+    rows = [use(user=user) for user in range(9)] + [use(user=9, who=None)]
+    estimates = estimate_demographics(prepare(frame(spark, rows)), frame(spark, [], CATEGORIES))
+    assert_rows(estimates.select("estimated_age", "p_female"), [(30, 1)] * 10)
+
+
 def test_demographics_are_estimated_from_other_users(spark, medium_dir, activity, categories):
     estimates = impute_demographics(spark, medium_dir)
     stated = "SELECT user_id, plausible_age, gender FROM ${usual_demographics}"
@@ -139,7 +158,7 @@ def test_a_single_label_serves_every_application_but_its_own(spark):
     assert_rows(result.select("application", "suggested", "confidence"), expected)
 
 
-def test_the_forecast_beats_the_last_value_unseen(spark, medium_dir, activity, categories):
+def test_forecasts_beat_the_last_value_unseen(spark, medium_dir, activity, categories, last_day):
     forecast = forecast_category_usage(spark, medium_dir)
     result = _pandas(forecast)
     errors = result[["forecast", "naive"]].sub(result.actual, axis=0).abs()
@@ -151,23 +170,23 @@ def test_the_forecast_beats_the_last_value_unseen(spark, medium_dir, activity, c
             FROM ${{categorized_activity}}
             WHERE time_spent IS NOT NULL AND category IS NOT NULL GROUP BY ALL)
         SELECT category, day, coalesce(n, 0), mean, naive
-        FROM (SELECT category, naive, {LAST_DAY} - unnest(range(7))::INT AS day
+        FROM (SELECT category, naive, {last_day} - unnest(range(7))::INT AS day
               FROM (SELECT category, arg_max(mean, day) AS naive FROM daily
-                    WHERE day <= {LAST_DAY} - 7 GROUP BY category))
+                    WHERE day <= {last_day} - 7 GROUP BY category))
         LEFT JOIN daily USING (category, day)"""
     assert_rows(forecast.drop("forecast"), ask(medium_dir, facts))
-    other_future = _changed(activity, "time_spent", f"day > {LAST_DAY} - 7", "time_spent + 500")
+    other_future = _changed(activity, "time_spent", f"day > {last_day} - 7", "time_spent + 500")
     again = backtest_forecast(with_category(other_future, categories))
     assert_rows(again.drop("actual"), forecast.drop("actual"))
 
 
-def test_open_chances_beat_the_overall_rate_unseen(spark, medium_dir, activity):
+def test_open_chances_beat_the_overall_rate_unseen(spark, medium_dir, activity, last_day):
     chances = notification_open_model(spark, medium_dir)
     facts = f"""
         SELECT user_id, application,
                sum(notifications_received), sum(times_opened_after_notification)
         FROM ${{prepared_activity}}
-        WHERE day > {LAST_DAY} - 14 AND user_id IS NOT NULL AND application IS NOT NULL
+        WHERE day > {last_day} - 14 AND user_id IS NOT NULL AND application IS NOT NULL
           AND notifications_received > 0
           AND times_opened_after_notification BETWEEN 0 AND notifications_received
         GROUP BY ALL"""
@@ -181,7 +200,7 @@ def test_open_chances_beat_the_overall_rate_unseen(spark, medium_dir, activity):
     assert result.p_open.between(0, 1, inclusive="neither").all()
     best_constant = result.opens.sum() / result.notifications.sum()
     assert log_loss(result.p_open) <= 0.97 * log_loss(best_constant)
-    unopened = _changed(activity, "times_opened_after_notification", f"day > {LAST_DAY} - 14", "0")
+    unopened = _changed(activity, "times_opened_after_notification", f"day > {last_day} - 14", "0")
     again = predict_opens(unopened).join(chances, ["user_id", "application"], "semi")
     assert_rows(*(rows.drop("notifications", "opens") for rows in (again, chances)))
 

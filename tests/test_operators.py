@@ -97,6 +97,15 @@ def test_shared_users_are_exact_with_wide_users(spark, at_least, wide_users):
     assert_rows(shared_users(_audiences(spark, baskets), at_least, tile_size=4), expected)
 
 
+def test_a_user_of_everything_is_never_paired(spark):
+    # Pairing this user's applications would take five billion rows.
+    members = spark.range(100_000).selectExpr(
+        "explode(array(-1, id DIV 2, 100000 + id DIV 2)) AS user_id", "string(id) AS application"
+    )
+    pairs = shared_users(Audiences.of(members), at_least=3)
+    assert_rows(pairs.groupBy("shared_users").count(), [(3, 50_000)])
+
+
 def test_frequent_sets_equal_counting_every_subset(spark):
     baskets = _baskets(3, [1, 3, 5, 6, 7] * 6, 8)
     counts = Counter(

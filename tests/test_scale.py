@@ -52,7 +52,7 @@ def test_the_report_reads_four_columns_once_and_stays_in_the_jvm(spark, small_di
 
 def test_a_series_filter_reaches_the_saved_files(spark, small_dir, tmp_path, capsys):
     trend_report(spark, small_dir, f"{tmp_path}/report")
-    plan = _plan(series_of(read_report(spark, str(tmp_path)), "gender", "M"), capsys)
+    plan = _plan(series_of(read_report(spark, str(tmp_path)), "M", "gender"), capsys)
     assert "EqualTo(criterion,gender), EqualTo(variable,M)" in plan
 
 
