@@ -18,10 +18,14 @@ _LEAST_VARIATION = 1e-9
 
 
 def _unit_sums(observations: DataFrame) -> DataFrame:
-    """One row per unit: its totals, its centred products and a short array of per-period sums."""
+    """One row per unit: its totals, its centred products and a short array of per-period sums.
+
+    A unit's sums are gathered before they are collected, so that each array is built only once.
+    """
     return (
         observations.groupBy("family", "cluster", "unit", "period")
         .agg(*named(n="count(*)", x="sum(x)", y="sum(y)", xx="sum(x * x)", xy="sum(x * y)"))
+        .repartition("family", "cluster", "unit")
         .groupBy("family", "cluster", "unit")
         .agg(
             *named(

@@ -28,8 +28,10 @@ def _runs_by_window(usage: DataFrame) -> DataFrame:
 
 def _runs_by_join(usage: DataFrame) -> DataFrame:
     """The same for very busy users. Their window sees one row per hour of the calendar."""
-    runs = _runs_by_window(usage.select("user_id", "hour").distinct())
-    summed = usage.groupBy("user_id", "hour", "application").agg(*named(time="sum(time)"))
+    summed = materialize(
+        usage.groupBy("user_id", "hour", "application").agg(*named(time="sum(time)"))
+    )
+    runs = _runs_by_window(summed.select("user_id", "hour").distinct())
     return summed.join(runs, ["user_id", "hour"])
 
 

@@ -1,14 +1,14 @@
 """Whether users come back.
 
-Each job gathers the distinct days or weeks of a user into an array. Tasks merge those sets before
-the shuffle, and the calendar bounds their size, however many rows the user has.
+Each job first reduces a user to their distinct days or weeks, so the calendar bounds the user's
+window, however many rows they have.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentide.catalog import job
-from screentide.functions.expressions import named, present
+from screentide.functions.expressions import listed, named, present
 from screentide.operators.combining import stack
 from screentide.plans import inputs
 from screentide.workspace import materialize
@@ -21,16 +21,15 @@ _DATED_USER = present("timestamp", "user_id")
 
 def _visits(activity: DataFrame, keys: list[str], period: str) -> DataFrame:
     """Each key's distinct periods, with its `earliest`, `previous` and `following` one."""
+    in_order = f"OVER (PARTITION BY {listed(keys)} ORDER BY {period})"
     return (
-        activity.groupBy(*keys)
-        .agg(*named(periods=f"sort_array(collect_set({period}))"))
-        .selectExpr("*", f"posexplode(periods) AS (place, {period})")
+        activity.select(*keys, period)
+        .distinct()
         .selectExpr(
-            *keys,
-            period,
-            "periods[0] AS earliest",
-            "get(periods, place - 1) AS previous",
-            "get(periods, place + 1) AS following",
+            "*",
+            f"first({period}) {in_order} AS earliest",
+            f"lag({period}) {in_order} AS previous",
+            f"lead({period}) {in_order} AS following",
         )
     )
 
@@ -53,19 +52,22 @@ def rolling_active_users(categorized: DataFrame) -> DataFrame:
         _visits(categorized.where(_DATED_USER), ["category", "user_id"], "day")
         .selectExpr("category", f"inline(array({entry}, {', '.join(exits)}))")
         .groupBy("category", "day")
-        .agg(*named(visited="any(leaves IS NULL)", **balances))
+        .agg(*named(in_period="any(leaves IS NULL)", **balances))
     )
-    calendar = changes.where("visited").selectExpr("sequence(min(day), max(day))").scalar()
+    calendar = changes.where("in_period").selectExpr("sequence(min(day), max(day))").scalar()
     every_day = (
-        changes.select("category").distinct().select("*", F.explode(calendar).alias("day"))
-    ).selectExpr("*", "true AS visited", *(f"0L AS {name}" for name in ACTIVE_SPANS))
+        changes.select("category")
+        .distinct()
+        .withColumn("day", F.explode(calendar))
+        .select("*", *named(in_period="true", **dict.fromkeys(ACTIVE_SPANS, "0L")))
+    )
     so_far = "OVER (PARTITION BY category ORDER BY day)"
     rolling = [f"sum({name}) {so_far} AS {name}" for name in ACTIVE_SPANS]
     return (
         stack([changes, every_day])
         .groupBy("category", "day")
-        .agg(*named(listed="any(visited)", **{name: f"sum({name})" for name in ACTIVE_SPANS}))
-        .where("listed")
+        .agg(*named(in_period="any(in_period)", **{name: f"sum({name})" for name in ACTIVE_SPANS}))
+        .where("in_period")
         .selectExpr("category", "day", *rolling)
         .selectExpr("*", "try_divide(dau, mau) AS stickiness")
     )

@@ -45,8 +45,10 @@ def predict_churn(activity: DataFrame, horizon: int = 14, rehearsals: int = 3) -
     """
     users = materialize(
         activity.where(present("timestamp", "user_id"))
+        .select("user_id", "day")
+        .distinct()
         .groupBy("user_id")
-        .agg(*named(days="collect_set(day)"))
+        .agg(*named(days="collect_list(day)"))
     )
     cutoff = last_training_day(users, horizon, day="array_max(days)")
     earlier = ", ".join(f"{cutoff} - {horizon + 7 * weeks}" for weeks in range(rehearsals))

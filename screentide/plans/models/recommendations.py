@@ -6,7 +6,8 @@ from screentide.catalog import job
 from screentide.functions.expressions import named, present
 from screentide.operators.combining import join_lookup, stack
 from screentide.operators.ordering import running_total, top_per_group, with_range_blocks
-from screentide.operators.overlap import Audiences, both_ways, shared_users, with_similarity
+from screentide.operators.overlap import PAIR, Audiences, both_ways, shared_users, with_similarity
+from screentide.operators.skew import by_key_size
 from screentide.plans import inputs
 from screentide.plans.models.holdout import last_training_day
 from screentide.schemas import ACTIVITY_KEY
@@ -15,42 +16,40 @@ from screentide.workspace import materialize
 HELD_OUT_DAYS = 14
 
 
-def _from_similar(audiences: Audiences, min_shared: int, min_cosine: float) -> DataFrame:
-    """For each application of a user, every similar one with the `cosine` of their audiences."""
-    links = materialize(
-        both_ways(
-            with_similarity(shared_users(audiences, min_shared), audiences)
-            .selectExpr(
-                "application",
-                "other_application",
-                "shared_users / (sqrt(users) * sqrt(other_users)) AS cosine",
-            )
-            .where(f"cosine >= {min_cosine}")
-        )
-    )
-    return join_lookup(audiences.members, links, ["application"], "inner").selectExpr(
-        "user_id", "other_application AS application", "cosine"
-    )
+def _chart(audiences: Audiences, popularity_weight: float) -> DataFrame:
+    """Applications numbered by `place` from the most used, with the `bonus` that this earns."""
+    order = ["rarity", "application"]
+    blocked = with_range_blocks(audiences.sizes.selectExpr("*", "-users AS rarity"), order)
+    bonus = f"double({popularity_weight}) * users / {audiences.user_count()}"
+    numbered = running_total(blocked, "1", "place", order=order, block="block")
+    return materialize(numbered.selectExpr("place", "application", f"{bonus} AS bonus"))
 
 
-def _from_popular(audiences: Audiences, count: int) -> DataFrame:
-    """For each user, so many of the most used applications that `count` of them are new."""
-    order = ["rarity", "application"]
-    by_rarity = audiences.sizes.selectExpr("application", "-users AS rarity")
-    blocked = with_range_blocks(by_rarity, order)
-    chart = materialize(
-        running_total(blocked, "1", "place", order=order, block="block").select(
-            "place", "application"
-        )
-    )
-    places = (
-        audiences.members.groupBy("user_id")
-        .count()
-        .selectExpr("user_id", f"explode(sequence(1, count + {count})) AS place")
+def _links(audiences: Audiences, chart: DataFrame, min_shared: int, min_cosine: float) -> DataFrame:
+    """From each application to the `place` of every similar one, with their audiences' `cosine`.
+
+    It also links to its own place, without a cosine, which marks that place as used.
+    """
+    similar = (
+        with_similarity(shared_users(audiences, min_shared), audiences)
+        .selectExpr(*PAIR, "shared_users / (sqrt(users) * sqrt(other_users)) AS cosine")
+        .where(f"cosine >= {min_cosine}")
     )
-    return join_lookup(places, chart, ["place"], "inner").selectExpr(
-        "user_id", "application", "0D AS cosine"
+    others = join_lookup(both_ways(similar), chart.withColumnRenamed(*PAIR), ["other_application"])
+    own = chart.selectExpr("*", "double(NULL) AS cosine")
+    return materialize(stack([others.drop("other_application"), own]))
+
+
+def _best_unused(offers: DataFrame, count: int) -> DataFrame:
+    """Add up the offers of each place to each user, and keep their best that are not used."""
+    # Rounding keeps the order in which cosines were added from deciding ties.
+    scored = (
+        offers.groupBy("user_id", "place", "bonus")
+        .agg(*named(cosine="sum(cosine)", unused="count(cosine) = count(*)"))
+        .where("unused")
+        .selectExpr("* EXCEPT (unused)", "rint((cosine + bonus) * 1e9) / 1e9 AS score")
     )
+    return top_per_group(scored, ["user_id"], "score DESC, place", count)
 
 
 def recommend(
@@ -63,24 +62,29 @@ def recommend(
     """For each user, the best `count` applications that they have not used.
 
     An application scores the sum of its similarities to the user's own, plus a little for its share
-    of all users. One that is similar to none of them can only win by popularity, so scoring the
-    similar and the most popular ones gives the exact top of all applications.
+    of all users. One that is similar to none of them can only win by popularity, so the best of the
+    similar ones and the top of the chart hold the exact best of all applications.
     """
     audiences = Audiences.of(raw)
-    similar = _from_similar(audiences, min_shared, min_cosine)
-    used = audiences.members.selectExpr("*", "double(NULL) AS cosine")
-    candidates = (
-        stack([similar, _from_popular(audiences, count), used])
-        .groupBy("user_id", "application")
-        .agg(*named(similarity="sum(cosine)", unused="every(cosine IS NOT NULL)"))
-        .where("unused")
+    chart = _chart(audiences, popularity_weight)
+    links = _links(audiences, chart, min_shared, min_cosine)
+
+    def best_similar(members: DataFrame) -> DataFrame:
+        return _best_unused(join_lookup(members, links, ["application"], "inner"), count)
+
+    similar = by_key_size(audiences.members, "user_id", ordinary=best_similar, hot=best_similar)
+    # So many places from the top that `count` of them are new to the user.
+    top_places = (
+        audiences.members.groupBy("user_id")
+        .agg(*named(used="count(*)"))
+        .selectExpr("user_id", f"explode(sequence(1, used + {count})) AS place", "0D AS cosine")
     )
-    # Rounding keeps the order in which similarities were added from deciding ties.
-    popularity = f"double({popularity_weight}) * users / {audiences.user_count()}"
-    scored = join_lookup(candidates, audiences.sizes, ["application"]).selectExpr(
-        "user_id", "application", f"round(similarity + {popularity}, 9) AS score"
+    popular = join_lookup(top_places, chart, ["place"], "inner")
+    used = join_lookup(audiences.members, links.where("cosine IS NULL"), ["application"])
+    offers = stack(
+        rows.select("user_id", "place", "bonus", "cosine") for rows in (similar, popular, used)
     )
-    best = top_per_group(scored, ["user_id"], "score DESC, application", count)
+    best = join_lookup(_best_unused(offers, count), chart.drop("bonus"), ["place"])
     return best.select("user_id", "position", "application", "score")
 
 

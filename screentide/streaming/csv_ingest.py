@@ -9,7 +9,7 @@ from screentide.functions.calendar import PARIS
 from screentide.operators.cleaning import clean, with_local_day
 from screentide.plans import inputs
 from screentide.sources.csv_files import stream_csv
-from screentide.streaming.live import BYTES_PER_BATCH, triggered
+from screentide.streaming.live import ANY_FILE_AGE, BYTES_PER_BATCH, triggered
 from screentide.workspace import fresh_folder
 
 
@@ -22,7 +22,8 @@ class CsvIngest:
     def __init__(self, spark: SparkSession, landing: str, folder: str, zone: str = PARIS):
         self._spark = spark
         self._folder = folder
-        raw = stream_csv(spark, landing, schemas.ACTIVITY, maxBytesPerTrigger=str(BYTES_PER_BATCH))
+        limits = {"maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": ANY_FILE_AGE}
+        raw = stream_csv(spark, landing, schemas.ACTIVITY, **limits)
         self._rows = with_local_day(clean(raw), zone)
 
     def start(self, every: str | None = None) -> StreamingQuery:

@@ -18,12 +18,15 @@ from screentide.sources.tables import table_path
 from screentide.sources.versioned import Step, VersionedTable
 
 # A backlog is worked off in micro-batches of about this much input.
-BYTES_PER_BATCH = 64 * 1024**3
+BYTES_PER_BATCH = str(64 * 1024**3)
+
+# By default, Spark ignores a file that lands with a date over a week before the newest one's.
+ANY_FILE_AGE = "36500d"
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The deliveries in a Parquet file, or in a folder that is still filling, as a stream."""
-    reader = spark.readStream.schema(FEED)
+    reader = spark.readStream.schema(FEED).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -8,6 +8,7 @@ import pytest
 
 from screentide.operators.categories import with_category
 from screentide.operators.cleaning import prepare
+from screentide.operators.skew import HOT_KEY_SETTING
 from screentide.plans import inputs
 from screentide.plans.models.categories import classify_applications, suggest_categories
 from screentide.plans.models.churn import churn_risk, predict_churn
@@ -88,6 +89,24 @@ def test_recommendations_beat_the_most_popular(spark, medium_dir, last_day):
     assert ours[2] >= 1.2 * popular[2]
 
 
+def test_recommendations_equal_scoring_every_application(spark, configure):
+    configure(HOT_KEY_SETTING, "10")
+    uses = np.random.default_rng(5).random((150, 40)) < np.linspace(0.3, 0.02, 40)
+    uses[0, :30], uses[1:, 0] = True, True
+    users = uses.sum(axis=0)
+    shared = uses.T.astype(int) @ uses
+    cosines = np.where(shared >= 3, shared / np.sqrt(np.outer(users, users).clip(1)), 0)
+    scores = uses @ np.where(cosines >= 0.21, cosines, 0) + 0.1 * users / len(uses)
+    expected = [
+        (user, position, score)
+        for user in range(len(uses))
+        for position, score in enumerate(sorted(scores[user, ~uses[user] & (users > 0)])[:-6:-1], 1)
+    ]
+    rows = [use(user=user, app=str(app)) for user, app in np.argwhere(uses).tolist()]
+    chosen = recommend(frame(spark, rows), count=5, min_cosine=0.21)
+    assert_rows(chosen.drop("application"), expected)
+
+
 def test_recommendations_run_out_only_with_the_unused_applications(spark):
     baskets = {1: "AB", 2: "AB", 3: "AB", 4: "A", 5: "ABCD", 6: "C", 7: "C", 8: "C", 9: "C"}
     rows = [use(user=user, app=app) for user, basket in baskets.items() for app in basket]

@@ -1,5 +1,6 @@
 """The streaming jobs give the same result however the feed is batched, ordered or interrupted."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -95,7 +96,8 @@ def test_files_are_ingested_once_across_restarts(spark, tmp_path):
 
     (landing / "1.csv").write_text("header\n2023-10-02 22:00:00,1,30-H,A,1,1,1,1\n")
     assert_rows(catch_up(), [(1, "M", date(2023, 10, 3))])
-    # A made-up damaged line.
+    # A made-up damaged line, in a file that was copied in with an old date.
     (landing / "2.csv").write_text("header\nsoon,2,30-f\n")
+    os.utime(landing / "2.csv", (1e9, 1e9))
     for _ in range(2):
         assert_rows(catch_up(), [(1, "M", date(2023, 10, 3)), (2, "F", None)])
