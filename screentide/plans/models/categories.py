@@ -28,6 +28,9 @@ TRAITS = {
 
 # An application with this many rows counts half as much in training as one with very many.
 _HALF_WEIGHT_ROWS = 50
+# Traits from few rows are noisier than the model knows. With this many, the confidence given lies
+# halfway between the model's and that of a blind guess.
+_HALF_CONFIDENCE_ROWS = 5
 
 
 def _learn_category(labelled: DataFrame, applications: DataFrame) -> DataFrame:
@@ -39,13 +42,16 @@ def _learn_category(labelled: DataFrame, applications: DataFrame) -> DataFrame:
         f"row_count / (row_count + {_HALF_WEIGHT_ROWS}) AS weight",
     )
     model = NaiveBayes(modelType="gaussian", weightCol="weight").fit(examples)
+    evidence = f"row_count / (row_count + {_HALF_CONFIDENCE_ROWS})"
+    guess = f"1 / {len(names)}"
+    confidence = f"{guess} + {evidence} * nanvl(array_max(chances) - {guess}, 0)"
     return (
         model.transform(applications)
         .withColumn("chances", vector_to_array("probability"))
         .selectExpr(
             *applications.columns,
             f"get({classes}, int(prediction)) AS suggested",
-            f"round(nanvl(array_max(chances), 1 / {len(names)}), 6) AS confidence",
+            f"round({confidence}, 6) AS confidence",
         )
     )
 
@@ -57,13 +63,16 @@ def classify_applications(activity: DataFrame, categories: DataFrame) -> DataFra
     entry that is worth checking.
     """
     means = {name: f"avg({trait})" for name, trait in TRAITS.items()}
-    described = (
+    described = materialize(
         activity.where("application IS NOT NULL")
         .groupBy("application")
         .agg(*named(row_count="count(*)", **means))
     )
+    # A trait that an application's rows do not show gets the value that is typical of the others.
+    typical = described.agg(*named(**{name: f"nvl(round(avg({name}), 6), 0)" for name in TRAITS}))
+    filled = described.fillna(typical.first().asDict())
     applications = materialize(
-        with_features(with_category(described, categories), list(TRAITS)).drop(*TRAITS)
+        with_features(with_category(filled, categories), list(TRAITS)).drop(*TRAITS)
     )
     return cross_fit(
         applications,

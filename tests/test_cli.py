@@ -1,5 +1,7 @@
 """The command line, from files to files."""
 
+from pathlib import Path
+
 import pytest
 
 from screentide.catalog import jobs
@@ -62,4 +64,6 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(jobs())
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
     assert all(purpose.endswith(".") for _, purpose in listed)
+    assert all(f"| `{name}` | {purpose} |" in documented for name, purpose in listed)
