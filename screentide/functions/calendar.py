@@ -18,7 +18,7 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _seconds(timestamp: str) -> str:
-    """Whole seconds since 1970, rounded down. Spark alone would round earlier times up."""
+    """Whole seconds since 1970, rounded down. Spark alone would cut earlier times upwards."""
     time = quoted(timestamp)
     whole = f"{time} - extract(SECOND FROM {time}) % 1 * INTERVAL '1' SECOND"
     return f"to_unix_timestamp(if(to_unix_timestamp({time}) > 0, {time}, {whole}))"

@@ -55,9 +55,8 @@ def predict_opens(activity: DataFrame, held_out_days: int = 14) -> DataFrame:
     rated = join_lookup(pairs, applications, ["application"])
     # One Newton step on the log-odds; a quarter is the variance of one fair notification.
     information = f"sum(sent * rate * (1 - rate)) + {_USER_PRIOR} / 4"
-    users = rated.groupBy("user_id").agg(
-        *named(readiness=f"sum(opened - sent * rate) / ({information})")
-    )
+    readiness = f"sum(opened - sent * rate) / ({information})"
+    users = materialize(rated.groupBy("user_id").agg(*named(readiness=readiness)))
     chance = f"(opened + {_PAIR_PRIOR} * {_shifted('rate', 'readiness')}) / (sent + {_PAIR_PRIOR})"
     return (
         rated.where("notifications > 0")

@@ -36,14 +36,14 @@ def read_table(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
     if path.endswith((".parquet", ".csv")):
         return path.endswith(".parquet")
-    files = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return not files.isEmpty()
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return any(row[0] for row in lines.selectExpr("startswith(value, 'PAR1')").take(1))
 
 
 def read_files(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
     """Stack Parquet and CSV inputs of one schema, repeats kept.
 
-    A path is Parquet if it is named `*.parquet` or holds such files. Anything else is CSV.
+    A path that is not named `*.parquet` or `*.csv` is told by the first bytes that it holds.
     """
     paths = as_list(paths)
     parquet = [path for path in paths if _holds_parquet(spark, path)]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screentide.catalog import job
 from screentide.functions.calendar import DAY_SECONDS
 from screentide.functions.expressions import named, present
+from screentide.operators.combining import join_lookup
 from screentide.operators.matching import with_next_event
 from screentide.schemas import ACTIVITY_KEY
 from screentide.sources.days import days_around, days_in
@@ -52,7 +53,7 @@ class NotificationFollowups(LiveJob):
         owners = dated.select(*_OWNER).distinct()
 
         def of_owners(rows: DataFrame) -> DataFrame:
-            return rows.join(owners, _OWNER, "semi")
+            return join_lookup(rows, owners, _OWNER, "semi")
 
         new_openings = dated.where(_OPENED).select(*ACTIVITY_KEY, "day")
         openings = self._openings.read(days_around(days, after=1), of_owners)

@@ -26,14 +26,14 @@ ANY_FILE_AGE = "36500d"
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The deliveries in a Parquet file, or in a folder that is still filling, as a stream."""
-    reader = spark.readStream.schema(FEED).option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes a single file only in the form of a pattern.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return reader.schema(FEED).parquet(f"{parent}{separator}{{{name}}}")
 
 
 def folder_feed(spark: SparkSession, data_dir: str) -> DataFrame:
