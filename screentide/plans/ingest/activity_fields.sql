@@ -1,2 +1,2 @@
--- The fields of each activity line that is not blank.
+-- The fields of each activity line.
 SELECT * FROM ${csv_fields} WHERE content = 'activity'

@@ -1,7 +1,7 @@
 WITH headers AS (
     SELECT file_id, generate_subscripts(fields, 1) AS place, unnest(fields) AS name
     FROM ${activity_fields}
-    WHERE line_no = 1
+    WHERE line_no = 1 AND trim(raw_line, ' ') <> ''
 )
 SELECT file_id, place::INT AS position, coalesce(name, '') AS column_name,
        CASE count(field)

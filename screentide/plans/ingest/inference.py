@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampNTZTyp
 from screentide.catalog import job
 from screentide.functions.expressions import named
 from screentide.functions.parsing import csv_fields, field_text, reads_as
-from screentide.sources.csv_lines import IS_DATA, IS_HEADER
+from screentide.sources.csv_lines import IS_HEADER
 from screentide.sources.tables import read_table
 
 # A value takes the first type that fits it. Each number type holds the ones before it.
@@ -22,7 +22,8 @@ _TYPES = {
 def infer_columns(lines: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits every value below it.
 
-    All files go through one aggregation, so neither their number nor the size of one matters.
+    Any field that is not empty is a value, even one of nothing but spaces. All files go through one
+    aggregation, so neither their number nor the size of one matters.
     """
     ranks = {name: rank for rank, name in enumerate([*_TYPES, "string"], 1)}
     cases = " ".join(
@@ -31,7 +32,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     rank = f"CASE WHEN line_no = 1 OR field IS NULL THEN NULL {cases} ELSE {ranks['string']} END"
     widest_type = f"elt(widest, {', '.join(map(repr, ranks))})"
     return (
-        lines.where(f"({IS_HEADER}) OR ({IS_DATA})")
+        lines.where(f"line_no != 1 OR ({IS_HEADER})")
         .select("file_id", "line_no", F.posexplode(csv_fields("raw_line")).alias("place", "field"))
         .withColumn("field", field_text("field"))
         .selectExpr("*", f"{rank} AS rank")

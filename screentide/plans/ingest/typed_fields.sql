@@ -1,4 +1,4 @@
--- One row per field of an activity data line, read as a whole number and as a UTC time.
+-- One row per field of an activity line below a header, read as a whole number and as a UTC time.
 SELECT *,
        if(regexp_full_match(field, '[+-]?[0-9]+'), try_cast(field AS BIGINT), NULL) AS whole,
        try_cast(whole AS INT) AS small,

@@ -21,9 +21,8 @@ _STORED_REPORT = (
 class RefreshableReport:
     """The report, kept beside the sums and counts of its cells.
 
-    An export adds to the cells, and only the days that it touches are compared again; the others
-    keep the categories that they were built with. The index and the moving average run through
-    later days, so they are redone over all points, which are few.
+    An export adds to the cells, and only the days that it touches are compared again. The index and
+    the moving average run through later days, so they are redone over all points, which are few.
 
     `day_status` tells what the latest refresh did to a day: `new`, `revised` or `kept`.
     """
@@ -45,6 +44,10 @@ class RefreshableReport:
             points = self._points(self._cells.days(changed_after=reported), categories)
             self._report.replace(with_trend(points), Step("cells", stored))
 
+    def recategorize(self, categories: DataFrame) -> None:
+        """Compare every day again from the stored cells, for when the lookup has changed."""
+        self._report.replace(with_trend(self._points(self._cells.days(), categories)))
+
     def read(self) -> DataFrame:
         """The saved report."""
         return published(self._report.read())

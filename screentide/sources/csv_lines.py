@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from screentide.functions.expressions import named
 
-IS_HEADER = "line_no = 1 AND trim(raw_line) != ''"
+# To a CSV reader, a line of spaces, control characters or a byte order mark is no header.
+IS_HEADER = r"line_no = 1 AND raw_line RLIKE r'[^\x00-\x20\x{FEFF}]'"
 IS_DATA = "line_no != 1 AND trim(raw_line) != ''"
 
 LINES_PER_PART = 100_000

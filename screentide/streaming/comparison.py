@@ -14,7 +14,10 @@ from screentide.workspace import fresh_folder
 
 
 class LiveComparison(LiveJob):
-    """Adds deliveries to the sums of their cells, then compares the touched days again."""
+    """Adds deliveries to the sums of their cells, then compares the touched days again.
+
+    A day keeps the categories of the lookup that was in use when a delivery last touched it.
+    """
 
     condition = "timestamp IS NOT NULL"
     columns = ("timestamp", "age_gender", "application", "time_spent")

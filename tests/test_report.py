@@ -136,3 +136,10 @@ def test_a_stopped_refresh_resumes_without_counting_twice(spark, categories, tmp
     assert report.applied_exports() == ["old", "late"]
     status = {FIRST: "revised", SECOND: "new"}
     assert_rows(report.read(), [(*row[:6], status[row[0]]) for row in EXPECTED])
+
+
+def test_a_changed_lookup_needs_no_export_again(spark, categories, tmp_path):
+    report = RefreshableReport(spark, str(tmp_path))
+    report.apply("all", frame(spark, ACTIVITY), frame(spark, [("C", "jeux")], CATEGORIES))
+    report.recategorize(categories)
+    assert_rows(report.read(), [(*row[:6], "revised") for row in EXPECTED])

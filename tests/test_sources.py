@@ -66,6 +66,16 @@ def test_a_long_file_is_restored_in_parts_that_each_have_its_header(spark, tmp_p
     ]
 
 
+def test_no_data_line_is_taken_for_a_header_that_shows_nothing(spark, tmp_path):
+    lines = [
+        (file_id, number, line)
+        for file_id, header in enumerate(["", " ", "\t", "\ufeff"])
+        for number, line in enumerate([header, "A,jeux"], 1)
+    ]
+    restore_files(frame(spark, lines, CSV_LINES), f"{tmp_path}/out")
+    assert_rows(read_csv(spark, f"{tmp_path}/out", CATEGORIES), [("A", "jeux")] * 4)
+
+
 def test_saving_refuses_an_existing_path_and_reading_descends(spark, tmp_path):
     save_parquet(frame(spark, ROWS[:1]), f"{tmp_path}/a")
     save_parquet(frame(spark, ROWS[1:]), f"{tmp_path}/b/x=1/deep")
