@@ -3,16 +3,26 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from screentide.functions.expressions import quoted
+from screentide.functions.expressions import listed, quoted
 
-# The session setting for the largest lookup that is broadcast, in bytes as stored.
+# The session setting for the largest lookup that is broadcast, in bytes of memory.
 BROADCAST_LIMIT_SETTING = "spark.screentide.broadcastLimit"
-BROADCAST_LIMIT = 16 * 1024 * 1024
+BROADCAST_LIMIT = 32 * 1024 * 1024
+
+# The session setting for the most rows that one key may bring to a single task.
+HOT_KEY_SETTING = "spark.screentide.hotKeyRows"
+HOT_KEY_ROWS = 20_000
 
 SALTS = 32
+# Any further key holds under 1/200 of the rows, which adaptive execution splits if it has to.
+SALTED_KEYS = 200
+
+# What a row of a broadcast hash table takes besides its fields.
+_ROW_BYTES = 32
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,14 +32,33 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def hot_key_rows(rows: DataFrame) -> int:
+    """The most rows that one key may bring to a single task."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
+def _field_bytes(field: StructField) -> str:
+    name = quoted(field.name)
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({name}), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return "8L"
+    # A nested value prints as three characters or more and takes a slot of at most sixteen bytes.
+    return f"32L + 6L * coalesce(octet_length(string({name})), 0)"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put `rows` within the broadcast limit.
+    """Whether `rows` are measured to be within the broadcast limit once they are in memory.
 
-    The statistics start from the sizes of the files read. They take no credit for filters or
-    grouping, and treat a source of unknown size as too large.
+    The size of the files read only rules tables out, because compression can hide any number of
+    rows. The others are added up, by a scan that stops as soon as there are too many rows.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > limit:
+        return False
+    row_bytes = " + ".join([str(_ROW_BYTES), *map(_field_bytes, rows.schema)])
+    enough = rows.coalesce(1).limit(limit // _ROW_BYTES + 1)
+    return enough.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
 
 
 def join_on(
@@ -49,6 +78,15 @@ def join_on(
     return rows.join(other.withColumnsRenamed(twins), matched, how).drop(*twins.values())
 
 
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that a key is among the hot ones of `rows`, found by a sketch of fixed size."""
+    sketch = f"approx_top_k(xxhash64({listed(keys)}), {SALTED_KEYS}, {20 * SALTED_KEYS})"
+    limit = hot_key_rows(rows)
+    hot = [key for key, count in rows.selectExpr(sketch).collect()[0][0] if count > limit]
+    typed = [F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys]
+    return F.xxhash64(*typed).isin(hot) if hot else None
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -60,18 +98,19 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key, without any key overloading a task.
 
-    A lookup within the size limit is broadcast. A larger one is copied to `SALTS` tasks per key,
-    among which the rows are shared out; adaptive execution splits any share that is still large.
-    The salt is the number of a row's input partition: it separates even identical rows, and a
-    retried task gives every row the same salt again.
+    A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, after a
+    pass over the keys of `rows`: those of a hot key are shared out among `SALTS` tasks, and only
+    that key's lookup rows are copied to each. The salt is the number of a row's input partition:
+    it separates even identical rows, and a retried task gives every row the same salt again.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup join is inner, left, semi or anti, not {how!r}.")
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        rows = rows.selectExpr("*", f"spark_partition_id() % {SALTS} AS _salt")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-        keys = [*keys, "_salt"]
-    joined = join_on(rows, lookup, keys, how, nulls_match=nulls_match, condition=condition)
-    return joined.drop("_salt")
+    # Spark's own choice would go by compressed size too, so the strategy is always named.
+    strategy, salts = "broadcast" if fits_broadcast(lookup) else "merge", []
+    if strategy == "merge" and (is_hot := _hot_key_test(rows, keys)) is not None:
+        shares, salts = F.when(is_hot, SALTS).otherwise(1), ["_salt"]
+        rows = rows.withColumn("_salt", F.spark_partition_id() % shares)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    options = {"nulls_match": nulls_match, "condition": condition}
+    joined = join_on(rows, lookup.hint(strategy), [*keys, *salts], how, **options)
+    return joined.drop(*salts) if salts else joined

@@ -17,39 +17,45 @@ EDGES_PER_SHARD = 100_000
 STEPS_PER_SAVE = 8
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by their leader, for those that `leaders` lists."""
     joined = join_lookup(rows, leaders.toDF(column, "_leader"), [column])
     others = [name for name in rows.columns if name != column]
     return joined.selectExpr(*others, f"coalesce(_leader, {column}) AS {column}")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Every `node` of the edges with a `component` label that exactly its connected nodes share.
+def contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Merge every node into the neighbour with the lowest hash, itself included.
 
-    Each pass merges every node into the neighbour with the lowest hash, under a new hash. That
+    Returns the leaders as (node, component), and the edges that remain between leaders. This
     shrinks the graph by a constant factor on average, so even a long chain takes few passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    leaders = materialize(
+        edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
+        .selectExpr("node", "explode(array(source, target)) AS near")
+        .groupBy("node")
+        .agg(*named(component=f"min(struct(xxhash64({seed}, near), near)).near"))
+    )
+    return leaders, materialize(
+        relabel(relabel(edges, "source", leaders), "target", leaders)
+        .where("source != target")
+        .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        .distinct()
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every `node` of the edges with a `component` label that exactly its connected nodes share."""
     passes = []
     for seed in count():
-        leaders = materialize(
-            edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
-            .selectExpr("node", "explode(array(source, target)) AS near")
-            .groupBy("node")
-            .agg(*named(component=f"min(struct(xxhash64({seed}, near), near)).near"))
-        )
+        leaders, edges = contract(edges, seed)
         passes.append(leaders)
-        edges = materialize(
-            _relabel(_relabel(edges, "source", leaders), "target", leaders)
-            .where("source != target")
-            .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-            .distinct()
-        )
         if edges.isEmpty():
             break
     labels = passes[0]
     for leaders in passes[1:]:
-        labels = _relabel(labels, "component", leaders)
+        labels = relabel(labels, "component", leaders)
     return labels
 
 

@@ -2,13 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from screentide.operators.combining import Transform, join_lookup
+from screentide.operators.combining import Transform, hot_key_rows, join_lookup
 from screentide.workspace import materialize
 
-# The session setting for the most rows that one key may bring to a single task.
-HOT_KEY_SETTING = "spark.screentide.hotKeyRows"
-HOT_KEY_ROWS = 20_000
-
 
 def by_key_size(rows: DataFrame, key: str, *, ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply `ordinary` to the rows of ordinary keys and `hot` to the rest, and stack the results.
@@ -17,7 +13,7 @@ def by_key_size(rows: DataFrame, key: str, *, ordinary: Transform, hot: Transfor
     key needs no other. Hot keys stay spread out, and `hot` has to reduce them step by step. Both
     must compute the same thing for each key.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows)
     hot_keys = materialize(rows.groupBy(key).count().where(f"count > {limit}").select(key))
     if hot_keys.isEmpty():
         return ordinary(rows.repartition(key))

@@ -1,6 +1,8 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +38,28 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def create(self, name: str) -> str:
+        """Make a subfolder and return its path. Fails if it exists."""
+        if self.exists(name) or not self._files.mkdirs(self._at(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+        return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a new name, and remove it when the block ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        path = self.create(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._at(name), True)
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. Fails if it exists."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):

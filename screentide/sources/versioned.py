@@ -196,7 +196,8 @@ class VersionedTable:
             {folder: names for folder, names in version.writes.items() if names},
             version.steps | ({step.source: step.number} if step else {}),
         )
-        self._folder.publish_text(_version_file(published.number), json.dumps(asdict(published)))
+        content = json.dumps(asdict(published)).encode()
+        self._folder.publish(_version_file(published.number), content)
         self._known = published
 
     def _write(self, rows: DataFrame, version: _Version, tier: int = 0) -> list[str]:

@@ -3,11 +3,26 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screentide.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Has Spark drop a query's shuffle files when the query ends, not at some later garbage collection.
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+@cache
+def _folder_for_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="screentide-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -20,14 +35,21 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="screentide-"))
-    return context.getCheckpointDir()
+    return _folder_for_local_sessions()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/screentide/{spark.sparkContext.applicationId}"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, filed under the running application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/screentide/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,7 +58,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint does. Unlike a checkpoint, the result is compressed,
     can be read column by column and has a measured size, on which later joins base their plan.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, fresh_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again when the block ends."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as path:
+        yield path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for steps that nothing reads after the block, when they are removed."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/step-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a stored step frees the executors' disks as soon as it is written."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

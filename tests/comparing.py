@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from screentide.equivalents import expand
 from screentide.schemas import ACTIVITY
-from screentide.sources.tables import TABLE_SCHEMAS, table_path
 
 _SPARK_TYPES = {
     "INTEGER": "int",
@@ -46,8 +46,8 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str =
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each input table."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

@@ -13,13 +13,13 @@ from screentide.sources.filesystem import Folder
 @contextmanager
 def stopped_at_change(number: int) -> Iterator[None]:
     """The body must fail, at the moment it would publish its `number`-th change to any table."""
-    publish, calls = Folder.publish_text, count(1)
+    publish, calls = Folder.publish, count(1)
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
         if next(calls) == number:
             raise InterruptedError("simulated stop")
         publish(folder, name, text)
 
-    with patch.object(Folder, "publish_text", publish_or_stop):
+    with patch.object(Folder, "publish", publish_or_stop):
         with pytest.raises(Exception, match="simulated stop"):
             yield

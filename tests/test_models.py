@@ -8,7 +8,7 @@ import pytest
 
 from screentide.operators.categories import with_category
 from screentide.operators.cleaning import prepare
-from screentide.operators.skew import HOT_KEY_SETTING
+from screentide.operators.combining import HOT_KEY_SETTING
 from screentide.plans import inputs
 from screentide.plans.models.categories import classify_applications, suggest_categories
 from screentide.plans.models.churn import churn_risk, predict_churn

@@ -7,8 +7,8 @@ import pytest
 
 from screentide.catalog import jobs
 from screentide.equivalents import equivalent_sql
-from screentide.operators.combining import BROADCAST_LIMIT_SETTING, join_lookup
-from screentide.operators.skew import HOT_KEY_SETTING, by_key_size
+from screentide.operators.combining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_lookup
+from screentide.operators.skew import by_key_size
 from screentide.plans.report.analysis import read_report, series_of
 from screentide.plans.report.trend import trend_report
 from tests.comparing import assert_matches_sql

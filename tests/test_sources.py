@@ -143,7 +143,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.publish_text("note", "été")
+    folder.publish("note", "été".encode())
     with pytest.raises(FileExistsError):
-        folder.publish_text("note", "hiver")
+        folder.publish("note", b"hiver")
     assert folder.read_text("note") == "été"
