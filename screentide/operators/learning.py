@@ -6,29 +6,41 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screentide.functions.expressions import named
 from screentide.operators.combining import Transform, stack
+from screentide.workspace import materialize
 
 # Trains on its first argument and returns the second with the predicted columns added.
 Learner = Callable[[DataFrame, DataFrame], DataFrame]
 
 FOLDS = 4
-MAX_CATEGORIES = 1000
 
 _ROWS_PER_TASK = 200_000
 _FEWEST_TASKS = 4
 
 
-def category_names(rows: DataFrame) -> list[str]:
-    """The sorted categories in `rows`, for use as the dimensions or the classes of a model."""
+def number_categories(rows: DataFrame) -> DataFrame:
+    """Each `category` in `rows` with its `number` from 0, as a dimension or a class of a model.
+
+    One task numbers the distinct names. That adds no limit, as a model has weights for each.
+    """
     distinct = rows.where("category IS NOT NULL").select("category").distinct()
-    names = [row.category for row in distinct.orderBy("category").take(MAX_CATEGORIES + 1)]
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"The models take at most {MAX_CATEGORIES} categories.")
-    return names
+    number = "row_number() OVER (ORDER BY category) - 1 AS number"
+    return materialize(distinct.selectExpr("category", number))
+
+
+def with_sparse_features(rows: DataFrame, entries: str, size: int) -> DataFrame:
+    """Add the vector `features`, from SQL for an array of (number, value) in rising order."""
+    # Reading a vector's stored form from JSON is the one way to build it without leaving the JVM.
+    stored = f"'type', 0, 'size', {size}, 'indices', {entries}.number, 'values', {entries}.value"
+    text = F.expr(f"to_json(named_struct('vector', named_struct({stored})))")
+    parsed = F.from_json(text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})
+    return rows.withColumn("features", parsed["vector"])
 
 
 def with_features(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:

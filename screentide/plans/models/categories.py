@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentide.catalog import job
 from screentide.functions.demographics import KNOWN_GENDER, PLAUSIBLE_AGE
-from screentide.functions.expressions import literal, named
+from screentide.functions.expressions import named
 from screentide.operators.categories import with_category
-from screentide.operators.learning import category_names, cross_fit, with_features
+from screentide.operators.combining import join_lookup
+from screentide.operators.learning import cross_fit, number_categories, with_features
 from screentide.plans import inputs
 from screentide.plans.audience.engagement import NOTIFIED
 from screentide.workspace import materialize
@@ -34,25 +35,21 @@ _HALF_CONFIDENCE_ROWS = 5
 
 
 def _learn_category(labelled: DataFrame, applications: DataFrame) -> DataFrame:
-    names = category_names(labelled)
-    classes = f"array({', '.join(map(literal, names))})"
-    examples = labelled.selectExpr(
-        "features",
-        f"array_position({classes}, category) - 1 AS label",
-        f"row_count / (row_count + {_HALF_WEIGHT_ROWS}) AS weight",
+    classes = number_categories(labelled)
+    examples = join_lookup(labelled, classes, ["category"], "inner").selectExpr(
+        "features", "number AS label", f"row_count / (row_count + {_HALF_WEIGHT_ROWS}) AS weight"
     )
     model = NaiveBayes(modelType="gaussian", weightCol="weight").fit(examples)
     evidence = f"row_count / (row_count + {_HALF_CONFIDENCE_ROWS})"
-    guess = f"1 / {len(names)}"
+    guess = f"1 / {classes.count()}"
     confidence = f"{guess} + {evidence} * nanvl(array_max(chances) - {guess}, 0)"
-    return (
+    predicted = (
         model.transform(applications)
         .withColumn("chances", vector_to_array("probability"))
-        .selectExpr(
-            *applications.columns,
-            f"get({classes}, int(prediction)) AS suggested",
-            f"round({confidence}, 6) AS confidence",
-        )
+        .selectExpr(*applications.columns, "int(prediction) AS number", f"{confidence} AS belief")
+    )
+    return join_lookup(predicted, classes.toDF("suggested", "number"), ["number"]).selectExpr(
+        *applications.columns, "suggested", "round(belief, 6) AS confidence"
     )
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentide.catalog import job
 from screentide.functions.demographics import OLDEST, PLAUSIBLE_AGE, YOUNGEST
-from screentide.functions.expressions import literal, named
+from screentide.functions.expressions import named
 from screentide.operators.categories import with_category
-from screentide.operators.learning import category_names, cross_fit, with_features
+from screentide.operators.combining import join_lookup
+from screentide.operators.learning import cross_fit, number_categories, with_sparse_features
 from screentide.operators.users import usual_demographics
 from screentide.plans import inputs
 from screentide.workspace import materialize
@@ -29,23 +30,40 @@ def _describe_users(activity: DataFrame, categories: DataFrame) -> DataFrame:
         for part in range(_DAY_PARTS)
     }
     habits = known.groupBy("user_id").agg(*named(log_time="avg(ln(time_spent))", **rhythm))
-    mix = {
-        f"category_{place}": f"avg(int(category = {literal(category)}))"
-        for place, category in enumerate(category_names(categories))
-    }
-    tastes = (
+    counts = materialize(
         with_category(known.select("user_id", "application").distinct(), categories)
+        .groupBy("user_id", "category")
+        .agg(*named(used="count(*)"))
+    )
+    numbers = number_categories(counts)
+    listed = "FILTER (WHERE number IS NOT NULL)"
+    tastes = (
+        join_lookup(counts, numbers, ["category"])
         .groupBy("user_id")
-        .agg(*named(log_applications="ln(count(*))", **mix))
+        .agg(
+            *named(
+                log_applications="ln(sum(used))",
+                categorized=f"sum(used) {listed}",
+                mix=f"sort_array(collect_list(struct(number, used)) {listed})",
+            )
+        )
+    )
+    traits = ["log_time", "log_applications", *rhythm]
+    fixed = ", ".join(
+        f"named_struct('number', {number}, 'value', coalesce({trait}, 0))"
+        for number, trait in enumerate(traits)
+    )
+    share = f"named_struct('number', {len(traits)} + own.number, 'value', own.used / categorized)"
+    entries = habits.join(tastes, "user_id").selectExpr(
+        "user_id", f"array({fixed}) || transform(mix, own -> {share}) AS entries"
     )
-    features = ["log_time", "log_applications", *rhythm, *mix]
-    described = with_features(habits.join(tastes, "user_id"), features)
+    described = with_sparse_features(entries, "entries", len(traits) + numbers.count())
     labels = usual_demographics(activity, usable_age=PLAUSIBLE_AGE)
     return labels.join(described.select("user_id", "features"), "user_id")
 
 
 def _learn_age(labelled: DataFrame, users: DataFrame) -> DataFrame:
-    model = LinearRegression(labelCol="age", regParam=1.0, solver="normal").fit(labelled)
+    model = LinearRegression(labelCol="age", regParam=1.0).fit(labelled)
     plausible = f"least(greatest(prediction, {YOUNGEST}), {OLDEST})"
     return model.transform(users).selectExpr(*users.columns, f"{plausible} AS estimated_age")
 

@@ -4,46 +4,53 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 
 from screentide.catalog import job
-from screentide.functions.expressions import literal, named, present
+from screentide.functions.expressions import named, present
 from screentide.operators.combining import join_lookup
-from screentide.operators.learning import category_names, in_fixed_layout, with_features
+from screentide.operators.learning import in_fixed_layout, number_categories, with_sparse_features
 from screentide.plans import inputs
 from screentide.workspace import materialize
 
 
+def _distances(assigned: DataFrame) -> DataFrame:
+    """A category that a user lacks adds its squared mean, so only their own ones are joined."""
+    shares = assigned.selectExpr("user_id", "segment", "inline(profile)")
+    of_segment = "OVER (PARTITION BY segment)"
+    centres = materialize(
+        shares.groupBy("segment", "number")
+        .agg(*named(total="sum(value)"))
+        .selectExpr("segment", "number", f"total / sum(total) {of_segment} AS mean")
+        .selectExpr("*", f"sum(mean * mean) {of_segment} AS squares")
+    )
+    return (
+        join_lookup(shares, centres, ["segment", "number"], "inner")
+        .groupBy("user_id", "segment")
+        .agg(*named(distance="greatest(max(squares) + sum(value * (value - 2 * mean)), 0)"))
+    )
+
+
 def segment_users(
     categorized: DataFrame, segments: int = 8, iterations: int = 20, seed: int = 0
 ) -> DataFrame:
     """Each user's k-means `segment`, and their squared `distance` from its mean profile."""
-    users = materialize(
+    times = materialize(
         categorized.where(f"{present('user_id', 'category')} AND time_spent > 0")
         .groupBy("user_id", "category")
         .agg(*named(time="sum(time_spent)"))
-        .groupBy("user_id")
-        .agg(
-            *named(
-                times="map_from_entries(collect_list(struct(category, time)))", total="sum(time)"
-            )
-        )
     )
-    categories = category_names(users.selectExpr("explode(map_keys(times)) AS category"))
-    if len(categories) < 2:
-        return users.selectExpr("user_id", "0 AS segment", "0D AS distance")
-    shares = {
-        f"share_{place}": f"coalesce(times[{literal(category)}], 0) / total"
-        for place, category in enumerate(categories)
-    }
-    profiles = with_features(
-        in_fixed_layout(users, "user_id").select("user_id", *named(**shares)), list(shares)
+    numbers = number_categories(times)
+    if (dimensions := numbers.count()) < 2:
+        return times.selectExpr("user_id", "0 AS segment", "0D AS distance").distinct()
+    share = "named_struct('number', own.number, 'value', own.time / total)"
+    users = materialize(
+        join_lookup(times, numbers, ["category"], "inner")
+        .groupBy("user_id")
+        .agg(*named(times="sort_array(collect_list(struct(number, time)))", total="sum(time)"))
+        .selectExpr("user_id", f"transform(times, own -> {share}) AS profile")
+        .transform(with_sparse_features, "profile", dimensions)
     )
+    profiles = in_fixed_layout(users, "user_id")
     model = KMeans(k=segments, maxIter=iterations, seed=seed, predictionCol="segment").fit(profiles)
-    assigned = materialize(model.transform(profiles).drop("features"))
-    means = ", ".join(f"avg({share})" for share in shares)
-    centres = assigned.groupBy("segment").agg(*named(centre=f"array({means})"))
-    gaps = f"zip_with(array({', '.join(shares)}), centre, (own, mean) -> own - mean)"
-    return join_lookup(assigned, centres, ["segment"]).selectExpr(
-        "user_id", "segment", f"aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap) AS distance"
-    )
+    return _distances(materialize(model.transform(profiles).drop("features")))
 
 
 @job

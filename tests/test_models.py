@@ -232,3 +232,15 @@ def test_a_planted_notification_effect_is_recovered(activity, categories):
     assert len(effects) >= 20
     assert np.allclose(effects.effect, 20)
     assert not np.allclose(effects.naive_effect, 20, atol=1)
+
+
+def test_the_models_take_any_number_of_categories(spark):
+    rows = [
+        use(user=number % 60, who=f"{20 + number % 30}-{'FM'[number % 2]}", app=str(number))
+        for number in range(1500)
+    ]
+    activity = prepare(frame(spark, rows))
+    lookup = frame(spark, [(str(number), f"kind {number}") for number in range(1500)], CATEGORIES)
+    assert segment_users(with_category(activity, lookup)).dropna().count() == 60
+    assert estimate_demographics(activity, lookup).dropna().count() == 60
+    assert classify_applications(activity, lookup).dropna().count() == 1500
