@@ -39,6 +39,13 @@ def present(*names: str) -> str:
     return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) + ")"
 
 
+def content_mark(*names: str) -> str:
+    """An aggregate of 128 bits that tells bags of rows apart by these columns, in any order."""
+    values = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in names)
+    sums = (f"sum(cast(xxhash64({seed}, {values}) AS decimal(28)))" for seed in (1, 2))
+    return f"concat_ws('/', count(*), {', '.join(sums)})"
+
+
 def evaluated_once(column: Column) -> Column:
     """`column`, kept from being copied into later filters, which would compute it once per use."""
     return F.explode(F.array(column))

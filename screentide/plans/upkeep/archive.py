@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType
 from screentide import schemas
 from screentide.catalog import job
 from screentide.functions.calendar import PARIS
-from screentide.functions.expressions import named
+from screentide.functions.expressions import content_mark, named
 from screentide.operators.cleaning import with_local_day
 from screentide.plans import inputs
 from screentide.sources.days import Day, on_days
@@ -16,6 +16,11 @@ from screentide.sources.versioned import VersionedTable
 from screentide.workspace import fresh_folder
 
 
+def _daily_marks(rows: DataFrame) -> dict[str | None, str]:
+    by_day = rows.groupBy(*named(day="string(day)"))
+    return dict(by_day.agg(*named(mark=content_mark(*schemas.ACTIVITY.names))).collect())
+
+
 class ActivityArchive:
     """Activity partitioned by day. A run replaces all of its days or, if it is stopped, none."""
 
@@ -25,12 +30,19 @@ class ActivityArchive:
         self.table = VersionedTable(spark, folder, schema)
 
     def store(self, raw: DataFrame, days: Sequence[Day] | None = None) -> None:
-        """Replace the days found in `raw`, or exactly `days` if given, and leave the others."""
+        """Replace the days found in `raw`, or exactly `days` if given, and leave the others.
+
+        A day whose rows are stored already is not written again, so a rerun adds no files.
+        """
         rows = with_local_day(raw, self._zone)
-        if days is None:
+        rows = rows if days is None else rows.where(on_days(days))
+        if not self.table.days():
             self.table.replace(rows)
-        else:
-            self.table.replace(rows.where(on_days(days)), days=days)
+            return
+        offered = _daily_marks(rows)
+        stored = _daily_marks(self.table.read(offered if days is None else days))
+        if changed := [day for day in offered | stored if offered.get(day) != stored.get(day)]:
+            self.table.replace(rows.where(on_days(changed)), days=changed)
 
     def manifest(self) -> DataFrame:
         """What the stored table holds for each day."""

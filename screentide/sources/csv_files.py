@@ -1,9 +1,13 @@
 """CSV files with a header line, read as a batch or as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from screentide.functions.expressions import quoted
+from screentide.functions.expressions import evaluated_once, quoted
 from screentide.functions.parsing import csv_fields, field_text, parse_as
 from screentide.sources.paths import Paths, as_list, scan_all
 
@@ -11,13 +15,14 @@ _FILES = {"header": True, "recursiveFileLookup": True}
 
 # Spark's reader only skips headers and blank lines here. Left to split fields, it would fail the
 # whole job on one damaged line with too many, and could disagree with the strict loader.
-_WHOLE_LINES = {**_FILES, "sep": "\x01", "quote": ""}
+# The separator ends a line, so no line can hold it.
+_WHOLE_LINES = {**_FILES, "sep": "\r", "quote": ""}
 
-# Which lines each mode keeps, given whether a line has the right number of fields.
+# Which lines each mode keeps, given whether a line is `sound`.
 _MODES = {
     "PERMISSIVE": "true",
-    "DROPMALFORMED": "{fits}",
-    "FAILFAST": "assert_true({fits}, 'Wrong number of fields: ' || line) IS NULL",
+    "DROPMALFORMED": "sound",
+    "FAILFAST": "assert_true(sound, 'Malformed line: ' || line) IS NULL",
 }
 
 
@@ -38,19 +43,30 @@ def parse_columns(text_rows: DataFrame, schema: StructType) -> DataFrame:
     return text_rows.selectExpr(*map(quoted, schema.names)).withColumns(parsed)
 
 
+def _is_sound(schema: StructType) -> Column:
+    """Whether a split line has the right number of fields, each of them empty or readable."""
+    readable = (
+        F.col(quoted(field.name)).isNull() | parse_as(field.name, field.dataType).isNotNull()
+        for field in schema
+    )
+    return reduce(and_, readable, F.size("fields") == len(schema))
+
+
 def read_csv(
     spark: SparkSession, paths: Paths, schema: StructType, mode: str = "PERMISSIVE"
 ) -> DataFrame:
     """Read files or folders, binding fields to `schema` by position whatever the header says.
 
-    Unreadable fields become null. By default, lines with too few or too many fields are padded
-    with nulls or cut; the modes `DROPMALFORMED` and `FAILFAST` skip or refuse them.
+    By default, unreadable fields become null, and lines with too few or too many fields are padded
+    with nulls or cut. The modes `DROPMALFORMED` and `FAILFAST` skip or refuse all such lines.
     """
     if mode not in _MODES:
         raise ValueError(f"The mode is one of {', '.join(_MODES)}, not {mode!r}.")
     lines = scan_all(paths, spark.read.schema("line string").options(**_WHOLE_LINES).csv)
-    kept = _MODES[mode].format(fits=f"size(fields) = {len(schema)}")
-    return parse_columns(split_columns(lines, "line", schema).where(kept), schema)
+    split = split_columns(lines, "line", schema)
+    if mode != "PERMISSIVE":
+        split = split.withColumn("sound", evaluated_once(_is_sound(schema))).where(_MODES[mode])
+    return parse_columns(split, schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:

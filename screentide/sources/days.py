@@ -1,7 +1,7 @@
 """Lists of days, by which jobs choose what to read and replace. The calendar keeps them short."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -10,21 +10,27 @@ from screentide.functions.expressions import literal
 # A date, its ISO text, or None for rows without a day.
 Day = date | str | None
 
+# The calendar repeats itself after so many years.
+_CYCLE_YEARS = 400
+
 
 def days_in(rows: DataFrame) -> list[str | None]:
     """The distinct values of the column `day`."""
     return [row[0] for row in rows.select("day").distinct().selectExpr("string(day)").collect()]
 
 
+def _shifted(day: str, shift: int) -> str:
+    """A day moved and spelled as Spark does it, which goes on before year 1 and after 9999."""
+    year, month, day_of_month = map(int, day.rsplit("-", 2))
+    like_year = _CYCLE_YEARS + year % _CYCLE_YEARS
+    moved = date(like_year, month, day_of_month) + timedelta(shift)
+    year += moved.year - like_year
+    return f"{year:{'04d' if 0 <= year <= 9999 else '+05d'}}-{moved:%m-%d}"
+
+
 def days_around(days: Iterable[str], before: int = 0, after: int = 0) -> list[str]:
     """The given days, and so many before and after each."""
-    numbers = {
-        date.fromisoformat(day).toordinal() + shift
-        for day in days
-        for shift in range(-before, after + 1)
-    }
-    calendar = range(date.min.toordinal(), date.max.toordinal() + 1)
-    return [str(date.fromordinal(number)) for number in sorted(numbers) if number in calendar]
+    return sorted({_shifted(day, shift) for day in days for shift in range(-before, after + 1)})
 
 
 def on_days(days: Iterable[Day]) -> str:

@@ -38,6 +38,14 @@ class Folder:
         finally:
             stream.close()
 
+    def starts_with(self, name: str, magic: bytes) -> bool:
+        """Whether a file begins with these bytes."""
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readNBytes(len(magic))) == magic
+        finally:
+            stream.close()
+
     def create(self, name: str) -> str:
         """Make a subfolder and return its path. Fails if it exists."""
         if self.exists(name) or not self._files.mkdirs(self._at(name)):
@@ -45,14 +53,16 @@ class Folder:
         return f"{self.path}/{name}"
 
     @contextmanager
-    def temporary_subfolder(self) -> Iterator[str]:
+    def temporary_subfolder(self, keep_on_failure: bool = False) -> Iterator[str]:
         """Make a subfolder under a new name, and remove it when the block ends."""
         name = f"scratch-{uuid.uuid4().hex}"
-        path = self.create(name)
+        path, keep = self.create(name), keep_on_failure
         try:
             yield path
+            keep = False
         finally:
-            self._files.delete(self._at(name), True)
+            if not keep:
+                self._files.delete(self._at(name), True)
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. Fails if it exists."""

@@ -1,13 +1,18 @@
 """The input tables, given by path or by name within a data folder."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from screentide import schemas
 from screentide.operators.combining import stack
 from screentide.sources.csv_files import read_csv
+from screentide.sources.filesystem import Folder
 from screentide.sources.parquet import read_parquet_tree
 from screentide.sources.paths import Paths, as_list
+from screentide.sources.versioned import VersionedTable
 
 # The activity exports, oldest first.
 EXPORTS = ("activity_1", "activity_2")
@@ -33,24 +38,51 @@ def read_table(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return read_parquet_tree(spark, paths, TABLE_SCHEMAS[names[0]])
 
 
-def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    if path.endswith((".parquet", ".csv")):
-        return path.endswith(".parquet")
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return any(row[0] for row in lines.selectExpr("startswith(value, 'PAR1')").take(1))
+def _is_parquet(spark: SparkSession, file: str) -> bool:
+    if file.endswith((".parquet", ".csv", ".txt")):
+        return file.endswith(".parquet")
+    parent, _, name = file.rpartition("/")
+    return Folder(spark, parent).starts_with(name, b"PAR1")
+
+
+def _current_files(spark: SparkSession, folder: str, schema: StructType) -> list[str]:
+    """The files of a maintained table, provided that they can be read without merging."""
+    table = VersionedTable(spark, folder, schema)
+    files = list(map(unquote, table.read().inputFiles()))
+    if len({file.rpartition("/")[0] for file in files}) > len(table.days()):
+        raise ValueError(f"{folder} has changes that only its own job can merge.")
+    return files
+
+
+def _by_format(spark: SparkSession, path: str, schema: StructType) -> list[tuple[str, bool]]:
+    """The path, or if need be each file under it, and whether that holds Parquet."""
+    if Folder(spark, path).exists("_versions"):
+        formats = dict.fromkeys(_current_files(spark, path, schema), True)
+    elif path.endswith(".parquet"):
+        return [(path, True)]
+    else:
+        files = map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles())
+        formats = {file: _is_parquet(spark, file) for file in files}
+        if any(re.search(r"/data/write=\d+-\d+-\w+/", file) for file in formats):
+            raise ValueError(f"{path} holds maintained tables. Name one of those instead.")
+        if len(set(formats.values())) < 2:
+            return [(path, any(formats.values()))]
+    # Spark takes every path for a pattern.
+    return [(re.sub(r"[][{}*?\\]", r"\\\g<0>", file), kind) for file, kind in formats.items()]
 
 
 def read_files(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
     """Stack Parquet and CSV inputs of one schema, repeats kept.
 
-    A path that is not named `*.parquet` or `*.csv` is told by the first bytes that it holds.
+    A folder may hold both: each file is told by its name or else by its first bytes. Of a table
+    that a job maintains, such as the archive, only the current files are read.
     """
-    paths = as_list(paths)
-    parquet = [path for path in paths if _holds_parquet(spark, path)]
-    csv = [path for path in paths if path not in parquet]
+    found = [part for path in as_list(paths) for part in _by_format(spark, path, schema)]
+    parquet = [path for path, is_parquet in found if is_parquet]
+    csv = [path for path, is_parquet in found if not is_parquet]
     scans = []
     if parquet:
         scans.append(read_parquet_tree(spark, parquet, schema))
     if csv:
         scans.append(read_csv(spark, csv, schema))
-    return stack(scans)
+    return stack(scans) if scans else spark.createDataFrame([], schema)

@@ -1,8 +1,10 @@
 """Reading and writing files, and the versioned tables."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
@@ -13,7 +15,7 @@ from screentide.sources.filesystem import Folder
 from screentide.sources.parquet import read_parquet_tree, save_parquet
 from screentide.sources.tables import read_files
 from screentide.sources.versioned import Step, VersionedTable
-from screentide.workspace import materialize, shared_folder
+from screentide.workspace import materialize, scratch, shared_folder
 from tests.comparing import assert_rows, frame, use
 
 ROWS = [
@@ -37,7 +39,7 @@ def test_fields_bind_by_position_and_a_file_given_twice_counts_twice(spark, tmp_
     expected = [("App1", "Category1"), ("App2", None), ("App3", "Category3")]
     assert_rows(read_csv(spark, [str(path)] * 2, CATEGORIES), expected * 2)
     assert_rows(read_csv(spark, str(path), CATEGORIES, mode="DROPMALFORMED"), expected[:1])
-    with pytest.raises(SparkRuntimeException, match="Wrong number of fields: App2"):
+    with pytest.raises(SparkRuntimeException, match="Malformed line: App2"):
         read_csv(spark, str(path), CATEGORIES, mode="FAILFAST").collect()
 
 
@@ -50,6 +52,24 @@ def test_csv_and_parquet_inputs_can_be_mixed(spark, tmp_path):
     assert_rows(read_files(spark, paths, ACTIVITY), ROWS * 2)
 
 
+def test_one_folder_may_hold_both_formats_under_any_names(spark, tmp_path):
+    rows = frame(spark, ROWS)
+    write_csv(rows, f"{tmp_path}/text")
+    pq.write_table(rows.toArrow(), tmp_path / "export [1] 100%")
+    assert_rows(read_files(spark, str(tmp_path), ACTIVITY), ROWS * 2)
+
+
+def test_strict_modes_reject_bad_values_but_not_control_characters(spark, tmp_path):
+    # The second line is deliberately damaged for the test.
+    path = tmp_path / "export.csv"
+    path.write_text("header\nsoon,abc,30-F,A,ten,1,1,1\n,1,30-F,A\x01B,10,1,0,0\n")
+    sound, damaged = use(None, app="A\x01B"), use(None, None, time=None, counters=(1, 1, 1))
+    assert_rows(read_csv(spark, str(path), ACTIVITY), [sound, damaged])
+    assert_rows(read_csv(spark, str(path), ACTIVITY, mode="DROPMALFORMED"), [sound])
+    with pytest.raises(SparkRuntimeException, match="Malformed line: soon"):
+        read_csv(spark, str(path), ACTIVITY, mode="FAILFAST").collect()
+
+
 def test_an_unknown_layout_is_inferred(spark, tmp_path):
     (tmp_path / "new.csv").write_text("seen,id,share,name\n2023-10-02 10:00:00,1,0.5,x\n")
     expected = [("seen", "timestamp"), ("id", "int"), ("share", "double"), ("name", "string")]
@@ -89,6 +109,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_steps_are_removed_and_other_results_stay(spark):
+    with scratch(spark) as store:
+        step = store(spark.range(3))
+        result = materialize(step)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in step.inputFiles())
+    assert result.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -127,6 +155,8 @@ def test_appends_merge_by_key_take_each_step_once_and_stay_compact(spark, tmp_pa
     assert file_counts == [1, 1, 1, 1, 2, 1, 2]
     unused = table.unused_folders()
     assert len(unused) == 6
+    with pytest.raises(ValueError, match="only its own job can merge"):
+        read_files(spark, str(tmp_path), table.read().schema)
     assert not any(folder in path for folder in unused for path in table.read().inputFiles())
 
 
