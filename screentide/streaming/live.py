@@ -10,10 +10,11 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from screentide.functions.expressions import named
-from screentide.schemas import FEED, extended
+from screentide.schemas import FEED
+from screentide.sources.filesystem import Folder
 from screentide.sources.tables import table_path
 from screentide.sources.versioned import Step, VersionedTable
 
@@ -23,6 +24,8 @@ BYTES_PER_BATCH = str(64 * 1024**3)
 # By default, Spark ignores a file that lands with a date over a week before the newest one's.
 ANY_FILE_AGE = "36500d"
 
+_LEDGER = "delivery_id bigint, received_at timestamp_ntz, day date"
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The deliveries in a Parquet file, or in a folder that is still filling, as a stream."""
@@ -49,9 +52,10 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 class LiveJob(ABC):
     """Keeps the tables under `folder` current from the feed.
 
-    A micro-batch first enters its unseen deliveries in a ledger, and the job then works from that
-    entry. Every table takes a batch only once, so when Spark replays the batch after a stop, the
-    tables that missed it get exactly the same rows as the others.
+    A micro-batch's unseen deliveries are stored as a numbered entry, from which the job changes
+    its tables, each only once. Then their ids go into the ledger and the entry's rows are removed.
+    An entry that a stop left open is finished first. The numbers are the ledger's own, not those of
+    Spark's batches, so the job may also be started again with a new checkpoint.
     """
 
     # The deliveries that matter to the job, and which of their activity columns it needs.
@@ -59,12 +63,11 @@ class LiveJob(ABC):
     columns: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
-        self._needed = ("delivery_id", "received_at", *self.columns)
-        delivery = StructType([FEED[name] for name in self._needed])
-        self._ledger = VersionedTable(
-            spark, f"{folder}/ledger", extended(delivery, batch=LongType(), day=DateType())
-        )
+        self._delivery = StructType([FEED[name] for name in (*FEED.names[:2], *self.columns)])
+        self._entries = Folder(spark, f"{folder}/entries")
+        self._ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER)
 
     @abstractmethod
     def update(self, deliveries: DataFrame, step: Step) -> None:
@@ -74,10 +77,12 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as stored."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the feed from where the last run stopped."""
-        writer = feed.writeStream.foreachBatch(self.take_batch).option(
-            "checkpointLocation", f"{self._folder}/checkpoint"
+    def start(
+        self, feed: DataFrame, every: str | None = None, checkpoint: str | None = None
+    ) -> StreamingQuery:
+        """Follow the feed from where the last run stopped, or anew with another `checkpoint`."""
+        writer = feed.writeStream.foreachBatch(lambda batch, _: self.take_batch(batch)).option(
+            "checkpointLocation", checkpoint or f"{self._folder}/checkpoint"
         )
         return triggered(writer, every).start()
 
@@ -86,15 +91,24 @@ class LiveJob(ABC):
         self.start(feed).awaitTermination()
         return self.read()
 
-    def take_batch(self, batch: DataFrame, number: int) -> None:
+    def take_batch(self, batch: DataFrame) -> None:
         """Take in one micro-batch of the feed. Giving it again changes nothing."""
-        step = Step("feed", number)
-        unseen = self._unseen(batch.where(self.condition).selectExpr(*self._needed))
-        self._ledger.append(
-            unseen.selectExpr("*", f"{number}L AS batch", "date(received_at) AS day"), step
-        )
-        entered = self._ledger.read(self._ledger.last_changed_days()).where(f"batch = {number}")
-        self.update(entered.drop("batch", "day"), step)
+        self._finish_open_entry()
+        unseen = self._unseen(batch.where(self.condition).selectExpr(*self._delivery.names))
+        with self._entries.temporary_subfolder(keep_on_failure=True) as path:
+            unseen.write.parquet(path, mode="append")
+            self._entries.publish(self._next_entry(), path.rpartition("/")[2].encode())
+            self._finish_open_entry()
+
+    def _next_entry(self) -> str:
+        return f"{self._ledger.version + 1:012d}.txt"
+
+    def _finish_open_entry(self) -> None:
+        if self._entries.exists(entry := self._next_entry()):
+            path = f"{self._entries.path}/{self._entries.read_text(entry)}"
+            deliveries = self._spark.read.schema(self._delivery).parquet(path)
+            self.update(deliveries, Step("feed", self._ledger.version + 1))
+            self._ledger.append(deliveries.selectExpr("*", "date(received_at) AS day"))
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         """A redelivery keeps its first `received_at`, so only that part of the ledger is read."""

@@ -9,7 +9,7 @@ from screentide.operators.combining import join_on
 from screentide.schemas import ACTIVITY_KEY
 from screentide.sources.versioned import Step, VersionedTable
 from screentide.streaming.live import LiveJob, folder_feed
-from screentide.workspace import fresh_folder
+from screentide.workspace import fresh_folder, scratch
 
 _OWNER = ("user_id", "application")
 _SPAN = ("first_timestamp", "last_timestamp")
@@ -18,6 +18,11 @@ _SCHEMA = (
     "user_id bigint, application string, first_timestamp timestamp_ntz, "
     "last_timestamp timestamp_ntz, deliveries bigint, total_time bigint, day date"
 )
+_STARTS = "day date, first_timestamp timestamp_ntz"
+
+
+def _earliest_starts(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("day").agg(*named(first_timestamp="min(first_timestamp)"))
 
 
 def _net(sessions: DataFrame) -> DataFrame:
@@ -29,8 +34,8 @@ def _net(sessions: DataFrame) -> DataFrame:
 class LiveSessions(LiveJob):
     """Joins each batch with the stored sessions that it could reach, and stores the difference.
 
-    A session is stored under the day on which it ends, so those that ended before the batch's
-    earliest row are never read.
+    A session is stored under the day on which it ends, and each such day's earliest start is noted.
+    A batch reads only the days whose sessions can reach one of its own days.
     """
 
     condition = f"{present(*ACTIVITY_KEY)} AND time_spent > 0"
@@ -41,21 +46,45 @@ class LiveSessions(LiveJob):
         self._gap_seconds = 60 * gap_minutes
         self._gap = f"INTERVAL {gap_minutes} MINUTES"
         self._sessions = VersionedTable(spark, f"{folder}/sessions", _SCHEMA, merge=_net)
+        self._starts = VersionedTable(
+            spark, f"{folder}/starts", _STARTS, by_day=False, merge=_earliest_starts
+        )
 
     def update(self, deliveries: DataFrame, step: Step) -> None:
+        with scratch(deliveries.sparkSession) as store:
+            changes = store(self._changes(deliveries))
+            self._starts.append(_earliest_starts(changes), step)
+            self._sessions.append(changes, step)
+
+    def read(self) -> DataFrame:
+        return self._sessions.read().drop("day")
+
+    def days_within_reach(self, deliveries: DataFrame) -> list[str]:
+        """The stored days that can hold a session within the gap of one of the deliveries."""
+        touched = deliveries.selectExpr(
+            f"unix_date(date(timestamp - {self._gap}))", f"unix_date(date(timestamp + {self._gap}))"
+        )
+        reaches = touched.distinct().collect()
+        stored = self._starts.read().selectExpr(
+            "string(day)", "unix_date(date(first_timestamp))", "unix_date(day)"
+        )
+        apart = {
+            day
+            for day, first, last in stored.collect()
+            if all(last < since or until < first for since, until in reaches)
+        }
+        return [day for day in self._sessions.days() if day not in apart]
+
+    def _changes(self, deliveries: DataFrame) -> DataFrame:
         pieces = self._pieces(deliveries)
         if not self._sessions.days():
-            self._sessions.append(self._joined(pieces), step)
-            return
+            return self._joined(pieces)
         reached = self._within_reach(deliveries)
         withdrawn = reached.selectExpr(
             *_OWNER, *_SPAN, "day", *(f"-{amount} AS {amount}" for amount in _AMOUNTS)
         )
         rebuilt = self._joined(pieces.unionByName(reached.drop("day")))
-        self._sessions.append(_net(rebuilt.unionByName(withdrawn)), step)
-
-    def read(self) -> DataFrame:
-        return self._sessions.read().drop("day")
+        return _net(rebuilt.unionByName(withdrawn))
 
     def _pieces(self, deliveries: DataFrame) -> DataFrame:
         """Rows summed per slot as long as the gap. They share a session, and a busy id shrinks."""
@@ -73,11 +102,9 @@ class LiveSessions(LiveJob):
         )
 
     def _within_reach(self, deliveries: DataFrame) -> DataFrame:
-        reach = f"min(timestamp) - {self._gap}"
-        since = deliveries.selectExpr(f"string(date({reach}))").first()[0]
-        owners = deliveries.groupBy(*_OWNER).agg(*named(reach=reach))
+        owners = deliveries.groupBy(*_OWNER).agg(*named(reach=f"min(timestamp) - {self._gap}"))
         return self._sessions.read(
-            [day for day in self._sessions.days() if since and day >= since],
+            self.days_within_reach(deliveries),
             lambda rows: join_on(rows, owners, _OWNER, "semi", condition="last_timestamp >= reach"),
         )
 

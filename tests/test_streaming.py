@@ -35,11 +35,15 @@ LIVE_JOBS = {
 
 def _deliver(spark, live, number: int, *rows: tuple, received: str = "2023-10-02 23:00") -> None:
     deliveries = [(100 * number + place, at(received), *row) for place, row in enumerate(rows)]
-    live.take_batch(frame(spark, deliveries, FEED), number)
+    live.take_batch(frame(spark, deliveries, FEED))
 
 
-@pytest.mark.parametrize("name", LIVE_JOBS)
-def test_shuffled_batches_with_a_stop_give_the_whole_result(spark, awkward_dir, tmp_path, name):
+@pytest.mark.parametrize(
+    ("name", "checkpoint"), [*((name, "new") for name in LIVE_JOBS), ("stream_top_apps", "first")]
+)
+def test_shuffled_batches_with_a_stop_give_the_whole_result(
+    spark, awkward_dir, tmp_path, name, checkpoint
+):
     deliveries = pq.read_table(table_path(awkward_dir, "activity_feed"))
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -47,21 +51,37 @@ def test_shuffled_batches_with_a_stop_give_the_whole_result(spark, awkward_dir,
         pq.write_table(part, landing / f"{place}.parquet")
     lookup = [inputs.categories(spark, awkward_dir)] if LIVE_JOBS[name] is LiveComparison else []
 
-    def catch_up():
+    def catch_up(checkpoint: str, files_per_batch: int):
         live = LIVE_JOBS[name](spark, f"{tmp_path}/live", *lookup)
-        return live.catch_up(read_feed(spark, str(landing), files_per_batch=1))
+        feed = read_feed(spark, str(landing), files_per_batch)
+        live.start(feed, checkpoint=f"{tmp_path}/{checkpoint}").awaitTermination()
+        return live.read()
+
+    # The sixth change falls within the second batch, whether a job keeps one table or two.
+    with stopped_at_change(6):
+        catch_up("first", 1)
+    assert_matches_sql(catch_up(checkpoint, 3), equivalent_sql(name), awkward_dir)
 
-    # The fifth change falls within a later batch, whether a job keeps two tables or three.
-    with stopped_at_change(5):
-        catch_up()
-    assert_matches_sql(catch_up(), equivalent_sql(name), awkward_dir)
+
+def test_rows_at_the_ends_of_the_calendar_lie_in_four_windows(spark, tmp_path):
+    live = LiveRanking(spark, str(tmp_path))
+    _deliver(spark, live, 0, use("0001-01-01 00:00"), use("9999-12-31 23:00"))
+    assert live.read().count() == 8
+
+
+def test_a_stray_old_row_does_not_make_sessions_read_all_days(spark, tmp_path):
+    live = LiveSessions(spark, str(tmp_path))
+    times = ("2023-10-01 23:30", "2023-10-02 00:30", "2023-10-05 10:00", "2023-10-09 10:00")
+    _deliver(spark, live, 0, *map(use, times))
+    batch = frame(spark, [use("1970-01-01 10:00"), use("2023-10-01 22:15")])
+    assert live.days_within_reach(batch) == ["2023-10-02"]
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     live = LiveSessions(spark, str(tmp_path))
     _deliver(spark, live, 0, use("2023-10-01 23:00"), use("2023-10-02 02:00"))
     assert live.read().count() == 2
-    with stopped_at_change(2):
+    with stopped_at_change(3):
         _deliver(spark, live, 1, use("2023-10-02 00:30"))
     _deliver(spark, live, 1, use("2023-10-02 00:30"))
     _deliver(spark, live, 2)
@@ -81,8 +101,9 @@ def test_an_alert_is_stored_at_once_and_revised_later(spark, tmp_path):
 def test_each_late_delivery_reaches_the_side_table_once(spark, tmp_path):
     live = LateDeliveries(spark, str(tmp_path))
     punctual, late = (1, at("2023-10-03 10:00"), *use()), (2, at("2023-10-03 10:01"), *use())
-    for number in (0, 0, 1):
-        live.take_batch(frame(spark, [punctual, late, late], FEED), number)
+    for _ in range(2):
+        live.take_batch(frame(spark, [punctual, late, late], FEED))
+    assert not list((tmp_path / "entries").rglob("*.parquet"))
     assert_rows(live.side_table(), [(*late, date(2023, 10, 2))])
 
 
