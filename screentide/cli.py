@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from screentide.catalog import jobs
 from screentide.functions.calendar import PARIS
+from screentide.operators.comparison import GENDER, SEXE
 from screentide.operators.series import SMOOTHING_WIDTH
 from screentide.plans.report.analysis import read_report, rows_per_member, series_of_men
 from screentide.plans.report.refresh import RefreshableReport
@@ -62,7 +63,10 @@ def _report(options: argparse.Namespace) -> None:
 
 def _analyse(options: argparse.Namespace) -> None:
     report = read_report(build_session(), options.report)
-    results = {"age_band_counts": rows_per_member(report), "men_series": series_of_men(report)}
+    results = {
+        "age_band_counts": rows_per_member(report),
+        "men_series": series_of_men(report, options.criterion),
+    }
     for name, result in results.items():
         _deliver(result, options.output and f"{options.output}/{name}")
 
@@ -147,6 +151,12 @@ def _parser() -> argparse.ArgumentParser:
 
     analyse = command("analyse", _analyse, "query a saved report", "--output")
     analyse.add_argument("--report", required=True, help="folder that holds the report")
+    analyse.add_argument(
+        "--criterion",
+        choices=(SEXE.criterion, GENDER.criterion),
+        default=SEXE.criterion,
+        help="what the report calls the gender criterion",
+    )
 
     command("refresh", _refresh, "fold new exports into a report", *inputs, "--target", "--output")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from screentide.catalog import job
 from screentide.functions.expressions import literal
-from screentide.operators.comparison import AGE, GENDER, SEXE
+from screentide.operators.comparison import AGE, SEXE
 from screentide.plans.report.trend import (
     FRENCH,
     REPORT_SCHEMA,
@@ -35,9 +35,9 @@ def series_of(report: DataFrame, variable: str, *criteria: str) -> DataFrame:
     return rows_of(report, *criteria).where(f"variable = {literal(variable)}").orderBy("timestamp")
 
 
-def series_of_men(report: DataFrame) -> DataFrame:
-    """The series for men, from the English or the French report."""
-    return series_of(report, "M", GENDER.criterion, SEXE.criterion)
+def series_of_men(report: DataFrame, criterion: str = SEXE.criterion) -> DataFrame:
+    """The series for men under one name of the gender criterion, by default the French one."""
+    return series_of(report, "M", criterion)
 
 
 def rows_per_member(report: DataFrame, criterion: str = AGE.criterion) -> DataFrame:

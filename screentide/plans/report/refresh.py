@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentide.catalog import job
 from screentide.functions.calendar import PARIS
+from screentide.functions.expressions import content_mark, literal
 from screentide.operators.cell_totals import cell_totals_table, cells_from_totals, total_cells
 from screentide.operators.comparison import compare
 from screentide.plans import inputs
@@ -14,10 +15,16 @@ from screentide.workspace import fresh_folder
 
 _STORED_REPORT = (
     "day date, criterion string, variable string, value double, index double, moving_avg double, "
-    "day_status string, tiebreak struct<dimension: int, age: int, gender: string, category: string>"
+    "day_status string, lookup_mark string, "
+    "tiebreak struct<dimension: int, age: int, gender: string, category: string>"
 )
 
 
+def _mark_of(categories: DataFrame) -> str:
+    """A SQL literal that is the same exactly for lookups with the same rows."""
+    return literal(categories.selectExpr(content_mark("application", "category")).first()[0])
+
+
 class RefreshableReport:
     """The report, kept beside the sums and counts of its cells.
 
@@ -37,23 +44,32 @@ class RefreshableReport:
         return list(self._cells.steps)
 
     def apply(self, name: str, raw: DataFrame, categories: DataFrame) -> None:
-        """Take in an export unless its name is known, and finish any refresh that was stopped."""
+        """Take in an export unless its name is known, and finish any refresh that was stopped.
+
+        If the lookup is not the one that the report was made with, every day is compared again.
+        """
         self._cells.append(total_cells(raw, self._zone), Step(name))
+        mark = _mark_of(categories)
         reported, stored = self._report.steps.get("cells", 0), self._cells.version
-        if reported < stored:
-            points = self._points(self._cells.days(changed_after=reported), categories)
-            self._report.replace(with_trend(points), Step("cells", stored))
+        stale = reported and not self._report.read().where(f"NOT lookup_mark <=> {mark}").isEmpty()
+        if stale or reported < stored:
+            touched = self._cells.days(changed_after=0 if stale else reported)
+            step = Step("cells", stored) if reported < stored else None
+            self._save(self._points(touched, categories), mark, step)
 
     def recategorize(self, categories: DataFrame) -> None:
-        """Compare every day again from the stored cells, for when the lookup has changed."""
-        self._report.replace(with_trend(self._points(self._cells.days(), categories)))
+        """Compare every day again from the stored cells, without waiting for another export."""
+        self._save(self._points(self._cells.days(), categories), _mark_of(categories))
 
     def read(self) -> DataFrame:
         """The saved report."""
-        return published(self._report.read())
+        return published(self._report.read().drop("lookup_mark"))
+
+    def _save(self, points: DataFrame, mark: str, step: Step | None = None) -> None:
+        self._report.replace(with_trend(points).selectExpr("*", f"{mark} AS lookup_mark"), step)
 
     def _points(self, touched: list[str | None], categories: DataFrame) -> DataFrame:
-        earlier = self._report.read().drop("index", "moving_avg", "day_status")
+        earlier = self._report.read().drop("index", "moving_avg", "day_status", "lookup_mark")
         kept = earlier.where(f"NOT {on_days(touched)}").selectExpr("*", "'kept' AS day_status")
         known = days_in(earlier) if self._report.version else []
         cells = cells_from_totals(self._cells.read(touched), categories)

@@ -9,8 +9,9 @@ from screentide.operators.categories import with_listed_categories
 from screentide.operators.cleaning import recode_gender, unpack_demographics
 from screentide.operators.comparison import GENDER, Dimension, average_cells
 from screentide.operators.series import with_index, with_smoothed_index
+from screentide.plans.report.analysis import series_of_men
 from screentide.plans.report.refresh import RefreshableReport
-from screentide.plans.report.trend import ENGLISH, build_report, daily_points, published
+from screentide.plans.report.trend import ENGLISH, FRENCH, build_report, daily_points, published
 from screentide.schemas import CATEGORIES, COUNTERS
 from tests.comparing import assert_rows, frame, use
 from tests.stopping import stopped_at_change
@@ -143,3 +144,17 @@ def test_a_changed_lookup_needs_no_export_again(spark, categories, tmp_path):
     report.apply("all", frame(spark, ACTIVITY), frame(spark, [("C", "jeux")], CATEGORIES))
     report.recategorize(categories)
     assert_rows(report.read(), [(*row[:6], "revised") for row in EXPECTED])
+
+
+@pytest.mark.parametrize("next_export", ["all", "later"])
+def test_a_refresh_under_another_lookup_equals_a_rebuild(spark, categories, tmp_path, next_export):
+    report = RefreshableReport(spark, str(tmp_path))
+    report.apply("all", frame(spark, ACTIVITY), frame(spark, [("C", "jeux")], CATEGORIES))
+    report.apply(next_export, frame(spark, []), categories)
+    assert_rows(report.read(), [(*row[:6], "revised") for row in EXPECTED])
+
+
+def test_the_series_for_men_comes_from_one_of_two_reports(spark, categories):
+    english, french = (build_report(frame(spark, ACTIVITY), categories, s) for s in (ENGLISH, FRENCH))
+    series = series_of_men(english.union(french)).select("timestamp", "criterion")
+    assert_rows(series, [(FIRST, "sexe"), (SECOND, "sexe")])
