@@ -4,6 +4,8 @@ Their state is written to the shared folder as they go, so plans stay short and
 costs only the current step.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -62,9 +64,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _move(
     rows: DataFrame, source: str, shards: str, target: str, target_shards: str, chance: str
 ) -> DataFrame:
-    shard = f"pmod(xxhash64({target}), {shards})"
+    sender = f"named_struct('node', {source}, 'shard', pmod(xxhash64({target}), {shards}))"
     return rows.select(
-        named(source=source, shard=shard, target=target, target_shards=target_shards, chance=chance)
+        named(sender=sender, target=target, target_shards=target_shards, chance=chance)
     )
 
 
@@ -89,13 +91,28 @@ def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, hub_shards: int)
     )
 
 
+@contextmanager
+def _held_in_place(moves: DataFrame) -> Iterator[DataFrame]:
+    """The stored moves, broadcast if small and else dealt out once, so that only scores travel."""
+    if fits_broadcast(moves):
+        yield F.broadcast(moves)
+        return
+    tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = moves.repartition(tasks, "sender").sortWithinPartitions("sender").persist()
+    try:
+        dealt.count()
+        yield dealt.hint("merge")
+    finally:
+        dealt.unpersist()
+
+
 def _walk(scores: DataFrame, moves: DataFrame, damping: float, node_count: int) -> DataFrame:
-    senders = scores.selectExpr(
-        "node AS source", "score", "explode(sequence(0, shards - 1)) AS shard"
+    senders = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard").selectExpr(
+        "struct(node, shard) AS sender", "score"
     )
     jump = f"if(node IS NULL, 0, double({1 - damping}) / {node_count})"
     return (
-        join_on(senders, moves, ["source", "shard"], nulls_match=True)
+        senders.join(moves, "sender")
         .groupBy(*named(node="target", shards="target_shards"))
         .agg(*named(score=f"{jump} + double({damping}) * sum(score * chance)"))
     )
@@ -126,19 +143,18 @@ def page_rank(
         )
     )
     node_count = max(nodes.count(), 1)
-    moves = materialize(_moves(edges, nodes, node_count, 1 + node_count // edges_per_shard))
-    if fits_broadcast(moves):
-        moves = F.broadcast(moves)
+    stored = materialize(_moves(edges, nodes, node_count, 1 + node_count // edges_per_shard))
     scores = nodes.selectExpr("node", "shards", f"1 / {node_count} AS score")
-    while True:
-        for _ in range(STEPS_PER_SAVE):
-            previous, scores = scores, _walk(scores, moves, damping, node_count)
-        before = previous.selectExpr("node", "score AS before")
-        scores = materialize(join_on(scores, before, ["node"], nulls_match=True))
-        totals = scores.selectExpr(
-            "coalesce(sum(abs(score - before)), 0) AS movement",
-            "coalesce(sum(score) FILTER (WHERE node IS NOT NULL), 1) AS score",
-        ).first()
-        if totals.movement < tolerance:
-            real_nodes = scores.where("node IS NOT NULL")
-            return real_nodes.selectExpr("node", f"score / double({totals.score}) AS score")
+    with _held_in_place(stored) as moves:
+        while True:
+            for _ in range(STEPS_PER_SAVE):
+                previous, scores = scores, _walk(scores, moves, damping, node_count)
+            before = previous.selectExpr("node", "score AS before")
+            scores = materialize(join_on(scores, before, ["node"], nulls_match=True))
+            totals = scores.selectExpr(
+                "coalesce(sum(abs(score - before)), 0) AS movement",
+                "coalesce(sum(score) FILTER (WHERE node IS NOT NULL), 1) AS score",
+            ).first()
+            if totals.movement < tolerance:
+                real_nodes = scores.where("node IS NOT NULL")
+                return real_nodes.selectExpr("node", f"score / double({totals.score}) AS score")

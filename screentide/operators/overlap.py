@@ -5,11 +5,12 @@ for thousands of devices. So pairs are only formed where they can matter, in til
 and the rest of the count comes from lookups. Every count is exact.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from screentide.functions.expressions import named, present
+from screentide.functions.expressions import content_mark, named, present
 from screentide.operators.combining import join_lookup, stack
 from screentide.operators.ordering import top_per_group
 from screentide.workspace import materialize
@@ -20,6 +21,10 @@ TILE_SIZE = 64
 MEMBER = ("user_id", "application")
 PAIR = ("application", "other_application")
 
+# Makes a condition on `users` and `other_users` from SQL for a number of shared users. If it holds
+# for one number, it must hold for all greater ones.
+Threshold = Callable[[str], str]
+
 
 @dataclass(frozen=True)
 class Audiences:
@@ -38,6 +43,24 @@ class Audiences:
         sizes = materialize(members.groupBy("application").agg(*named(users="count(*)")))
         return cls(members, sizes)
 
+    def without_twins(self, min_users: int) -> tuple["Audiences", DataFrame]:
+        """Let the smallest of the applications with one audience of `min_users` stand for them all.
+
+        Returns the audiences of these leaders, whose sizes also state their number of `twins`,
+        and every application with its `users` and its `leader`.
+        """
+        mark = f"struct({content_mark('user_id')}, if(count(*) < {min_users}, application, ''))"
+        marked = materialize(
+            self.members.groupBy("application").agg(*named(users="count(*)", mark=mark))
+        )
+        leaders = materialize(
+            marked.groupBy("mark", "users").agg(*named(leader="min(application)", twins="count(*)"))
+        )
+        sizes = leaders.selectExpr("leader AS application", "users", "twins")
+        members = join_lookup(self.members, sizes.select("application"), ["application"], "semi")
+        twins = join_lookup(marked, leaders.select("mark", "leader"), ["mark"], "inner")
+        return Audiences(members, sizes), materialize(twins.drop("mark"))
+
     def user_count(self) -> int:
         """The number of distinct users."""
         return self.members.select("user_id").distinct().count()
@@ -57,20 +80,15 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_pair() -> list[str]:
-    first, second = PAIR
-    return [f"least({first}, {second}) AS {first}", f"greatest({first}, {second}) AS {second}"]
-
-
 def _tiles(members: DataFrame, tile: str) -> DataFrame:
     return members.groupBy("user_id", *named(tile=tile)).agg(
-        *named(basket="sort_array(collect_list(application))")
+        *named(basket="sort_array(collect_list(struct(application, users, wide_users)))")
     )
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
-    return tiles.selectExpr("basket", "posexplode(basket) AS (place, application)").selectExpr(
-        "application", "explode(slice(basket, place + 2, size(basket))) AS other_application"
+    return tiles.selectExpr("basket", "posexplode(basket) AS (place, one)").selectExpr(
+        "one", "explode(slice(basket, place + 2, size(basket))) AS other"
     )
 
 
@@ -85,54 +103,95 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
         .selectExpr("user_id", "basket AS later", "explode(sequence(0, tile - 1)) AS tile")
         .join(tiles, ["user_id", "tile"])
         .repartition(tasks, "tile", "later")
-        .selectExpr("later", "explode(basket) AS application")
-        .selectExpr("application", "explode(later) AS other_application")
-        .selectExpr(*_ordered_pair())
+        .selectExpr("later", "explode(basket) AS here")
+        .selectExpr("here", "explode(later) AS there")
+        .selectExpr("least(here, there) AS one", "greatest(here, there) AS other")
     )
 
 
-def shared_users(audiences: Audiences, at_least: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def shared_users(
+    audiences: Audiences,
+    at_least: int,
+    tile_size: int = TILE_SIZE,
+    threshold: Threshold = lambda shared: "true",
+) -> DataFrame:
     """The pairs of applications with `at_least` shared users, the smaller application first.
 
     Each application holds its `at_least - 1` widest users back from the pairing. A pair with enough
     shared users still comes up, through the narrowest of them, and the held-back users are then
     looked up for just the pairs that came up. This is the prefix filter of Chaudhuri, Ganti and
     Kaushik, "A primitive operator for similarity joins in data cleaning", 2006.
+
+    Pairs must also meet the `threshold`. Those whose sizes rule that out are never shuffled, and
+    those that the held-back users cannot carry far enough are never stored.
     """
+
+    def enough(shared: str) -> str:
+        return f"{shared} >= {at_least} AND {threshold(f'({shared})')}"
+
     members = audiences.members_of_large(at_least)
     wide_users = materialize(
         members.groupBy("user_id")
         .agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
         .where("tiles > 1")
     )
-    narrow = join_lookup(members, wide_users, ["user_id"], "anti")
     wide = materialize(join_lookup(members, wide_users, ["user_id"], "inner"))
     held_back = materialize(
         top_per_group(wide, ["application"], "tiles DESC, user_id", at_least - 1).select(*MEMBER)
     )
-    tiled = wide.join(held_back, list(MEMBER), "anti")
+    sizes = materialize(
+        audiences.sizes.join(wide.groupBy("application").count(), "application", "left").selectExpr(
+            "application", "users", "coalesce(count, 0) AS wide_users"
+        )
+    )
+    narrow, tiled = (
+        join_lookup(rows, sizes, ["application"], "inner")
+        for rows in (
+            join_lookup(members, wide_users, ["user_id"], "anti"),
+            wide.join(held_back, list(MEMBER), "anti"),
+        )
+    )
     tiles = _tiles(tiled, "pmod(xxhash64(application), tiles)")
-    pairs = stack([_pairs_within(stack([_tiles(narrow, "0L"), tiles])), _pairs_across(tiles)])
-    paired = materialize(pairs.groupBy(*PAIR).agg(*named(shared_users="count(*)")))
+    paired = materialize(
+        stack([_pairs_within(stack([_tiles(narrow, "0L"), tiles])), _pairs_across(tiles)])
+        .selectExpr(
+            *("one.application", "other.application AS other_application"),
+            *("one.users", "other.users AS other_users"),
+            f"least(one.wide_users, other.wide_users, {2 * (at_least - 1)}) AS uncounted",
+        )
+        .where(enough("least(users, other_users)"))
+        .groupBy(*PAIR, "users", "other_users", "uncounted")
+        .agg(*named(shared_users="count(*)"))
+        .where(enough("shared_users + uncounted"))
+    )
+    first, second = PAIR
+    open_pairs = both_ways(paired.where("uncounted > 0").select(*PAIR))
     looked_up = (
-        join_lookup(both_ways(paired), held_back, ["application"], "inner")
-        .join(wide.withColumnRenamed(*PAIR), ["user_id", "other_application"], "semi")
-        .selectExpr(*_ordered_pair(), "user_id")
-        .distinct()
-        .selectExpr(*PAIR, "1L AS shared_users")
+        join_lookup(open_pairs, held_back, [first], "inner")
+        .join(wide.withColumnRenamed(*PAIR), ["user_id", second], "semi")
+        .groupBy(
+            *named(**{first: f"least({first}, {second})", second: f"greatest({first}, {second})"})
+        )
+        .agg(*named(found="count(DISTINCT user_id)"))
     )
+    total = "shared_users + coalesce(found, 0)"
     return (
-        stack([paired, looked_up])
-        .groupBy(*PAIR)
-        .agg(*named(shared_users="sum(shared_users)"))
-        .where(f"shared_users >= {at_least}")
+        paired.join(looked_up, list(PAIR), "left")
+        .where(enough(total))
+        .selectExpr(*PAIR, f"{total} AS shared_users")
     )
 
 
 def with_similarity(pairs: DataFrame, audiences: Audiences) -> DataFrame:
     """Add the audience sizes `users` and `other_users` to pairs, and their `jaccard` overlap."""
-    other_sizes = audiences.sizes.toDF("other_application", "other_users")
-    sized = join_lookup(pairs, audiences.sizes, ["application"])
+    sizes = audiences.sizes.select("application", "users")
+    sized = join_lookup(pairs, sizes, ["application"])
+    other_sizes = sizes.toDF("other_application", "other_users")
     return join_lookup(sized, other_sizes, ["other_application"]).selectExpr(
         "*", "shared_users / (users + other_users - shared_users) AS jaccard"
     )
+
+
+def first_twins(twins: DataFrame, count: int) -> DataFrame:
+    """The `count` smallest applications of each `leader`. The others lose every tie to these."""
+    return top_per_group(twins, ["leader"], "application", count).drop("position")

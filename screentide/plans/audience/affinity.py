@@ -11,7 +11,13 @@ from screentide.operators.combining import join_lookup
 from screentide.operators.graph import connected_components
 from screentide.operators.itemsets import frequent_sets
 from screentide.operators.ordering import top_per_group
-from screentide.operators.overlap import Audiences, both_ways, shared_users, with_similarity
+from screentide.operators.overlap import (
+    Audiences,
+    both_ways,
+    first_twins,
+    shared_users,
+    with_similarity,
+)
 from screentide.plans import inputs
 from screentide.workspace import materialize
 
@@ -19,8 +25,25 @@ from screentide.workspace import materialize
 def closest_audiences(raw: DataFrame, count: int = 10, min_shared: int = 3) -> DataFrame:
     """For each application, the others with the greatest Jaccard overlap, and the lift of each."""
     audiences = Audiences.of(raw)
-    pairs = with_similarity(both_ways(shared_users(audiences, min_shared)), audiences)
-    closest = top_per_group(pairs, ["application"], "jaccard DESC, other_application", count)
+    leaders, twins = audiences.without_twins(min_shared)
+    among_twins = leaders.sizes.where("twins > 1").selectExpr(
+        "application", "application AS other_application", "users AS shared_users"
+    )
+    overlaps = materialize(both_ways(shared_users(leaders, min_shared)).unionByName(among_twins))
+    pairs = with_similarity(overlaps, leaders).withColumnsRenamed(
+        {"application": "leader", "other_application": "other_leader"}
+    )
+    # Twins share one list. It has a place to spare, because each may be on it itself.
+    others = first_twins(twins, count + 1).selectExpr(
+        "leader AS other_leader", "application AS other_application"
+    )
+    order = "jaccard DESC, other_application"
+    candidates = join_lookup(pairs, others, ["other_leader"], "inner")
+    lists = materialize(top_per_group(candidates, ["leader"], order, count + 1).drop("position"))
+    listed = join_lookup(twins.drop("users"), lists, ["leader"], "inner")
+    closest = top_per_group(
+        listed.where("application != other_application"), ["application"], order, count
+    )
     return closest.selectExpr(
         "application",
         "position",
@@ -33,16 +56,19 @@ def closest_audiences(raw: DataFrame, count: int = 10, min_shared: int = 3) -> D
 
 def find_communities(raw: DataFrame, min_shared: int = 3, min_percent: int = 15) -> DataFrame:
     """Groups of applications chained by overlaps of `min_percent`, named by their smallest one."""
-    audiences = Audiences.of(raw)
-    links = materialize(
-        with_similarity(shared_users(audiences, min_shared), audiences)
-        .where(f"100 * shared_users >= {min_percent} * (users + other_users - shared_users)")
-        .selectExpr("application AS source", "other_application AS target")
-    )
-    components = connected_components(links).withColumnRenamed("node", "application")
+    if min_percent > 100:
+        raise ValueError("Audiences overlap by 100 percent at most.")
+
+    def strong(shared: str) -> str:
+        return f"100 * {shared} >= {min_percent} * (users + other_users - {shared})"
+
+    leaders, twins = Audiences.of(raw).without_twins(min_shared)
+    pairs = shared_users(leaders, min_shared, threshold=strong)
+    links = materialize(pairs.selectExpr("application AS source", "other_application AS target"))
+    components = materialize(connected_components(links).withColumnRenamed("node", "leader"))
     members = materialize(
-        audiences.sizes.join(components, "application", "left").selectExpr(
-            "application", "users", "coalesce(component, application) AS component"
+        join_lookup(twins, components, ["leader"]).selectExpr(
+            "application", "users", "coalesce(component, leader) AS component"
         )
     )
     communities = members.groupBy("component").agg(

@@ -22,6 +22,9 @@ from screentide.workspace import fresh_folder, materialize
 # Beyond this many draws of one user, the chance is below what a 32-bit hash can express.
 _MOST_DRAWS = 12
 
+# How many of a panel's highest lots are named one by one in the filter on its activity.
+_LISTED_LOTS = 1000
+
 
 def draw_panel(
     activity: DataFrame, one_in: int = 10, seed: int = 0, bands: Bands = AGE_BANDS
@@ -47,9 +50,17 @@ def draw_panel(
     )
 
 
-def panel_activity(raw: DataFrame, panel: DataFrame) -> DataFrame:
-    """All rows of the panel's users, each with its user's weight."""
-    return join_lookup(raw, panel.select("user_id", "weight"), ["user_id"], "inner")
+def panel_activity(raw: DataFrame, panel: DataFrame, seed: int = 0) -> DataFrame:
+    """All rows of the panel's users, each with its user's weight.
+
+    The panel holds the lowest lots under `seed`, apart from a few users of tiny strata. So a filter
+    on the lot keeps nearly all other rows out of the join. Another seed only makes it weaker.
+    """
+    lot = f"xxhash64({seed}, user_id)"
+    lots = panel.selectExpr(f"{lot} AS lot").orderBy("lot", ascending=False)
+    highest = [f"{row.lot}L" for row in lots.take(_LISTED_LOTS)] or ["NULL"]
+    likely = raw.where(f"{lot} <= {highest[-1]} OR {lot} IN ({', '.join(highest)})")
+    return join_lookup(likely, panel.select("user_id", "weight"), ["user_id"], "inner")
 
 
 def _poisson_draws(hashed: str) -> str:

@@ -6,7 +6,7 @@ from screentide.catalog import job
 from screentide.functions.expressions import named, present
 from screentide.operators.combining import join_lookup, stack
 from screentide.operators.ordering import running_total, top_per_group, with_range_blocks
-from screentide.operators.overlap import PAIR, Audiences, both_ways, shared_users, with_similarity
+from screentide.operators.overlap import Audiences, both_ways, first_twins, shared_users
 from screentide.operators.skew import by_key_size
 from screentide.plans import inputs
 from screentide.plans.models.holdout import last_training_day
@@ -16,28 +16,35 @@ from screentide.workspace import materialize
 HELD_OUT_DAYS = 14
 
 
-def _chart(audiences: Audiences, popularity_weight: float) -> DataFrame:
+def _chart(leaders: Audiences, popularity_weight: float) -> DataFrame:
     """Applications numbered by `place` from the most used, with the `bonus` that this earns."""
     order = ["rarity", "application"]
-    blocked = with_range_blocks(audiences.sizes.selectExpr("*", "-users AS rarity"), order)
-    bonus = f"double({popularity_weight}) * users / {audiences.user_count()}"
+    blocked = with_range_blocks(leaders.sizes.selectExpr("*", "-users AS rarity"), order)
+    bonus = f"double({popularity_weight}) * users / {leaders.user_count()}"
     numbered = running_total(blocked, "1", "place", order=order, block="block")
-    return materialize(numbered.selectExpr("place", "application", f"{bonus} AS bonus"))
+    return materialize(numbered.selectExpr(*leaders.sizes.columns, "place", f"{bonus} AS bonus"))
 
 
-def _links(audiences: Audiences, chart: DataFrame, min_shared: int, min_cosine: float) -> DataFrame:
-    """From each application to the `place` of every similar one, with their audiences' `cosine`.
+def _links(leaders: Audiences, chart: DataFrame, min_shared: int, min_cosine: float) -> DataFrame:
+    """From each `own_place` to the `place` of every similar application.
 
-    It also links to its own place, without a cosine, which marks that place as used.
+    `cosine` is that of their audiences, counted once for each twin at the own place.
     """
-    similar = (
-        with_similarity(shared_users(audiences, min_shared), audiences)
-        .selectExpr(*PAIR, "shared_users / (sqrt(users) * sqrt(other_users)) AS cosine")
-        .where(f"cosine >= {min_cosine}")
+
+    def cosine(shared: str) -> str:
+        return f"{shared} / (sqrt(users) * sqrt(other_users))"
+
+    pairs = shared_users(leaders, min_shared, threshold=lambda n: f"{cosine(n)} >= {min_cosine}")
+    own = chart.selectExpr("application", "users", "twins", "place AS own_place")
+    other = chart.selectExpr(
+        "application AS other_application", "users AS other_users", "place", "bonus"
+    )
+    placed = join_lookup(both_ways(materialize(pairs)), own, ["application"])
+    return materialize(
+        join_lookup(placed, other, ["other_application"]).selectExpr(
+            "own_place", "place", "bonus", f"twins * {cosine('shared_users')} AS cosine"
+        )
     )
-    others = join_lookup(both_ways(similar), chart.withColumnRenamed(*PAIR), ["other_application"])
-    own = chart.selectExpr("*", "double(NULL) AS cosine")
-    return materialize(stack([others.drop("other_application"), own]))
 
 
 def _best_unused(offers: DataFrame, count: int) -> DataFrame:
@@ -64,28 +71,39 @@ def recommend(
     An application scores the sum of its similarities to the user's own, plus a little for its share
     of all users. One that is similar to none of them can only win by popularity, so the best of the
     similar ones and the top of the chart hold the exact best of all applications.
+    Applications with the same audience score alike, so they are ranked as one until the end.
     """
-    audiences = Audiences.of(raw)
-    chart = _chart(audiences, popularity_weight)
-    links = _links(audiences, chart, min_shared, min_cosine)
+    leaders, twins = Audiences.of(raw).without_twins(min_shared)
+    chart = _chart(leaders, popularity_weight)
+    members = materialize(
+        join_lookup(leaders.members, chart, ["application"]).select("user_id", "place", "bonus")
+    )
+    # An offer without a cosine marks a place as used.
+    unoffered = "double(NULL) AS cosine"
+    own = chart.selectExpr("place AS own_place", "place", "bonus", unoffered)
+    links = stack([_links(leaders, chart, min_shared, min_cosine), own])
 
-    def best_similar(members: DataFrame) -> DataFrame:
-        return _best_unused(join_lookup(members, links, ["application"], "inner"), count)
+    def best_similar(places: DataFrame) -> DataFrame:
+        return _best_unused(join_lookup(places, links, ["own_place"], "inner"), count)
 
-    similar = by_key_size(audiences.members, "user_id", ordinary=best_similar, hot=best_similar)
+    places = members.selectExpr("user_id", "place AS own_place")
+    similar = by_key_size(places, "user_id", ordinary=best_similar, hot=best_similar)
     # So many places from the top that `count` of them are new to the user.
     top_places = (
-        audiences.members.groupBy("user_id")
+        members.groupBy("user_id")
         .agg(*named(used="count(*)"))
         .selectExpr("user_id", f"explode(sequence(1, used + {count})) AS place", "0D AS cosine")
     )
-    popular = join_lookup(top_places, chart, ["place"], "inner")
-    used = join_lookup(audiences.members, links.where("cosine IS NULL"), ["application"])
+    popular = join_lookup(top_places, chart.select("place", "bonus"), ["place"], "inner")
     offers = stack(
-        rows.select("user_id", "place", "bonus", "cosine") for rows in (similar, popular, used)
+        rows.select("user_id", "place", "bonus", "cosine")
+        for rows in (similar, popular, members.selectExpr("*", unoffered))
     )
-    best = join_lookup(_best_unused(offers, count), chart.drop("bonus"), ["place"])
-    return best.select("user_id", "position", "application", "score")
+    leading = chart.selectExpr("application AS leader", "place")
+    names = materialize(first_twins(twins, count).join(leading, "leader"))
+    best = join_lookup(materialize(_best_unused(offers, count)).drop("position"), names, ["place"])
+    ranked = top_per_group(best, ["user_id"], "score DESC, users DESC, application", count)
+    return ranked.select("user_id", "position", "application", "score")
 
 
 @job

@@ -102,6 +102,7 @@ def list_hours(raw: DataFrame, zone: str = PARIS) -> DataFrame:
         busy_hours.selectExpr(
             "*", f"explode(sequence(busy, until, {_HOURS_PER_STRETCH})) AS stretch"
         )
+        .repartition(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), "stretch")
         .selectExpr("*", f"explode(sequence(stretch, {stretch_end})) AS number")
         .withColumn("hour", slot_start("number"))
         .withColumns({"day": local_day("hour", zone), "local_hour": local_hour("hour", zone)})

@@ -9,9 +9,13 @@ from screentide.catalog import jobs
 from screentide.equivalents import equivalent_sql
 from screentide.operators.combining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_lookup
 from screentide.operators.skew import by_key_size
+from screentide.plans.audience.affinity import closest_audiences, find_communities
+from screentide.plans.estimates.sampling import panel_activity
+from screentide.plans.models.recommendations import recommend
+from screentide.plans.quality.exports import list_hours
 from screentide.plans.report.analysis import read_report, series_of
 from screentide.plans.report.trend import trend_report
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows, frame, use
 
 JOBS = jobs()
 
@@ -72,6 +76,51 @@ def test_a_salted_join_spreads_one_key_over_tasks(spark, nothing_fits):
     assert _largest_task_share(joined.selectExpr("value + spark_partition_id() AS task")) < 0.3
 
 
+def test_only_the_lookup_rows_of_hot_keys_are_copied(spark, nothing_fits, capsys):
+    lookup = spark.range(1000).selectExpr("int(id) AS key", "id AS value")
+    even = spark.range(3000).selectExpr("id % 1000 AS key")
+    assert "Generate" not in _operators(_plan(join_lookup(even, lookup, ["key"]), capsys))
+    skewed = join_lookup(even.selectExpr("if(key < 333, 7, key) AS key"), lookup, ["key"])
+    assert "THEN 31 ELSE 0 END" in _plan(skewed, capsys)
+    assert skewed.where("key = value").count() == skewed.count() == 3000
+
+
+def test_a_large_table_in_small_files_is_not_broadcast(spark, tmp_path, capsys):
+    spark.range(30_000_000).selectExpr("id DIV 1000000 AS key").write.parquet(f"{tmp_path}/lookup")
+    lookup = spark.read.parquet(f"{tmp_path}/lookup")
+    joined = join_lookup(spark.range(3).toDF("key"), lookup, ["key"])
+    assert "Broadcast" not in _plan(joined, capsys)
+
+
+def test_applications_with_one_audience_are_never_paired(spark):
+    # Pairing them would take two hundred million rows.
+    raw = spark.range(20_000).selectExpr(
+        "explode(array(1, 2, 3)) AS user_id", "lpad(id, 5, '0') AS application"
+    )
+    raw = raw.union(frame(spark, [(4, "other")], raw.schema))
+    first_eleven = [f"{number:05d}" for number in range(11)]
+    closest = closest_audiences(raw)
+    assert closest.count() == 200_000
+    of_first = closest.where("application = '00000'").select("position", "other_application")
+    assert_rows(of_first, list(enumerate(first_eleven))[1:])
+    assert_rows(find_communities(raw).groupBy("community").count(), [("00000", 20_000), ("other", 1)])
+    advice = recommend(raw).where("user_id = 4").select("position", "application")
+    assert_rows(advice, list(enumerate(first_eleven[:10], 1)))
+
+
+def test_a_long_gap_is_listed_by_several_tasks(spark):
+    hours = list_hours(frame(spark, [use("1970-01-01 00:00"), use()]))
+    assert _largest_task_share(hours.selectExpr("spark_partition_id() AS task")) < 0.5
+
+
+def test_rows_outside_the_panel_are_filtered_before_the_join(spark, nothing_fits, capsys):
+    raw = spark.range(30_000).toDF("user_id")
+    panel = raw.where("xxhash64(0, user_id) < -7e18 OR user_id < 50").selectExpr("*", "10 AS weight")
+    chosen = panel_activity(raw, frame(spark, panel.collect(), panel.schema))
+    assert re.search(r"Condition : .*xxhash64\(0, \w+#\d+L, 42\) <= -7", _plan(chosen, capsys))
+    assert_rows(chosen, panel)
+
+
 def test_a_hot_key_is_never_gathered(spark, nothing_fits):
     rows = spark.range(3000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id % 500) AS key")
 
@@ -87,7 +136,7 @@ def test_a_hot_key_is_never_gathered(spark, nothing_fits):
 def test_results_are_the_same_when_nothing_fits(spark, awkward_dir, nothing_fits):
     names = [
         *("trend_report", "trend_by_application", "category_trend_as_of", "user_profiles"),
-        *("usage_sessions", "app_switching", "app_affinity", "app_communities"),
+        *("usage_sessions", "app_switching", "app_affinity", "app_communities", "app_switch_rank"),
     ]
 
     def check(name: str) -> None:
