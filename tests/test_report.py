@@ -155,6 +155,7 @@ def test_a_refresh_under_another_lookup_equals_a_rebuild(spark, categories, tmp_
 
 
 def test_the_series_for_men_comes_from_one_of_two_reports(spark, categories):
-    english, french = (build_report(frame(spark, ACTIVITY), categories, s) for s in (ENGLISH, FRENCH))
+    rows = frame(spark, ACTIVITY)
+    english, french = (build_report(rows, categories, naming) for naming in (ENGLISH, FRENCH))
     series = series_of_men(english.union(french)).select("timestamp", "criterion")
     assert_rows(series, [(FIRST, "sexe"), (SECOND, "sexe")])

@@ -103,7 +103,8 @@ def test_applications_with_one_audience_are_never_paired(spark):
     assert closest.count() == 200_000
     of_first = closest.where("application = '00000'").select("position", "other_application")
     assert_rows(of_first, list(enumerate(first_eleven))[1:])
-    assert_rows(find_communities(raw).groupBy("community").count(), [("00000", 20_000), ("other", 1)])
+    sizes = find_communities(raw).groupBy("community").count()
+    assert_rows(sizes, [("00000", 20_000), ("other", 1)])
     advice = recommend(raw).where("user_id = 4").select("position", "application")
     assert_rows(advice, list(enumerate(first_eleven[:10], 1)))
 
@@ -115,7 +116,8 @@ def test_a_long_gap_is_listed_by_several_tasks(spark):
 
 def test_rows_outside_the_panel_are_filtered_before_the_join(spark, nothing_fits, capsys):
     raw = spark.range(30_000).toDF("user_id")
-    panel = raw.where("xxhash64(0, user_id) < -7e18 OR user_id < 50").selectExpr("*", "10 AS weight")
+    drawn = raw.where("xxhash64(0, user_id) < -7e18 OR user_id < 50")
+    panel = drawn.selectExpr("*", "10 AS weight")
     chosen = panel_activity(raw, frame(spark, panel.collect(), panel.schema))
     assert re.search(r"Condition : .*xxhash64\(0, \w+#\d+L, 42\) <= -7", _plan(chosen, capsys))
     assert_rows(chosen, panel)

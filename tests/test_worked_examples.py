@@ -211,8 +211,11 @@ FORTNIGHT = {
         for day, time in enumerate(times)
     ],
     "activity_2": [
-        use(None, user, who, "G", time)
-        for user, who, time in ((1, "-F", 10), (2, "-f", 30), (2, "-M", 2), (3, "-H", 2), (4, "-h", 9))
+        use(None, 1, "-F", "G", 10),
+        use(None, 2, "-f", "G", 30),
+        use(None, 2, "-M", "G", 2),
+        use(None, 3, "-H", "G", 2),
+        use(None, 4, "-h", "G", 9),
     ],
     "app_categories": [("A", "x"), ("B", "y"), ("C", "z"), ("E", "v")],
 }
@@ -269,6 +272,6 @@ def checks(spark, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("case", [*IN_THE_WEEK, *IN_THE_FORTNIGHT], ids=lambda case: case.split()[0])
+@pytest.mark.parametrize("case", [*IN_THE_WEEK, *IN_THE_FORTNIGHT])
 def test_a_job_gives_the_rows_worked_out_by_hand(checks, case):
     checks[case].result()
