@@ -73,7 +73,7 @@ def first_equal(*columns: np.ndarray) -> np.ndarray:
     """For each row of 64-bit columns, the number of the first row that is exactly equal to it.
 
     Sorting hashes with the row number in their low bits is several times faster than sorting
-    rows. The few rows that merely share a hash with an earlier one go round again.
+    rows. The few rows that merely share a hash with an earlier one are sorted again.
     """
     firsts = np.arange(len(columns[0]))
     row_mask = np.uint64((1 << len(firsts).bit_length()) - 1)

@@ -41,10 +41,10 @@ class Codec:
         split, transduce = regex.compile(self._pattern).findall, MergeTransducer(self._ranks).encode
 
         def encode(words: list[bytes]) -> list[bytes]:
-            # States hold no cycles, but their number would keep the collector busy half the time.
+            # States hold no cycles, but their number would keep the garbage collector busy.
             gc.disable()
             try:
-                pieces = (map(str.encode, split(word.decode())) for word in words)
+                pieces = (map(str.encode, split(word.decode(errors="replace"))) for word in words)
                 return [b"".join(map(transduce, some)) for some in pieces]
             finally:
                 gc.enable()

@@ -30,7 +30,7 @@ _CHARACTERS = {
     "exclamations": "!?",
     "line_ends": "\n",
 }
-_KINDS = np.array([[chr(byte) in kind for kind in _CHARACTERS.values()] for byte in range(256)], int)
+_KINDS = np.int64([[chr(byte) in kind for kind in _CHARACTERS.values()] for byte in range(256)])
 
 STATISTICS = ("log_words", "log_word_bytes", "brevity", "new_words", "new_pairs", *_CHARACTERS)
 
@@ -44,7 +44,7 @@ def _counts(text: bytes) -> tuple[int, ...]:
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:
-    """Sizes as logarithms, and shares as the arcsine of their root, which evens out their spread."""
+    """Sizes as logarithms, and shares as the arcsine of their root, to even out their spread."""
     counts = np.array([_counts(text) for text in each_text(texts)], float)
     size, words, new_words, new_pairs, *kinds = counts.reshape(-1, 4 + len(_CHARACTERS)).T
     shares = [
@@ -63,7 +63,7 @@ def _statistics_lists(texts: pa.Array) -> pa.Array:
 
 
 def text_statistics(text: str = "text") -> Column:
-    """The `STATISTICS` of a whole text as an array. They are always finite; null counts as empty."""
+    """The `STATISTICS` of a whole text as an array, always finite. Null counts as empty."""
     return arrow_column(_statistics_lists, "array<double>", text)
 
 

@@ -36,13 +36,15 @@ class Rule(NamedTuple):
     @property
     def vote(self) -> str:
         """SQL for 1, -1 or 0. A measure that is null abstains."""
-        measure = f"({self.measure})"
-        return f"CASE WHEN {measure} {self.bad} THEN -1 WHEN {measure} {self.good} THEN 1 ELSE 0 END"
+        value = f"({self.measure})"
+        return f"CASE WHEN {value} {self.bad} THEN -1 WHEN {value} {self.good} THEN 1 ELSE 0 END"
 
 
 RULES = (
     Rule("length", "n_words", ">= 50", "< 15"),
-    Rule("word_length", "try_divide(word_chars, n_words)", "BETWEEN 4 AND 8", "NOT BETWEEN 3 AND 10"),
+    Rule(
+        "word_length", "try_divide(word_chars, n_words)", "BETWEEN 4 AND 8", "NOT BETWEEN 3 AND 10"
+    ),
     Rule("symbols", "try_divide(n_symbols, n_words)", "< 0.03", "> 0.1"),
     Rule("letters", "try_divide(n_other_chars, word_chars)", "< 0.1", "> 0.2"),
     Rule("lettered_words", "try_divide(n_unlettered_words, n_words)", "< 0.05", "> 0.2"),
@@ -65,7 +67,7 @@ class VoteModel:
 
     @classmethod
     def expected(cls, rule_count: int) -> "VoteModel":
-        """What is believed beforehand: objections are reliable, but each rule sees one fault only."""
+        """What is believed beforehand: objections are reliable, but a rule sees only one fault."""
         return cls(0.8, (0.98,) * rule_count, (0.4,) * rule_count)
 
     @property
@@ -93,7 +95,8 @@ def _repeat_words() -> str:
     hashes = f"array_distinct(transform({places}, place -> xxhash64({window})))"
     entry = f"named_struct('wording', concat_ws(' ', {window}), 'place', place)"
     has_twin = "entry.wording IN (get(entries, nth - 1).wording, get(entries, nth + 1).wording)"
-    fresh = f"transform(starts, (start, nth) -> least({REPEAT_WINDOW}, start - get(starts, nth - 1)))"
+    since_last = "start - get(starts, nth - 1)"
+    fresh = f"transform(starts, (start, nth) -> least({REPEAT_WINDOW}, {since_last}))"
     covered = _let(
         "entries",
         f"sort_array(transform({places}, place -> {entry}))",

@@ -90,7 +90,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and of what they decode to."""
     encoded = encode_texts(
         read_corpus_table(spark, data_dir).select("doc_id", "text"), RANK_FILE, decode_again=True
     )

@@ -53,7 +53,7 @@ class Block:
         return room
 
     def locate(self, places: np.ndarray) -> tuple[dict[str, pa.Array], np.ndarray]:
-        """The `text_key`, `owner` and `offset` of bytes, and how far into their passage they are."""
+        """The `text_key`, `owner` and `offset` of bytes, and their depth in their passage."""
         numbers = np.searchsorted(self.bounds, places, side="right") - 1
         passages, depths = self.passages.take(numbers), places - self.bounds[numbers]
         names = {name: passages.field(name) for name in ("text_key", "owner")}
@@ -89,7 +89,7 @@ def _filled(pieces: Iterator[tuple[dict, bytes]], size: int) -> Iterator[list[tu
 def pack_blocks(passages: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """Pack `PASSAGES` of `length` bytes or more into blocks, in the order in which they come.
 
-    One that is too long is cut with an overlap, so that each string of `length` bytes is in one piece.
+    One that is too long is cut with an overlap, so each string of `length` bytes is in one piece.
     """
     schema = StructType.fromDDL(f"block long, size long, {PASSAGE_LIST}, data binary")
 

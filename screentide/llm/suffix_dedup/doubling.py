@@ -1,7 +1,7 @@
 """Distributed prefix doubling, with discarding.
 
 The rank of a suffix at some length is the first position at which its prefix of that length
-occurs. In each round Spark sorts (rank here, rank at an offset, position), and the first position
+occurs. In each pass Spark sorts (rank here, rank at an offset, position), and the first position
 of each equal pair is the rank at nearly twice the length. A suffix that has become unique is
 discarded (Dementiev and others, "Better external memory suffix array construction", 2008).
 
@@ -34,10 +34,10 @@ from screentide.llm.tasks import Batches, map_batches
 from screentide.operators.combining import stack
 from screentide.workspace import Store
 
-# The first round pairs two 64-bit words of the text, which are their own ranks.
+# The first pass pairs two 64-bit words of the text, which are their own ranks.
 FIRST_LENGTH = 16
 # It has a pair for every byte, so it is run in parts, each of which frees its disk for the next.
-FIRST_ROUND_PARTS = 4
+FIRST_PASS_PARTS = 4
 
 # The lag of a suffix whose prefix occurs once, or runs out of its passage.
 _DISCARDED = -1
@@ -107,7 +107,7 @@ def _word_pairs(block: Block, wanted: np.ndarray | bool = True) -> _Pairs:
 def _send_word_pairs(batches: Batches, part: int, buckets: int) -> Batches:
     for block in each_block(batches):
         byte_sums = sum(np.roll(block.data, -shift) for shift in range(0, FIRST_LENGTH, 3))
-        pairs = _word_pairs(block, byte_sums % FIRST_ROUND_PARTS == part).distinct()
+        pairs = _word_pairs(block, byte_sums % FIRST_PASS_PARTS == part).distinct()
         records = np.rec.fromarrays([pairs.left, pairs.right, pairs.places], _WORD_PAIR)
         yield send(block.number, (scramble(pairs.right, pairs.left) >> 24) % buckets, records)
 
@@ -119,7 +119,8 @@ def _rank_bucket(packets: pa.Table) -> pa.Table:
     firsts = first_equal(pairs["left"].copy(), pairs["right"].copy())
     shared = np.flatnonzero(has_equal(firsts))
     lags = positions[shared] - positions[firsts[shared]]
-    return pa.table(send(0, blocks[shared], np.rec.fromarrays([pairs["place"][shared], lags], _LAG)))
+    records = np.rec.fromarrays([pairs["place"][shared], lags], _LAG)
+    return pa.table(send(0, blocks[shared], records))
 
 
 def _gather_lags(packets: pa.Table) -> pa.Table:
@@ -137,9 +138,9 @@ def _enter_first_ranks(row: pa.Table, answers: pa.Table) -> pa.Table:
     return _ranked_row(block, lags)
 
 
-def _first_round(blocks: DataFrame, bucket_records: int, store: Store) -> DataFrame:
-    """Rank all suffixes by `FIRST_LENGTH` bytes. The pairs travel in packets and meet in buckets."""
-    buckets = total_bytes(blocks) // (FIRST_ROUND_PARTS * bucket_records) + 1
+def _first_pass(blocks: DataFrame, bucket_records: int, store: Store) -> DataFrame:
+    """Rank all suffixes by `FIRST_LENGTH` bytes. Pairs travel in packets and meet in buckets."""
+    buckets = total_bytes(blocks) // (FIRST_PASS_PARTS * bucket_records) + 1
     answers = stack(
         store(
             map_batches(blocks, partial(_send_word_pairs, part=part, buckets=buckets), PACKETS)
@@ -148,7 +149,7 @@ def _first_round(blocks: DataFrame, bucket_records: int, store: Store) -> DataFr
             .groupBy("destination")
             .applyInArrow(_gather_lags, "block long, lags binary")
         )
-        for part in range(FIRST_ROUND_PARTS)
+        for part in range(FIRST_PASS_PARTS)
     )
     by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return by_block.applyInArrow(_enter_first_ranks, _RANKED)
@@ -165,7 +166,7 @@ def _open_pairs(block: Block, offset: int) -> tuple[np.ndarray, _Pairs]:
     return lags, _Pairs(places, positions - lags[places], positions + offset - further[places])
 
 
-def _next_round(ranked: DataFrame, offset: int) -> DataFrame:
+def _next_pass(ranked: DataFrame, offset: int) -> DataFrame:
     """Rank the remaining suffixes by `offset` more bytes."""
 
     def emit_pairs(batches: Batches) -> Batches:
@@ -183,7 +184,7 @@ def _next_round(ranked: DataFrame, offset: int) -> DataFrame:
     same_pair = "OVER (PARTITION BY left_rank, right_rank)"
     reranked = (
         map_batches(ranked, emit_pairs, _RANK_PAIRS)
-        .selectExpr("position", f"min(position) {same_pair} AS rank", f"count(*) {same_pair} AS ties")
+        .selectExpr("*", f"min(position) {same_pair} AS rank", f"count(*) {same_pair} AS ties")
         .where("ties > 1")
         .selectExpr(
             f"shiftright(position, {PLACE_BITS}) AS block",
@@ -204,15 +205,17 @@ def _emit_repeats(batches: Batches) -> Batches:
         yield runs.filter(lags > depths)
 
 
-def repeated_strings(blocks: DataFrame, length: int, bucket_records: int, store: Store) -> DataFrame:
+def repeated_strings(
+    blocks: DataFrame, length: int, bucket_records: int, store: Store
+) -> DataFrame:
     """The strings of `length` bytes that an earlier passage of the stored blocks holds too.
 
     A row stands for so many `strings` that start one after the other from `offset` of a text. They
     first occurred, likewise one after the other, from the position `first_seen`.
     """
-    ranked, reached = store(_first_round(blocks, bucket_records, store)), FIRST_LENGTH
+    ranked, reached = store(_first_pass(blocks, bucket_records, store)), FIRST_LENGTH
     while reached < length and not ranked.isEmpty():
         # The halves overlap by a byte or more, so a pair never joins two passages.
         offset = min(reached - 1, length - reached)
-        ranked, reached = store(_next_round(ranked, offset)), reached + offset
+        ranked, reached = store(_next_pass(ranked, offset)), reached + offset
     return map_batches(ranked, _emit_repeats, _REPEATS)

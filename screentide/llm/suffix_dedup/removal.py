@@ -14,7 +14,7 @@ from screentide.llm.tasks import Batches, arrow_column, map_batches, unwrap
 from screentide.operators.combining import join_lookup
 from screentide.workspace import materialize, scratch, shuffles_released
 
-# The bytes in a block and the records in a bucket. A task needs about a hundred times as much memory.
+# The bytes in a block and the records in a bucket. A task needs some 100 bytes for each.
 BLOCK_BYTES = 1 << 19
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -50,7 +50,8 @@ def _merged_spans(repeats: DataFrame, blocks: DataFrame, length: int) -> DataFra
             f"if(end >= lead(start) {in_order}, NULL, end) AS closing",
         )
         .groupBy("text_key")
-        .agg(*named(start="sort_array(collect_list(opening))", end="sort_array(collect_list(closing))"))
+        .agg(*named(openings="collect_list(opening)", closings="collect_list(closing)"))
+        .selectExpr("text_key", "sort_array(openings) AS start", "sort_array(closings) AS end")
         .selectExpr("text_key", "arrays_zip(start, end) AS spans")
     )
 
@@ -81,7 +82,7 @@ def _judge_texts(rows: DataFrame, length: int, block_bytes: int) -> DataFrame:
 def _with_spans(documents: DataFrame, length: int, name: str, text: str, block_bytes: int):
     """Each document as a `row`, with its `spans`."""
     if not FIRST_LENGTH <= length <= block_bytes <= LARGEST_BLOCK:
-        raise ValueError(f"{FIRST_LENGTH} <= min_bytes <= block_bytes <= {LARGEST_BLOCK} must hold.")
+        raise ValueError(f"Keep {FIRST_LENGTH} <= min_bytes <= block_bytes <= {LARGEST_BLOCK}.")
     name, content = f"bigint(row.{quoted(name)})", f"binary(row.{quoted(text)})"
     rows = documents.selectExpr("struct(*) AS row")
     verdicts = _judge_texts(rows.select(named(id=name, content=content)), length, block_bytes)

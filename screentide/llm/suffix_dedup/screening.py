@@ -1,7 +1,7 @@
 """Setting aside the text that cannot repeat, before any suffix is sorted.
 
 Each string of the minimum length is represented by the smallest hash among its shorter substrings,
-its anchor. Equal strings have equal anchors, so a string whose anchor occurs nowhere else is unique.
+its anchor. Equal strings have equal anchors, so a string whose anchor occurs only once is unique.
 About ten neighbouring strings share an anchor, which makes this ten times cheaper than ranking
 them. A hash collision only lets more text through: nothing here decides what is removed.
 """
@@ -116,7 +116,9 @@ def _cut_out(row: pa.Table, packets: pa.Table, length: int) -> pa.Table:
     return pa.table({**block.locate(starts)[0], "content": pa.array(contents, pa.binary())})
 
 
-def suspect_passages(blocks: DataFrame, length: int, bucket_records: int, store: Store) -> DataFrame:
+def suspect_passages(
+    blocks: DataFrame, length: int, bucket_records: int, store: Store
+) -> DataFrame:
     """`PASSAGES` of the stored blocks that hold every occurrence of every repeated string."""
     buckets = total_bytes(blocks) // ((_CONTENDERS + 1) // 2 * bucket_records) + 1
     anchors = map_batches(blocks, partial(_announce, length=length, buckets=buckets), PACKETS)

@@ -88,7 +88,7 @@ def _adjoining(entries: Iterator[dict]) -> Iterator[list[dict]]:
 
 
 def fetch(index: pa.RecordBatch) -> Iterator[list[tuple[dict, bytes]]]:
-    """Rows with a `path`, `offset` and `length`, each with those bytes, in groups of bounded size."""
+    """Rows with a `path`, `offset` and `length`, each with those bytes, in bounded groups."""
     for path, entries in groupby(index.to_pylist(), itemgetter("path")):
         with open_for_reading(path) as file:
             for run in _adjoining(entries):

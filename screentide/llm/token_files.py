@@ -16,7 +16,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain, count
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -91,8 +91,8 @@ class _Encoder:
         encode = partial(self.load().encode_batch_fast, add_special_tokens=False)
 
         def packed(texts: list[bytes]) -> Iterator[bytes]:
-            for start in range(0, len(texts), 1024):
-                for encoding in encode([text.decode() for text in texts[start : start + 1024]]):
+            for some in batched(texts, 1024):
+                for encoding in encode([text.decode(errors="replace") for text in some]):
                     yield array("i", encoding.ids).tobytes()
 
         return WordCache(packed, by_word=_splits_into_words(json.loads(self._definition)))
@@ -138,7 +138,7 @@ def _write_files(
     batches: Batches, encoder: Broadcast[_Encoder], folder: str, end_id: int, width: int, most: int
 ) -> Batches:
     documents = _encoded(batches, encoder.value, end_id, width)
-    for place, first in zip(count(), documents):
+    for place, first in enumerate(documents):
         name = task_files.new_file_name(".tokens.zst")
         written, tokens = _write_file(f"{folder}/{name}", chain([first], documents), width, most)
         row = {"file": name, "task": TaskContext.get().partitionId(), "place": place}
@@ -219,8 +219,8 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
 
     `start` is the number of tokens in all documents before it.
     """
-    files = task_files.one_task_each(task_files.read_manifest(spark, folder).select("path", "start"))
-    return map_batches(files, _seek_tables, f"{_PLACE}, {_FRAME}")
+    files = task_files.read_manifest(spark, folder).select("path", "start")
+    return map_batches(task_files.one_task_each(files), _seek_tables, f"{_PLACE}, {_FRAME}")
 
 
 def _token_ids(entry: dict, frame: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:

@@ -51,7 +51,7 @@ class MergeTransducer:
         return number
 
     def _merged(self, data: bytes) -> list[bytes]:
-        """The definition that is compiled: join the leftmost neighbours of lowest rank, and repeat."""
+        """What is being compiled: join the leftmost neighbours of lowest rank, and repeat."""
         ranks, parts = self._ranks, [_BYTES[byte] for byte in data]
         while merges := [
             (ranks[joined], place)

@@ -19,7 +19,7 @@ _AFTER_FIRST_BYTE: dict[int, State] = {
 
 
 class Utf8Stream:
-    """Gives out each character as soon as its last byte has come. Ill-formed bytes become U+FFFD."""
+    """Gives out each character once its last byte has come. Ill-formed bytes become U+FFFD."""
 
     def __init__(self) -> None:
         self._held = b""

@@ -158,7 +158,7 @@ def _heads(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def _rewrite(stream: BinaryIO, archive: pa.NativeFile, level: int) -> Iterator[dict]:
-    """Copy each record into a member of its own, a megabyte at a time, and yield its index entry."""
+    """Copy each record into a member of its own, a megabyte at a time, and yield its entry."""
     for head in _heads(stream):
         fields, offset = _fields(head), archive.tell()
         if not fields.get("content-length", "").isdecimal():
@@ -216,7 +216,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per normalised record: `path`, `offset`, `length`, `record_type`, `record_id`, `url`."""
+    """A row per record: `path`, `offset`, `length`, `record_type`, `record_id`, `url`."""
     files = task_files.files_folder(spark, folder)
     entries = spark.read.schema(_INDEX).json(files, pathGlobFilter=f"*{_SIDECAR}")
     committed = task_files.read_manifest(spark, folder).select("file", "path")

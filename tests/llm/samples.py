@@ -30,7 +30,7 @@ ODD_DOCUMENTS = [
     (3, " \t\n\x0b\x0c\r "),
     (4, "one"),
     (5, "Two WORDS"),
-    (6, "É é 漢字 🙂🙂 \x00\x1c\x85 it's we'll 12³ <|endoftext|>  \n\n end� "),
+    (6, "É\u00a0é\u2003漢字 🙂🙂 \x00\x1c\x85 it's we'll 12³ <|endoftext|>  \n\n end\ufffd "),
     (7, prose(80, 1)),
     (7, prose(80, 1)),
     (7, prose(60, 2)),

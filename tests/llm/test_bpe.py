@@ -19,7 +19,7 @@ from screentide.llm.word_cache import SPLIT_PATTERN, read_vocabulary
 from tests.comparing import frame
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, table_rows
 
-TRICKY_TEXT = st.text(" \t\n\r\x0b\x1c\x85\xa0   　'sltaéà1.!漢🙂") | st.text()
+TRICKY_TEXT = st.text(" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u205f\u3000'sltaéà1.!漢🙂") | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +89,7 @@ def test_ids_that_spell_nothing_are_replaced(spark, library):
     letter, first_byte = map(library.encode_single_token, (b"a", b"\xc3"))
     lists = [(None,), ([],), ([letter, None, -1, 10**9, first_byte],)]
     decoded = decode_tokens(frame(spark, lists, "token_ids array<int>"), RANK_FILE)
-    assert bag(decoded.select("decoded")) == bag([("",), ("",), ("a" + 4 * "�",)])
+    assert bag(decoded.select("decoded")) == bag([("",), ("",), ("a" + 4 * "\ufffd",)])
 
 
 def test_no_documents_give_no_rows(spark):

@@ -1,4 +1,4 @@
-"""Snapshot collapse against a comparison of every pair. All chat turns are made up for the tests."""
+"""Snapshot collapse against a comparison of every pair. All turns are made up for the tests."""
 
 import random
 import re

@@ -7,7 +7,7 @@ from tests.comparing import frame
 from tests.llm.samples import ODD_DOCUMENTS, bag, table_rows
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir, tmp_path, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path, monkeypatch):
     texts = dict(table_rows(small_dir, "documents", "doc_id", "text"))
     labels = dict(table_rows(small_dir, "labels", "doc_id", "quality"))
     one, other = [texts[i] for i in sorted(labels) if labels[i] and len(texts[i]) > 2000][:2]
@@ -34,7 +34,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir,
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     tokens = corpus_pipeline.run(spark, str(tmp_path))
 
-    good, unique, shortened = (dict(rows.select("doc_id", "text").collect()) for rows in inputs[1:4])
+    good, unique, shortened = (dict(docs["doc_id", "text"].collect()) for docs in inputs[1:4])
     assert {1000, 1001, *(i for i in labels if labels[i])} <= good.keys()
     assert 1002 not in good
     assert 1000 not in unique

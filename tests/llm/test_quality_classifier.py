@@ -21,7 +21,7 @@ LABELS = "doc_id long, quality int"
 def test_scores_follow_from_the_shrunk_gaussians(spark):
     chance = np.random.default_rng(0)
     size = len(STATISTICS)
-    clouds = [chance.standard_normal((rows, size)) @ chance.random((size, size)) for rows in (99, 299)]
+    clouds = [chance.standard_normal((n, size)) @ chance.random((size, size)) for n in (99, 299)]
     rows = [(point.tolist(), label) for label, cloud in enumerate(clouds) for point in cloud]
     model = fit_discriminant(frame(spark, rows, EXAMPLES), pooling=0.3, shrinkage=0.2)
 

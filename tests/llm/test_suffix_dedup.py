@@ -50,7 +50,8 @@ def test_spans_are_exact_across_blocks_and_odd_rows(spark, length, block_bytes):
     table = documents(spark, rows).selectExpr("*", "1 AS repeated_spans")
     found = find_repeats(table, length, block_bytes=block_bytes).collect()
     expected = [(*row, spans) for row, spans in zip(rows, every_string(rows, length))]
-    assert bag((r.doc_id, r.text, tuple(map(tuple, r.repeated_spans))) for r in found) == bag(expected)
+    spanned = [(row.doc_id, row.text, tuple(map(tuple, row.repeated_spans))) for row in found]
+    assert bag(spanned) == bag(expected)
 
 
 def test_the_query_has_the_digests_of_the_exact_spans(spark, small_dir):
@@ -62,7 +63,8 @@ def test_the_query_has_the_digests_of_the_exact_spans(spark, small_dir):
         return size, size - len(data), len(spans), sha256(data).hexdigest()
 
     rows = table_rows(small_dir, "documents", "doc_id", "text")
-    expected = [(i, *digests(text, spans)) for (i, text), spans in zip(rows, every_string(rows, 50))]
+    exact = zip(rows, every_string(rows, 50))
+    expected = [(doc_id, *digests(text, spans)) for (doc_id, text), spans in exact]
     assert bag(repeated_passages(spark, small_dir)) == bag(expected)
 
 

@@ -39,7 +39,8 @@ def test_odd_documents_come_back_in_order_from_ordinary_zstandard_files(
     settings["pre_tokenizer"]["add_prefix_space"] = prefix_space
     file, folder = tmp_path / "tokenizer.json", f"{tmp_path}/tokens"
     file.write_text(json.dumps(settings))
-    write_token_files(documents(spark, ODD_DOCUMENTS), folder, str(file), end_id, documents_per_file=2)
+    table = documents(spark, ODD_DOCUMENTS)
+    write_token_files(table, folder, str(file), end_id, documents_per_file=2)
 
     index = read_token_index(spark, folder)
     rows = sorted(read_token_ids(index).collect(), key=lambda row: row.start)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from screentide.equivalents import equivalent_sql
+from screentide.llm.__main__ import main
 from screentide.llm.queries import archived_pages
 from screentide.llm.warc import normalise_archives, read_index, read_records, write_archives
 from tests.comparing import assert_matches_sql, frame
@@ -31,7 +32,8 @@ PAGES = [
 
 # An archive of another writer, made up for the test.
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\ncontent-length: 3\r\n\r\n\xff\x00\n\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\ncontent-length: 3\r\n\r\n"
+    b"\xff\x00\n\r\n\r\n"
     b"WARC/1.0\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
 )
 
@@ -40,8 +42,11 @@ def _content(path: str) -> bytes:
     return Path(path.removeprefix("file:")).read_bytes()
 
 
-def test_sample_pages_equal_the_statement(spark, small_dir):
-    assert_matches_sql(archived_pages(spark, small_dir), equivalent_sql("archived_pages"), small_dir)
+def test_sample_pages_archived_by_the_command_line_equal_the_statement(spark, small_dir, tmp_path):
+    main(f"archived_pages --data {small_dir} --target {tmp_path} --output {tmp_path}/out".split())
+    assert list(tmp_path.glob("files/*.warc.gz.index.jsonl"))
+    result = spark.read.parquet(f"{tmp_path}/out")
+    assert_matches_sql(result, equivalent_sql("archived_pages"), small_dir)
 
 
 def test_odd_pages_equal_the_statement(spark, tmp_path):
@@ -82,7 +87,8 @@ def test_foreign_archives_are_read_whether_compressed_or_not(spark, tmp_path):
     paths = [(f"{tmp_path}/plain",), (f"{tmp_path}/packed",), (f"{tmp_path}/packed",), (None,)]
     index = normalise_archives(frame(spark, paths, "path string"), f"{tmp_path}/split")
     records = read_records(index).selectExpr("headers['warc-type']", "headers.note", "payload")
-    assert bag(records) == bag(2 * [("warcinfo", "one two", b"\xff\x00\n"), ("metadata", None, b"")])
+    expected = [("warcinfo", "one two", b"\xff\x00\n"), ("metadata", None, b"")]
+    assert bag(records) == bag(2 * expected)
 
 
 def test_an_archive_that_is_cut_off_is_refused_by_name(spark, tmp_path):
