@@ -7,8 +7,8 @@ copies (Deville and Tillé, "Unequal probability sampling without replacement th
 method", 1998). The other meets the next document.
 
 Each source is dealt into leaves of bounded size. A leaf ends with one fractional document at most,
-and these meet in a reduction tree. Only the last one is rounded alone, so a source misses its
-target by less than the size of one document.
+and these meet in a reduction tree. Only the last one is rounded alone, to the nearest number, so a
+source misses its target by half the size of one document at most.
 """
 
 import math
@@ -129,8 +129,7 @@ def _round_in_tree(rows: DataFrame, leaves: int, fan_in: int) -> DataFrame:
         settled.append(rows.where("copies % 1 = 0"))
         rows = rows.where("copies % 1 != 0").withColumn("node", *named(node=f"node DIV {fan_in}"))
         leaves = math.ceil(leaves / fan_in)
-    whole = f"floor(copies) + int({_uniform(-1)} < copies % 1)"
-    return stack([*settled, rows]).withColumn("copies", *named(copies=whole))
+    return stack([*settled, rows]).withColumn("copies", *named(copies="floor(copies + 0.5)"))
 
 
 def _planned(

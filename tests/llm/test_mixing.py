@@ -28,7 +28,7 @@ def _assert_near_targets(plan) -> None:
         sizes, copies, target = rows["size"], rows["copies"], rows["target"].iloc[0]
         expected = target / max(sizes.sum(), 1)
         assert (rows["source_size"] == sizes.sum()).all()
-        assert abs((sizes * copies).sum() - target) <= sizes.max()
+        assert abs((sizes * copies).sum() - target) <= sizes.max() / 2
         assert copies[sizes > 0].between(math.floor(expected), min(math.ceil(expected), 3)).all()
         assert not copies[sizes == 0].any()
 
