@@ -21,12 +21,16 @@ from screentide.workspace import fresh_folder
 # How much text a task works on at a time, however large the batches that Spark hands it.
 SLICE_BYTES = 2 << 20
 
+# Spark's default of 64 MB is held several times over by each task, outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * SLICE_BYTES
+
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import the library. One that was submitted as a zip is there already."""
     source = Path(screentide.__file__).parent
     if spark.sparkContext in _supplied or not source.is_dir():
@@ -42,17 +46,24 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the session has chosen their size."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def arrow_column(function: Callable[..., pa.Array], kind: str, *columns: str) -> Column:
     """A column of type `kind` that a function of this package computes from Arrow arrays."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     udf = F.arrow_udf(lambda *arrays: function(*arrays), kind)
     return udf(*(F.col(quoted(name)) for name in columns))
 
