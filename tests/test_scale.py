@@ -7,6 +7,7 @@ import pytest
 
 from screentide.catalog import jobs
 from screentide.equivalents import equivalent_sql
+from screentide.operators import graph
 from screentide.operators.combining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_lookup
 from screentide.operators.skew import by_key_size
 from screentide.plans.audience.affinity import closest_audiences, find_communities
@@ -15,6 +16,7 @@ from screentide.plans.models.recommendations import recommend
 from screentide.plans.quality.exports import list_hours
 from screentide.plans.report.analysis import read_report, series_of
 from screentide.plans.report.trend import trend_report
+from screentide.workspace import materialize
 from tests.comparing import assert_matches_sql, assert_rows, frame, use
 
 JOBS = jobs()
@@ -109,6 +111,21 @@ def test_applications_with_one_audience_are_never_paired(spark):
     assert_rows(advice, list(enumerate(first_eleven[:10], 1)))
 
 
+def test_large_edge_tables_are_shuffled_only_once(spark, nothing_fits, capsys, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(_plan(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", noted)
+    edges = frame(spark, [("a", "b", 1), ("b", "a", 1)], "source string, target string, weight int")
+    graph.page_rank(edges, tolerance=1)
+    steps = plans[-1].split("\n\n")[0].splitlines()
+    scans = [line for line, step in enumerate(steps) if "InMemoryTableScan" in step]
+    assert scans and not any("Exchange" in steps[line - 1] for line in scans)
+
+
 def test_a_long_gap_is_listed_by_several_tasks(spark):
     hours = list_hours(frame(spark, [use("1970-01-01 00:00"), use()]))
     assert _largest_task_share(hours.selectExpr("spark_partition_id() AS task")) < 0.5
