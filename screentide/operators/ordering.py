@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame
 
 from screentide.functions.expressions import listed, named, quoted
 from screentide.operators.combining import join_on
-from screentide.workspace import materialize
+from screentide.workspace import Store, materialize
 
 # How many neighbouring whole numbers share a block in `cumulative_counts`.
 VALUES_PER_BLOCK = 4096
 
 
-def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_range_blocks(
+    rows: DataFrame, order: Sequence[str], store: Store = materialize
+) -> DataFrame:
     """Add `block`, which cuts the order into even stretches whatever the distribution of keys.
 
     The cuts come from a sample, so the result is stored to give every reader the same ones.
     """
     ranged = rows.repartitionByRange(*order)
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS block"))
+    return store(ranged.selectExpr("*", "spark_partition_id() AS block"))
 
 
 def trailing_mean(
