@@ -5,7 +5,7 @@ from pyspark.sql.types import DateType, StringType
 
 from screentide.catalog import job
 from screentide.functions.calendar import PARIS
-from screentide.functions.expressions import present
+from screentide.functions.expressions import named, present
 from screentide.operators.cleaning import with_local_day
 from screentide.operators.ordering import greatest_per_key
 from screentide.plans import inputs
@@ -13,13 +13,33 @@ from screentide.schemas import ACTIVITY, ACTIVITY_KEY, FEED, FEED_PRECEDENCE, ex
 from screentide.sources.days import days_in
 from screentide.sources.tables import read_table
 from screentide.sources.versioned import Step, VersionedTable
-from screentide.workspace import fresh_folder, materialize
+from screentide.workspace import fresh_folder, scratch
 
 
-def _winners(rivals: DataFrame) -> DataFrame:
-    """Each key's latest delivery. An exported row has none, so it loses and leaves `updated`."""
-    action = "if(every(action = 'inserted'), 'inserted', 'updated')"
-    return greatest_per_key(rivals, [*ACTIVITY_KEY, "day"], FEED_PRECEDENCE, action=action)
+def _changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deliveries that are newer than what is stored for their key, with their `action`.
+
+    One left join marks them, for which the stored rows' values are not read. An exported row has
+    no delivery, so it is older than any.
+    """
+    held = (
+        stored.where(present(*ACTIVITY_KEY))
+        .groupBy(*ACTIVITY_KEY)
+        # A key has either exported rows or one delivery, so the maxima are those of one row.
+        .agg(
+            *named(
+                held_at="max(received_at)",
+                held_id="max(delivery_id)",
+                exported="any(action != 'inserted')",
+            )
+        )
+    )
+    newer = "received_at > held_at OR received_at = held_at AND delivery_id > held_id"
+    return (
+        latest.join(held, list(ACTIVITY_KEY), "left")
+        .where(f"held_id IS NULL OR {newer}")
+        .selectExpr(*latest.columns, "if(exported, 'updated', 'inserted') AS action")
+    )
 
 
 class ActivityTable:
@@ -48,14 +68,15 @@ class ActivityTable:
         self._rows.append(rows, Step("exports"))
 
     def merge(self, feed: DataFrame) -> None:
-        """Let each key's latest delivery replace its stored rows, redoing only the feed's days."""
+        """Let each key's latest delivery replace its stored rows, redoing only days that change."""
         self._rejected.append(feed.where(f"NOT {present(*ACTIVITY_KEY)}").distinct())
         offered = with_local_day(feed.where(present(*ACTIVITY_KEY)), self._zone)
-        latest = materialize(_winners(offered.selectExpr("*", "'inserted' AS action")))
-        stored = self._rows.read(days_in(latest))
-        contested = stored.join(latest, list(ACTIVITY_KEY), "semi")
-        untouched = stored.join(latest, list(ACTIVITY_KEY), "anti")
-        self._rows.replace(untouched.unionByName(_winners(latest.unionByName(contested))))
+        latest = greatest_per_key(offered, [*ACTIVITY_KEY, "day"], FEED_PRECEDENCE)
+        with scratch(feed.sparkSession) as store:
+            changes = store(_changes(latest, self._rows.read(days_in(offered))))
+            if days := days_in(changes):
+                untouched = self._rows.read(days).join(changes, list(ACTIVITY_KEY), "anti")
+                self._rows.replace(untouched.unionByName(changes))
 
     def read(self) -> DataFrame:
         """The current activity rows with their `action`."""
