@@ -16,6 +16,7 @@ class Folder:
         self._files = self._path_class(path).getFileSystem(context._jsc.hadoopConfiguration())
         # The full form, which is the same however the path was written.
         self.path: str = self._files.makeQualified(self._path_class(path)).toString()
+        self._made: set[str] = set()
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -50,8 +51,15 @@ class Folder:
         """Make a subfolder and return its path. Fails if it exists."""
         if self.exists(name) or not self._files.mkdirs(self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
+        self._made.add(name)
         return f"{self.path}/{name}"
 
+    def remove_if_made_here(self, name: str) -> None:
+        """Remove a subfolder that this very object created. Any other is left as it is."""
+        if name in self._made:
+            self._files.delete(self._at(name), True)
+            self._made.remove(name)
+
     @contextmanager
     def temporary_subfolder(self, keep_on_failure: bool = False) -> Iterator[str]:
         """Make a subfolder under a new name, and remove it when the block ends."""
@@ -62,7 +70,7 @@ class Folder:
             keep = False
         finally:
             if not keep:
-                self._files.delete(self._at(name), True)
+                self.remove_if_made_here(name)
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. Fails if it exists."""
