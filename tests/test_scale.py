@@ -16,8 +16,10 @@ from screentide.plans.models.recommendations import recommend
 from screentide.plans.quality.exports import list_hours
 from screentide.plans.report.analysis import read_report, series_of
 from screentide.plans.report.trend import trend_report
+from screentide.schemas import FEED
+from screentide.streaming import followups
 from screentide.workspace import materialize
-from tests.comparing import assert_matches_sql, assert_rows, frame, use
+from tests.comparing import assert_matches_sql, assert_rows, at, frame, use
 
 JOBS = jobs()
 
@@ -126,6 +128,23 @@ def test_large_edge_tables_are_shuffled_only_once(spark, nothing_fits, capsys, m
     assert scans and not any("Exchange" in steps[line - 1] for line in scans)
 
 
+def test_follow_ups_find_stored_rows_without_copying_their_owners(
+    spark, nothing_fits, tmp_path, capsys, monkeypatch
+):
+    plans, match = [], followups.with_next_event
+
+    def noted(waiting, *others):
+        plans.append(_plan(waiting, capsys))
+        return match(waiting, *others)
+
+    monkeypatch.setattr(followups, "with_next_event", noted)
+    live = followups.NotificationFollowups(spark, str(tmp_path))
+    for number in (1, 2):
+        ignored = (number, at("2023-10-02 23:00"), *use(counters=(0, 1, 0)))
+        live.take_batch(frame(spark, [ignored], FEED))
+    assert "LeftSemi" in plans[-1] and "Generate" not in _operators(plans[-1])
+
+
 def test_a_long_gap_is_listed_by_several_tasks(spark):
     hours = list_hours(frame(spark, [use("1970-01-01 00:00"), use()]))
     assert _largest_task_share(hours.selectExpr("spark_partition_id() AS task")) < 0.5
@@ -156,6 +175,7 @@ def test_results_are_the_same_when_nothing_fits(spark, awkward_dir, nothing_fits
     names = [
         *("trend_report", "trend_by_application", "category_trend_as_of", "user_profiles"),
         *("usage_sessions", "app_switching", "app_affinity", "app_communities", "app_switch_rank"),
+        *("upsert_activity", "erase_lapsed_users"),
     ]
 
     def check(name: str) -> None:
