@@ -3,16 +3,22 @@
 Unit vectors with a cosine of `t` or more lie within a squared distance of `2 - 2t`. A rotation
 keeps that distance, and it is the sum over any split of the coordinates into blocks. So in some
 block, a linked pair stays within that block's proportional share. Each block is range-joined under
-its share on a grid, and the candidates are verified on the original vectors. No link is missed.
+its share, and the candidates are verified on the original vectors. No link is missed.
+
+Spark deals the vectors into tiles of bounded size, and a task range-joins its tile by halving it
+into boxes. Vectors can also be placed on a grid in each block first, so that only neighbouring cells
+share tiles. That takes a copy for every block and cell, so it is done where it shuffles fewer rows.
 
 A pair belongs to the first block that finds it, so tasks can count links and never emit them.
 They all agree on that block, because its coordinates are whole numbers and their sums are exact.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +37,18 @@ _UNIT = 1 << 22
 # A grid cell is named by one byte for each of at most seven axes.
 _MOST_AXES = 7
 _NARROWEST_CELL = _UNIT // 64
+# Stands for the block of a tile that is on no grid, and so serves all blocks.
+_EVERY_BLOCK = -1
+# A box is halved until it has no more pairs than this to measure.
+_PAIRS_AT_ONCE = 1 << 18
 
 _PLACES = "places array<struct<block: int, cell: long, home: boolean>>"
 _CELL = ("label", "dimensions", "block", "cell")
 _TILE_RESULT = "node long, leader long, links long"
 
+# A matrix that marks pairs, with the vectors that its rows and its columns stand for.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @cache
 def _rotation(dimensions: int, seed: int) -> np.ndarray:
@@ -64,7 +77,8 @@ class _Subspaces:
         # The three roundings lengthen a distance by less than three steps for each dimension.
         reach = math.sqrt(2 - 2 * self.threshold) * _UNIT + 4 * dimensions
         blocks = np.array_split(rotated, min(self.blocks, dimensions), axis=1)
-        return [(block, reach**2 * block.shape[1] / dimensions) for block in blocks]
+        per_axis = math.ceil(reach**2 / dimensions)
+        return [(np.ascontiguousarray(block), per_axis * block.shape[1]) for block in blocks]
 
 
 def _cells(points: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,81 +111,146 @@ def _places(vectors: pa.ListArray, subspaces: _Subspaces, axes: int) -> list[pa.
 
 
 def _within(points: np.ndarray, budget: float, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    halves = np.square(points).sum(axis=1) / 2
-    products = points[left] @ points[right].T
-    products -= halves[right]
-    return products >= (halves[left] - math.ceil(budget) / 2)[:, None]
+    own, others = points[left], points[right]
+    products = own @ others.T
+    products -= np.einsum("ij,ij->i", others, others) / 2
+    return products >= (np.einsum("ij,ij->i", own, own)[:, None] - budget) / 2
 
 
-def _narrowed(pairs: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+def _narrowed(pairs: np.ndarray, left: np.ndarray, right: np.ndarray) -> _Pairs:
     """The same pairs, without the vectors that are in none."""
     rows, columns = pairs.any(axis=1), pairs.any(axis=0)
     return pairs[rows][:, columns], left[rows], right[columns]
 
 
+def _halves(points: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+    """The chosen points, cut across the axis along which they spread most."""
+    own = points[chosen]
+    return np.array_split(chosen[np.argsort(own[:, own.var(axis=0).argmax()])], 2)
+
+
+def _range_join(
+    points: np.ndarray, budget: float, left: np.ndarray, right: np.ndarray
+) -> Iterator[_Pairs]:
+    """The pairs of two disjoint sets within `budget`. A set meets only what is near its box."""
+    own, others = points[left], points[right]
+    gaps = others - others.clip(own.min(axis=0), own.max(axis=0))
+    right = right[np.einsum("ij,ij->i", gaps, gaps) <= budget]
+    if len(left) * len(right) > _PAIRS_AT_ONCE:
+        smaller, larger = sorted((left, right), key=len)
+        for half in _halves(points, larger):
+            yield from _range_join(points, budget, half, smaller)
+    elif len(right):
+        yield _within(points, budget, left, right), left, right
+
+
+def _self_range_join(points: np.ndarray, budget: float, chosen: np.ndarray) -> Iterator[_Pairs]:
+    """The pairs of one set within `budget`, each once."""
+    if len(chosen) ** 2 <= _PAIRS_AT_ONCE:
+        yield np.triu(_within(points, budget, chosen, chosen), 1), chosen, chosen
+        return
+    halves = _halves(points, chosen)
+    yield from _range_join(points, budget, *halves)
+    for half in halves:
+        yield from _self_range_join(points, budget, half)
+
+
+def _links(tile: pa.Table, subspaces: _Subspaces) -> Iterator[_Pairs]:
+    """The candidates of the tile's blocks that reach the cosine and that no earlier block has."""
+    own_block, *parts = (tile[name][0].as_py() for name in ("block", "left_part", "right_part"))
+    sides = [np.flatnonzero(tile["part"].to_numpy() == part) for part in sorted(set(parts))]
+    join = _self_range_join if len(sides) == 1 else _range_join
+    units = _unit_vectors(tile["vector"].combine_chunks())
+    blocks = subspaces.split(units)
+    for block in range(len(blocks)) if own_block == _EVERY_BLOCK else [own_block]:
+        for candidates in join(*blocks[block], *sides):
+            pairs, left, right = _narrowed(*candidates)
+            pairs &= units[left] @ units[right].T >= subspaces.threshold
+            for earlier in blocks[:block]:
+                if pairs.any():
+                    pairs, left, right = _narrowed(pairs, left, right)
+                    pairs &= ~_within(*earlier, left, right)
+            if pairs.any():
+                yield pairs, left, right
+
+
 def _join_tile(tile: pa.Table, subspaces: _Subspaces) -> pa.Table:
     """One row per vector with links in this tile: how many, and a leader that they lead to."""
-    nodes, copies, home = (tile[name].to_numpy() for name in ("node", "copies", "home"))
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
-    units = _unit_vectors(tile["vector"].combine_chunks())
-    *earlier_blocks, own_block = subspaces.split(units)[: tile["block"][0].as_py() + 1]
-
-    pairs = _within(*own_block, left, right)
-    pairs &= ~home[right] | (nodes[left, None] < nodes[right])
-    pairs, left, right = _narrowed(pairs, left, right)
-    pairs &= units[left] @ units[right].T >= subspaces.threshold
-    for block in earlier_blocks:
-        pairs, left, right = _narrowed(pairs, left, right)
-        pairs &= ~_within(*block, left, right)
-
-    one, other = (side[places] for side, places in zip((left, right), np.nonzero(pairs)))
-    links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
-    linked, leaders = lowest_linked(one, other)
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for pairs, left, right in _links(tile, subspaces):
+        links[left] += pairs @ copies[right]
+        links[right] += copies[left] @ pairs
+        rows, columns = np.nonzero(pairs & (leaders[left, None] != leaders[right]))
+        if len(rows):
+            merged, lowest = lowest_linked(leaders[left[rows]], leaders[right[columns]])
+            leaders[merged] = lowest
+            leaders = leaders[leaders]
+    linked = links > 0
     return pa.table(
-        {"node": nodes[linked], "leader": nodes[leaders], "links": links[linked].astype(np.int64)}
+        {"node": nodes[linked], "leader": nodes[leaders[linked]], "links": links[linked]}
     )
 
 
-def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal each cell into tiles of about `tile_rows` residents by as many residents and guests."""
-    members = placed.selectExpr("*", "size(vector) AS dimensions", "inline(places)").drop("places")
-    shapes = materialize(
-        members.groupBy(*_CELL)
-        .agg(*named(residents="count_if(home)", members="count(*)"))
-        .where("residents > 0 AND members > 1")
-        .selectExpr(
-            *_CELL,
-            f"ceil(residents / {tile_rows}) AS height",
-            f"ceil(members / {tile_rows}) AS width",
-        )
-    )
-    own_row = "if(home, sequence(tile_row * width, (tile_row + 1) * width - 1), array())"
-    own_column = "sequence(tile_column, height * width - 1, width)"
-    return (
-        join_lookup(members, shapes, _CELL, "inner")
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(node), height) AS tile_row",
-            "pmod(xxhash64(node), width) AS tile_column",
+class _Layout(NamedTuple):
+    """Vectors as residents and guests of cells, and into how many parts each cell deals both."""
+
+    members: DataFrame
+    shapes: DataFrame
+    most_parts: int
+    shuffled_rows: float
+
+    @classmethod
+    def of(cls, members: DataFrame, tile_values: int) -> "_Layout":
+        """Count the members of each cell, without reading their vectors."""
+        part_rows = f"greatest({tile_values} DIV dimensions, 1)"
+        shapes = materialize(
+            members.groupBy(*_CELL)
+            .agg(*named(residents="count_if(home)", guests="count_if(NOT home)"))
+            .where("residents > 0 AND residents + guests > 1")
+            .selectExpr(
+                "*",
+                f"ceil(residents / {part_rows}) AS home_parts",
+                f"ceil(guests / {part_rows}) AS guest_parts",
+            )
         )
-        .selectExpr("*", f"explode(array_union({own_row}, {own_column})) AS tile")
-        .selectExpr(
-            *(*_CELL, "tile", "node", "copies", "vector", "home"),
-            "home AND tile DIV width = tile_row AS on_left",
-            "tile % width = tile_column AS on_right",
+        rows = "double(residents) * guest_parts + double(residents + guests) * home_parts"
+        totals = shapes.selectExpr("coalesce(max(home_parts), 0)", f"coalesce(sum({rows}), 0)")
+        return cls(members, shapes, *totals.first())
+
+    def tiles(self) -> DataFrame:
+        """Each member in the tiles of its part. Guests meet residents only."""
+        part = "if(home, 0, home_parts) + pmod(xxhash64(node), if(home, home_parts, guest_parts))"
+        met = "sequence(0, home_parts + if(home, guest_parts, 0) - 1)"
+        return (
+            join_lookup(self.members, self.shapes, _CELL, "inner")
+            .selectExpr("*", f"{part} AS part", f"explode({met}) AS met")
+            .selectExpr(
+                *(*_CELL, "node", "copies", "vector", "part"),
+                "least(part, met) AS left_part",
+                "greatest(part, met) AS right_part",
+            )
         )
-    )
 
 
-def _range_joins(nodes: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFrame:
-    """The results of all tiles. The grid has as many axes as the largest label makes worthwhile."""
-    largest = nodes.groupBy("label").count().selectExpr("coalesce(max(count), 1)").first()[0]
-    axes = min(max(math.ceil(math.log2(largest / tile_rows) / 2), 1), _MOST_AXES)
-    place = partial(_places, subspaces=subspaces, axes=axes)
-    tiles = _tiles(materialize(add_columns(nodes, "vector", place, _PLACES)), tile_rows)
-    return tiles.groupBy(*_CELL, "tile").applyInArrow(
-        lambda tile: _join_tile(tile, subspaces), _TILE_RESULT
-    )
+def _choose_layout(
+    nodes: DataFrame, subspaces: _Subspaces, tile_values: int, grid_axes: int | None
+) -> _Layout:
+    """The layout that shuffles fewer rows. A grid sends each vector once per block at least."""
+
+    def on_grid(axes: int) -> _Layout:
+        place = partial(_places, subspaces=subspaces, axes=axes)
+        placed = materialize(add_columns(nodes, "vector", place, _PLACES))
+        return _Layout.of(placed.selectExpr("*", "inline(places)").drop("places"), tile_values)
+
+    if grid_axes:
+        return on_grid(grid_axes)
+    in_one_cell = nodes.selectExpr("*", f"{_EVERY_BLOCK} AS block", "0L AS cell", "true AS home")
+    plain = _Layout.of(in_one_cell, tile_values)
+    if grid_axes == 0 or plain.most_parts <= subspaces.blocks:
+        return plain
+    gridded = on_grid(min(math.ceil(math.log2(plain.most_parts)), _MOST_AXES))
+    return min(plain, gridded, key=lambda layout: layout.shuffled_rows)
 
 
 def link_embeddings(
@@ -182,7 +261,8 @@ def link_embeddings(
     vector_column: str = "embedding",
     label_column: str | None = "label",
     blocks: int = 8,
-    tile_rows: int = 1024,
+    tile_values: int = 1 << 20,
+    grid_axes: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors of one label whose cosine, in double precision, is `threshold` or more.
@@ -191,12 +271,17 @@ def link_embeddings(
     (the smallest id that links lead to, its own included) and `kept` (it has that id). Without a
     `label_column`, all vectors are compared.
 
+    The last four parameters change only the plan. Each side of a tile holds about `tile_values`
+    numbers. `grid_axes`, from 0 for no grid to 7, overrides the choice by counted rows.
+
     A null label, and a vector that is null, empty, zero or has a null or non-finite component,
     link with nothing. Nor do vectors of different lengths link. Repeated rows link with each
     other. A null id links like any other, but names a component only if that has no other id.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1.")
+    if grid_axes not in (None, *range(_MOST_AXES + 1)):
+        raise ValueError(f"A grid has from 0 to {_MOST_AXES} axes.")
     vector, label = quoted(vector_column), quoted(label_column) if label_column else "0"
     usable = f"""{label} IS NOT NULL AND exists({vector}, x -> x != 0)
         AND forall({vector}, x -> abs(x) < double('inf'))"""
@@ -207,9 +292,15 @@ def link_embeddings(
         rows.where("vector IS NOT NULL")
         .groupBy("label", "vector")
         .agg(*named(copies="count(*)", first_id="min(id)"))
-        .selectExpr("*", "monotonically_increasing_id() AS node")
+        .selectExpr("*", "size(vector) AS dimensions", "monotonically_increasing_id() AS node")
+    )
+    subspaces = _Subspaces(threshold, blocks, seed)
+    tiles = _choose_layout(nodes, subspaces, tile_values, grid_axes).tiles()
+    found = materialize(
+        tiles.groupBy(*_CELL, "left_part", "right_part").applyInArrow(
+            lambda tile: _join_tile(tile, subspaces), _TILE_RESULT
+        )
     )
-    found = materialize(_range_joins(nodes, _Subspaces(threshold, blocks, seed), tile_rows))
     stars = found.where("node != leader").selectExpr("node AS source", "leader AS target")
     counts = found.groupBy("node").agg(*named(links="sum(links)"))
     linked = materialize(

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from screentide.equivalents import equivalent_sql
+from screentide.llm import embedding_dedup
 from screentide.llm.embedding_dedup import link_embeddings
 from screentide.llm.queries import embedding_duplicates
 from tests.comparing import assert_matches_sql, frame
@@ -56,16 +57,64 @@ def _every_pair(rows: list[tuple], threshold: float) -> list[tuple]:
     return [(row[0], n, first, row[0] == first) for row, n, first in zip(rows, counts, firsts)]
 
 
-@pytest.mark.parametrize(("threshold", "tile_rows"), [(0.93, 24), (0.985, 1024)])
-def test_every_link_is_found_and_counted_once(spark, threshold, tile_rows):
+@pytest.mark.parametrize(
+    ("threshold", "plan"),
+    [
+        (0.93, {"tile_values": 24 * 64, "grid_axes": 2}),
+        (0.93, {"tile_values": 24 * 64, "grid_axes": 0}),
+        (0.985, {}),
+    ],
+)
+def test_every_link_is_found_and_counted_once(spark, threshold, plan):
     rows = [*_clusters(64, 0), *_clusters(11, 1000), *ODD_VECTORS]
     table = frame(spark, rows, SCHEMA).selectExpr("*", "1 AS node", "2 AS vector", "3 AS kept")
-    result = link_embeddings(table, threshold, tile_rows=tile_rows)
+    result = link_embeddings(table, threshold, **plan)
     expected = _every_pair(rows, threshold)
     assert sum(links for _, links, _, _ in expected) > 20
     assert bag(result) == bag(expected)
 
 
+def _assert_equals_all_cosines(spark, vectors: np.ndarray, threshold: float, **plan) -> None:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= threshold
+    ids = firsts = np.arange(len(units))
+    while not np.array_equal(firsts, lower := np.where(linked, firsts, len(ids)).min(axis=1)):
+        firsts = lower[lower]
+    table = frame(spark, [(row, vector, 0) for row, vector in enumerate(vectors.tolist())], SCHEMA)
+    columns = ids, linked.sum(axis=1) - 1, firsts, ids == firsts
+    expected = list(zip(*(column.tolist() for column in columns)))
+    assert bag(link_embeddings(table, threshold, **plan)) == bag(expected)
+
+
+@pytest.fixture
+def shuffled_rows(monkeypatch) -> list[int]:
+    """How many rows each join of the test has dealt into tiles."""
+    counts, deal = [], embedding_dedup._Layout.tiles
+
+    def counted(layout):
+        counts.append(deal(layout).count())
+        assert counts[-1] == layout.shuffled_rows
+        return deal(layout)
+
+    monkeypatch.setattr(embedding_dedup._Layout, "tiles", counted)
+    return counts
+
+
+def test_tiles_that_are_halved_lose_no_link_and_serve_all_blocks(spark, shuffled_rows):
+    chance = np.random.default_rng(1)
+    # A third of the vectors lie around one centre.
+    centres = chance.standard_normal((600, 64))[chance.integers(-300, 600, 2400).clip(0)]
+    noise = chance.standard_normal(centres.shape) * chance.uniform(0.1, 0.45, (2400, 1))
+    _assert_equals_all_cosines(spark, centres + noise, 0.93, tile_values=1200 * 64)
+    assert shuffled_rows == [2 * 2400]
+
+
+def test_the_grid_is_chosen_where_it_shuffles_fewer_rows(spark, shuffled_rows):
+    vectors = np.random.default_rng(2).standard_normal((800, 2))
+    _assert_equals_all_cosines(spark, vectors, 0.9999, blocks=1, tile_values=20 * 2)
+    assert shuffled_rows[0] < 800 * 40 / 5
+
+
 def test_no_vectors_give_no_rows(spark):
     assert link_embeddings(frame(spark, [], SCHEMA), label_column=None).isEmpty()
 
