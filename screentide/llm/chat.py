@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from screentide.functions.expressions import literal, named
 from screentide.operators.combining import join_lookup
 from screentide.operators.ordering import running_total, with_range_blocks
-from screentide.workspace import materialize
+from screentide.workspace import Store, materialize, scratch, shuffles_released
 
 TURNS_PER_PART = 1024
 
@@ -38,19 +38,20 @@ def _messages(turns: DataFrame) -> DataFrame:
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     )
-    return filled.selectExpr("*", "unhex(sha2(length(role) || ':' || role || text, 256)) AS digest")
+    digest = "unhex(left(sha2(length(role) || ':' || role || text, 256), 32))"
+    return filled.selectExpr("*", f"{digest} AS digest")
 
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
+def _prefix_hashes(messages: DataFrame, store: Store) -> DataFrame:
     """Each distinct message with its `position` of `n_turns`, and the hash of all up to it.
 
     The hash is a running sum of 96-bit hashes of position and content. Sums can be taken block by
     block, so no task has to see the whole of a conversation.
     """
     running = {"order": _ORDER, "block": "block", "within": ["conv_id"]}
-    blocks = with_range_blocks(messages.select(*_MESSAGE).distinct(), _MESSAGE)
+    blocks = with_range_blocks(messages.select(*_MESSAGE).distinct(), _MESSAGE, store)
     high, low = (f"cast(conv(substr(mark, {at}, 12), 16, 10) AS decimal(15))" for at in (1, 13))
-    placed = materialize(
+    placed = store(
         running_total(blocks, "1", "position", **running)
         .selectExpr("*", "sha2(digest || binary(string(position)), 256) AS mark")
         .selectExpr(
@@ -58,7 +59,7 @@ def _prefix_hashes(messages: DataFrame) -> DataFrame:
         )
     )
     summed = running_total(placed, "term", "prefix_hash", **running)
-    return materialize(summed.select(*_MESSAGE, "position", "n_turns", "prefix_hash"))
+    return store(summed.select(*_MESSAGE, "position", "n_turns", "prefix_hash"))
 
 
 def _maximal(hashes: DataFrame) -> DataFrame:
@@ -73,9 +74,23 @@ def _maximal(hashes: DataFrame) -> DataFrame:
     )
 
 
+def _collapse(messages: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The maximal conversations, and the `later_part` of each message beyond a first part.
+
+    Only these two outlast the call, so the hashes have left the disks before any text is shuffled.
+    """
+    spark = messages.sparkSession
+    with shuffles_released(spark), scratch(spark) as store:
+        hashes = _prefix_hashes(messages, store)
+        later_parts = hashes.where(f"position > {turns_per_part}").selectExpr(
+            *_MESSAGE, f"(position - 1) DIV {turns_per_part} AS later_part"
+        )
+        return materialize(_maximal(hashes)), materialize(later_parts)
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """The `conv_id`, `n_turns` and `n_copies` of the conversations that `format_chats` renders."""
-    return _maximal(_prefix_hashes(_messages(turns)))
+    return _collapse(_messages(turns), TURNS_PER_PART)[0]
 
 
 def _rendered(template: ChatTemplate) -> list[str]:
@@ -112,14 +127,9 @@ def format_chats(
     belong to no conversation and are not rendered.
     """
     messages = _messages(turns)
-    hashes = _prefix_hashes(messages)
+    maximal, later_parts = _collapse(messages, turns_per_part)
     last_part = f"(n_turns - 1) DIV {turns_per_part}"
-    wanted = _maximal(hashes).selectExpr("*", f"explode(sequence(0, {last_part})) AS part")
-    later_parts = materialize(
-        hashes.where(f"position > {turns_per_part}").selectExpr(
-            *_MESSAGE, f"(position - 1) DIV {turns_per_part} AS later_part"
-        )
-    )
+    wanted = maximal.selectExpr("*", f"explode(sequence(0, {last_part})) AS part")
     # Sets compare arrays of bytes by identity, hence the digest as text.
     message = "struct(unnumbered, turn, hex(digest) AS digest, role, text)"
     return (
