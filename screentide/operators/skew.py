@@ -6,15 +6,26 @@ from screentide.operators.combining import Transform, hot_key_rows, join_lookup
 from screentide.workspace import materialize
 
 
-def by_key_size(rows: DataFrame, key: str, *, ordinary: Transform, hot: Transform) -> DataFrame:
+def by_key_size(
+    rows: DataFrame,
+    key: str,
+    *,
+    ordinary: Transform,
+    hot: Transform,
+    unfiltered: DataFrame | None = None,
+) -> DataFrame:
     """Apply `ordinary` to the rows of ordinary keys and `hot` to the rest, and stack the results.
 
     Ordinary keys are gathered by one shuffle, after which any grouping or window that includes the
     key needs no other. Hot keys stay spread out, and `hot` has to reduce them step by step. Both
     must compute the same thing for each key.
+
+    Keys are counted in `unfiltered` if it is given. That table holds `rows` and more, so it shows
+    every hot key, and no column but the key has to be read from it.
     """
     limit = hot_key_rows(rows)
-    hot_keys = materialize(rows.groupBy(key).count().where(f"count > {limit}").select(key))
+    counted = rows if unfiltered is None else unfiltered
+    hot_keys = materialize(counted.groupBy(key).count().where(f"count > {limit}").select(key))
     if hot_keys.isEmpty():
         return ordinary(rows.repartition(key))
     light, heavy = (

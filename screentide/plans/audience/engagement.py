@@ -48,8 +48,9 @@ def _total_runs(runs: DataFrame) -> DataFrame:
 
 def hourly_sessions(raw: DataFrame) -> DataFrame:
     """Runs of consecutive UTC hours in which a user spends time in any application."""
+    known = raw.where("user_id IS NOT NULL")
     usage = (
-        raw.where(f"{present('timestamp', 'user_id')} AND time_spent > 0")
+        known.where("timestamp IS NOT NULL AND time_spent > 0")
         .withColumn("hour", slot_number())
         .selectExpr("user_id", "hour", "application", "time_spent AS time")
     )
@@ -58,6 +59,7 @@ def hourly_sessions(raw: DataFrame) -> DataFrame:
         "user_id",
         ordinary=lambda rows: _total_runs(_runs_by_window(rows)),
         hot=lambda rows: _total_runs(_runs_by_join(rows)),
+        unfiltered=known,
     )
     ends = {"session_start": slot_start("first_hour"), "session_end": slot_start("end_hour")}
     return sessions.withColumns(ends).selectExpr(

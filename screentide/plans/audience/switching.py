@@ -34,10 +34,11 @@ def hourly_transitions(raw: DataFrame) -> DataFrame:
 
     The main application has most of the hour's time; ties go to the smaller name.
     """
-    usage = raw.where(f"{present(*ACTIVITY_KEY)} AND time_spent > 0").withColumn(
+    known = raw.where("user_id IS NOT NULL")
+    usage = known.where(f"{present(*ACTIVITY_KEY)} AND time_spent > 0").withColumn(
         "hour", slot_number()
     )
-    return by_key_size(usage, "user_id", ordinary=_link_hours, hot=_link_hours)
+    return by_key_size(usage, "user_id", ordinary=_link_hours, hot=_link_hours, unfiltered=known)
 
 
 def transition_probabilities(raw: DataFrame) -> DataFrame:

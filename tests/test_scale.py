@@ -7,7 +7,7 @@ import pytest
 
 from screentide.catalog import jobs
 from screentide.equivalents import equivalent_sql
-from screentide.operators import graph
+from screentide.operators import graph, skew
 from screentide.operators.combining import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_lookup
 from screentide.operators.skew import by_key_size
 from screentide.plans.audience.affinity import closest_audiences, find_communities
@@ -34,6 +34,18 @@ def _operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE)
 
 
+def _plans_stored_by(module, capsys, monkeypatch) -> list[str]:
+    """A list that gets the plan of each step that the module stores from now on."""
+    plans = []
+
+    def noted(rows):
+        plans.append(_plan(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", noted)
+    return plans
+
+
 def _largest_task_share(rows) -> float:
     counts = [row["count"] for row in rows.groupBy("task").count().collect()]
     return max(counts) / sum(counts)
@@ -69,6 +81,13 @@ def test_sessions_of_ordinary_users_take_one_shuffle(spark, small_dir, capsys):
     assert _operators(plan).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["usage_sessions", "app_switching"])
+def test_busy_users_are_found_from_one_column(spark, small_dir, capsys, monkeypatch, name):
+    plans = _plans_stored_by(skew, capsys, monkeypatch)
+    JOBS[name](spark, small_dir)
+    assert re.findall("ReadSchema: (.*)", plans[0]) == ["struct<user_id:bigint>"]
+
+
 @pytest.mark.parametrize("name", ["weekly_app_movers", "top_apps_per_segment"])
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir, capsys, name):
     assert "row_number(), 10, Partial" in _plan(JOBS[name](spark, small_dir), capsys)
@@ -114,13 +133,7 @@ def test_applications_with_one_audience_are_never_paired(spark):
 
 
 def test_large_edge_tables_are_shuffled_only_once(spark, nothing_fits, capsys, monkeypatch):
-    plans = []
-
-    def noted(rows):
-        plans.append(_plan(rows, capsys))
-        return materialize(rows)
-
-    monkeypatch.setattr(graph, "materialize", noted)
+    plans = _plans_stored_by(graph, capsys, monkeypatch)
     edges = frame(spark, [("a", "b", 1), ("b", "a", 1)], "source string, target string, weight int")
     graph.page_rank(edges, tolerance=1)
     steps = plans[-1].split("\n\n")[0].splitlines()
