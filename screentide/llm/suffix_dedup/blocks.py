@@ -7,7 +7,9 @@ There is a record for nearly every byte, and a Spark row for each would be sever
 So all records with one sender and one destination travel as one row, a packet.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from screentide.llm.arrays import bounds_of, cut_bytes, flat_bytes, run_starts, slices
+from screentide.llm.arrays import bounds_of, cut_bytes, first_equal, flat_bytes, run_starts, slices
 from screentide.llm.tasks import SLICE_BYTES, Batches, map_batches
 
 # A position is the packing task, the block's place in that task and the byte's place in the block.
@@ -131,3 +133,59 @@ def receive(packets: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(packets["records"].combine_chunks())
     senders = np.repeat(packets["sender"].to_numpy(), np.diff(bounds) // kind.itemsize)
     return senders, data.view(kind)
+
+
+def _each_bucket(batches: Batches) -> Iterator[Batches]:
+    """Packets that are sorted by destination, one destination after the other."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*run_starts(batch["destination"].to_numpy()), len(batch)])
+    )
+    return (bucket for _, bucket in groupby(runs, lambda run: run["destination"][0].as_py()))
+
+
+def _portions(bucket: Batches, size: int) -> Iterator[pa.Table]:
+    """A bucket's packets, with about `size` bytes of records at a time."""
+    held, room = [], size
+    for part in (part for run in bucket for part in slices(run, "records", size)):
+        held.append(part)
+        room -= part["records"].total_values_length
+        if room <= 0:
+            yield pa.Table.from_batches(held)
+            held, room = [], size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class Meeting(NamedTuple):
+    """How records of one `kind` that are equal in their `key` find each other in buckets.
+
+    `reply` makes packets from senders, records and the number of each record's first equal one.
+
+    A common key arrives once from every block, so a bucket can grow with the corpus. It is read in
+    portions, in the order of its senders, and only each key's first record is held between them.
+    That record can so be given the same reply more than once.
+    """
+
+    kind: np.dtype
+    key: Callable[[np.ndarray], tuple[np.ndarray, ...]]
+    reply: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
+
+    def replies(self, packets: DataFrame, bucket_records: int) -> DataFrame:
+        """The replies of all buckets. One with about `bucket_records` is a single portion."""
+        ordered = packets.repartition("destination").sortWithinPartitions("destination", "sender")
+        return map_batches(ordered, lambda rows: self.serve(rows, 2 * bucket_records), PACKETS)
+
+    def serve(self, batches: Batches, portion_records: int) -> Batches:
+        """The replies to one task's packets."""
+        for bucket in _each_bucket(batches):
+            held = firsts = None
+            for portion in _portions(bucket, portion_records * self.kind.itemsize):
+                arrived = receive(portion, self.kind)
+                if held is not None:
+                    kept = np.flatnonzero(firsts == np.arange(len(firsts)))
+                    arrived = [np.concatenate([old[kept], new]) for old, new in zip(held, arrived)]
+                senders, records = held = arrived
+                firsts = first_equal(*self.key(records))
+                yield self.reply(senders, records, firsts)

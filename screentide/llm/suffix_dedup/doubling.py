@@ -25,6 +25,7 @@ from screentide.llm.suffix_dedup.blocks import (
     PASSAGE_LIST,
     PLACE_BITS,
     Block,
+    Meeting,
     each_block,
     receive,
     send,
@@ -63,7 +64,7 @@ class _Pairs(NamedTuple):
         return _Pairs(*(column[rows] for column in self))
 
     def distinct(self) -> "_Pairs":
-        """The first of each equal pair. Only these leave the block, so no pair is a hot key."""
+        """The first of each equal pair. Only these leave the block, however common a pair is."""
         return self.where(first_equal(self.left, self.right) == np.arange(len(self.places)))
 
     def rank(self, lags: np.ndarray, shared: np.ndarray, shared_lags: np.ndarray) -> None:
@@ -112,15 +113,17 @@ def _send_word_pairs(batches: Batches, part: int, buckets: int) -> Batches:
         yield send(block.number, (scramble(pairs.right, pairs.left) >> 24) % buckets, records)
 
 
-def _rank_bucket(packets: pa.Table) -> pa.Table:
+def _rank_bucket(blocks: np.ndarray, pairs: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
     """Send back the lag of every pair that came from more than one block."""
-    blocks, pairs = receive(packets, _WORD_PAIR)
     positions = blocks << PLACE_BITS | pairs["place"]
-    firsts = first_equal(pairs["left"].copy(), pairs["right"].copy())
     shared = np.flatnonzero(has_equal(firsts))
     lags = positions[shared] - positions[firsts[shared]]
     records = np.rec.fromarrays([pairs["place"][shared], lags], _LAG)
-    return pa.table(send(0, blocks[shared], records))
+    return send(0, blocks[shared], records)
+
+
+def _words(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs["left"].copy(), pairs["right"].copy()
 
 
 def _gather_lags(packets: pa.Table) -> pa.Table:
@@ -141,16 +144,13 @@ def _enter_first_ranks(row: pa.Table, answers: pa.Table) -> pa.Table:
 def _first_pass(blocks: DataFrame, bucket_records: int, store: Store) -> DataFrame:
     """Rank all suffixes by `FIRST_LENGTH` bytes. Pairs travel in packets and meet in buckets."""
     buckets = total_bytes(blocks) // (FIRST_PASS_PARTS * bucket_records) + 1
-    answers = stack(
-        store(
-            map_batches(blocks, partial(_send_word_pairs, part=part, buckets=buckets), PACKETS)
-            .groupBy("destination")
-            .applyInArrow(_rank_bucket, PACKETS)
-            .groupBy("destination")
-            .applyInArrow(_gather_lags, "block long, lags binary")
-        )
-        for part in range(FIRST_PASS_PARTS)
-    )
+
+    def shared_lags(part: int) -> DataFrame:
+        pairs = map_batches(blocks, partial(_send_word_pairs, part=part, buckets=buckets), PACKETS)
+        lags = Meeting(_WORD_PAIR, _words, _rank_bucket).replies(pairs, bucket_records)
+        return lags.groupBy("destination").applyInArrow(_gather_lags, "block long, lags binary")
+
+    answers = stack(store(shared_lags(part)) for part in range(FIRST_PASS_PARTS))
     by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return by_block.applyInArrow(_enter_first_ranks, _RANKED)
 

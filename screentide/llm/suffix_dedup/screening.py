@@ -25,6 +25,7 @@ from screentide.llm.suffix_dedup.blocks import (
     PASSAGES,
     PLACE_BITS,
     Block,
+    Meeting,
     each_block,
     receive,
     send,
@@ -93,12 +94,11 @@ def _announce(batches: Batches, length: int, buckets: int) -> Batches:
         yield send(block.number, destinations, np.append(records[distinct], records[repeated]))
 
 
-def _answer(packets: pa.Table) -> pa.Table:
+def _answer(blocks: np.ndarray, records: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
     """Send back the marks of the anchors that a bucket received more than once."""
-    blocks, records = receive(packets, _ANCHOR)
-    repeated = has_equal(first_equal(records >> _MARK_BITS))
+    repeated = has_equal(firsts)
     marks = (records[repeated] & (1 << _MARK_BITS) - 1).astype(_MARK)
-    return pa.table(send(0, blocks[repeated], marks))
+    return send(0, blocks[repeated], marks)
 
 
 def _cut_out(row: pa.Table, packets: pa.Table, length: int) -> pa.Table:
@@ -122,7 +122,8 @@ def suspect_passages(
     """`PASSAGES` of the stored blocks that hold every occurrence of every repeated string."""
     buckets = total_bytes(blocks) // ((_CONTENDERS + 1) // 2 * bucket_records) + 1
     anchors = map_batches(blocks, partial(_announce, length=length, buckets=buckets), PACKETS)
-    marks = store(anchors.groupBy("destination").applyInArrow(_answer, PACKETS))
+    meeting = Meeting(_ANCHOR, lambda records: (records >> _MARK_BITS,), _answer)
+    marks = store(meeting.replies(anchors, bucket_records))
     return (
         blocks.groupBy("block")
         .cogroup(marks.groupBy("destination"))

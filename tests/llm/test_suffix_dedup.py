@@ -4,9 +4,11 @@ import random
 import re
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from screentide.llm.queries import repeated_passages
+from screentide.llm.suffix_dedup.blocks import Meeting, send
 from screentide.llm.suffix_dedup.removal import find_repeats, remove_repeats
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, prose, table_rows
 
@@ -54,6 +56,27 @@ def test_spans_are_exact_across_blocks_and_odd_rows(spark, length, block_bytes):
     assert bag(spanned) == bag(expected)
 
 
+def test_a_passage_in_more_blocks_than_a_bucket_holds_is_found_exactly(spark):
+    shared = "".join(map(str, range(10, 37)))
+    rows = [(number * 7 % 601, f"<{number:05d}>{shared}<{number % 9}>") for number in range(600)]
+    found = find_repeats(documents(spark, rows), block_bytes=100).collect()
+    spanned = {row.doc_id: tuple(map(tuple, row.repeated_spans)) for row in found}
+    assert [spanned[doc_id] for doc_id, _ in rows] == every_string(rows, 50)
+
+
+def test_a_bucket_holds_a_common_key_only_once_between_portions():
+    held, earliest = [], {}
+
+    def reply(senders, records, firsts):
+        held.append(len(records))
+        earliest.update(zip(senders.tolist(), senders[firsts].tolist()))
+
+    packets = (send(sender, np.array([0]), np.uint64([sender % 2])) for sender in range(1000))
+    list(Meeting(np.dtype("<u8"), lambda records: (records,), reply).serve(packets, 10))
+    assert max(held) == 12
+    assert earliest == {sender: sender % 2 for sender in range(1000)}
+
+
 def test_the_query_has_the_digests_of_the_exact_spans(spark, small_dir):
     def digests(text: str, spans: tuple) -> tuple:
         data = bytearray(text.encode())
