@@ -9,10 +9,14 @@ method", 1998). The other meets the next document.
 Each source is dealt into leaves of bounded size. A leaf ends with one fractional document at most,
 and these meet in a reduction tree. Only the last one is rounded alone, to the nearest number, so a
 source misses its target by half the size of one document at most.
+
+A large document outlasts its duels with small ones, and would usually be that last one. So once the
+rest of its leaf is barely large enough to settle it, it duels with all of them as one.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +33,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 FAN_IN = 2048
 
+# Duels stay one to one while the rest of a leaf could give or take the pivot's size this often.
+_SAFE_MARGIN = 4
+
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
@@ -84,20 +91,55 @@ def duel(one: float, one_size: int, other: float, other_size: int, draw: float):
     return _pour(other, other_size, one, one_size)[::-1]
 
 
+@dataclass
+class _Rest:
+    """The documents of a leaf that are still to come. They all have one number of `copies`."""
+
+    size: int = 0
+    copies: float | None = None
+
+    def release(self, planned: float, size: int) -> float:
+        """The copies with which the next document comes."""
+        if not self.size:
+            return planned
+        self.size -= size
+        self.copies = planned if self.copies is None else self.copies
+        return self.copies
+
+    def settle(self, copies: float, size: int, draw: float) -> float:
+        """The pivot's copies, after a duel with the whole rest if that is running short."""
+        leeway = self.size and min(self.copies % 1, -self.copies % 1) * self.size
+        if 0 < leeway < _SAFE_MARGIN * size:
+            copies, self.copies = duel(copies, size, self.copies, self.size, draw)
+        return copies
+
+
 def _duel_within_nodes(batches: Batches) -> Batches:
-    """Run through rows that are sorted by node, holding back only the one that is fractional."""
-    held = []
+    """Run through rows that are sorted by node, holding back only the one that is fractional.
+
+    A leaf opens with a row that states its `leaf_size` and is no document.
+    """
+    held, node, rest = [], None, _Rest()
     for batch in batches:
         rows = pa.Table.from_batches([*held, batch])
-        nodes = list(zip(rows["source"].to_pylist(), rows["node"].to_pylist()))
-        copies, sizes, draws = (rows[name].to_pylist() for name in ("copies", "size", "draw"))
-        pivot = None
-        for row in range(len(rows)):
-            if copies[row] % 1 and pivot is not None and nodes[pivot] == nodes[row]:
+        copies, sizes = rows["copies"].to_pylist(), rows["size"].to_pylist()
+        arrivals = batch.select(["source", "node", "leaf_size", "draw", "second_draw"]).to_pylist()
+        first = len(rows) - len(batch)
+        pivot = 0 if first else None
+        for row, arrival in enumerate(arrivals, first):
+            if node != (own_node := (arrival["source"], arrival["node"])):
+                node, pivot, rest = own_node, None, _Rest(arrival["leaf_size"] or 0)
+            if not sizes[row]:
+                continue
+            copies[row] = rest.release(copies[row], sizes[row])
+            if copies[row] % 1 and pivot is not None:
                 pair = copies[pivot], sizes[pivot], copies[row], sizes[row]
-                copies[pivot], copies[row] = duel(*pair, draws[row])
+                copies[pivot], copies[row] = duel(*pair, arrival["draw"])
                 pivot = pivot if copies[pivot] % 1 else None
             pivot = row if copies[row] % 1 else pivot
+            if pivot is not None:
+                copies[pivot] = rest.settle(copies[pivot], sizes[pivot], arrival["second_draw"])
+                pivot = pivot if copies[pivot] % 1 else None
         place = rows.schema.get_field_index("copies")
         rows = rows.set_column(place, rows.field(place), pa.array(copies, pa.float64()))
         pivot = len(rows) if pivot is None else pivot
@@ -107,23 +149,25 @@ def _duel_within_nodes(batches: Batches) -> Batches:
     yield from held
 
 
-def _uniform(level: int) -> str:
-    return f"shiftrightunsigned(xxhash64(lot, {level}), 11) / {float(1 << 53)}D"
+def _uniform(level: int, nth: int) -> str:
+    return f"shiftrightunsigned(xxhash64(lot, {level}, {nth}), 11) / {float(1 << 53)}D"
 
 
 def _round_in_tree(rows: DataFrame, leaves: int, fan_in: int) -> DataFrame:
     """Make `copies` whole. Rows start in leaf `node`, and those still fractional move up."""
     settled = []
     while True:
+        level = len(settled)
         ordered = (
             rows.repartition("source", "node")
-            # Large documents go first, so that the one left over tends to be small.
+            # Large documents go first, while there are still small ones to make up for them.
             .sortWithinPartitions(
                 "source", "node", *named(large="-size", lot="lot", tie="xxhash64(string(row))")
             )
-            .selectExpr("*", f"{_uniform(len(settled))} AS draw")
+            .select("*", *named(draw=_uniform(level, 0), second_draw=_uniform(level, 1)))
         )
-        rows = materialize(map_batches(ordered, _duel_within_nodes, ordered.schema).drop("draw"))
+        duelled = map_batches(ordered, _duel_within_nodes, ordered.schema)
+        rows = materialize(duelled.where("leaf_size IS NULL").select(rows.columns))
         if leaves <= 1:
             break
         settled.append(rows.where("copies % 1 = 0"))
@@ -132,24 +176,32 @@ def _round_in_tree(rows: DataFrame, leaves: int, fan_in: int) -> DataFrame:
     return stack([*settled, rows]).withColumn("copies", *named(copies="floor(copies + 0.5)"))
 
 
+def _dealt(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add the columns of each row's source, a random `lot` and the leaf `node` that it decides."""
+    return join_lookup(rows, sources, ["source"], nulls_match=True).selectExpr(
+        "*", f"xxhash64({seed}, id, size) AS lot", "pmod(lot, leaves) AS node"
+    )
+
+
 def _planned(
     rows: DataFrame, weights: Weights, share: float, most_copies: int, seed: int, fan_in: int
 ) -> DataFrame:
     """Add `source_size`, `target` and `copies` to rows of (row, id, source, size)."""
     if fan_in < 2:
         raise ValueError("A reduction tree joins at least two nodes at a time.")
-    sizes = rows.groupBy("source").agg(
-        *named(source_size="sum(size)", leaves=f"ceil(count(*) / {fan_in})")
-    )
+    counts = materialize(rows.groupBy("source").agg(*named(leaves=f"ceil(count(*) / {fan_in})")))
+    by_leaf = _dealt(rows, counts, seed).groupBy("source", "leaves", "node")
+    leaves = materialize(by_leaf.agg(*named(leaf_size="sum(size)")))
+    sizes = leaves.groupBy("source", "leaves").agg(*named(source_size="sum(leaf_size)"))
     sources = source_targets(sizes, weights, share, most_copies)
-    expected = join_lookup(rows, sources, ["source"], nulls_match=True).selectExpr(
-        *("row", "source", "size", "source_size", "target"),
-        f"xxhash64({seed}, id, size) AS lot",
-        "pmod(lot, leaves) AS node",
+    expected = _dealt(rows, sources, seed).selectExpr(
+        *("row", "source", "size", "source_size", "target", "lot", "node"),
         f"if(size = 0, 0D, least(target / source_size, {most_copies})) AS copies",
     )
-    most_leaves = sources.selectExpr("coalesce(max(leaves), 1)").first()[0]
-    return _round_in_tree(expected, most_leaves, fan_in)
+    # A leaf's own row has no size, which sorts it before the documents.
+    headed = expected.unionByName(leaves.drop("leaves"), allowMissingColumns=True)
+    most_leaves = counts.selectExpr("coalesce(max(leaves), 1)").first()[0]
+    return _round_in_tree(headed, most_leaves, fan_in)
 
 
 def plan_mix(

@@ -67,6 +67,25 @@ def test_a_deep_tree_meets_the_targets_whatever_the_partitions_and_batches(spark
     assert bag(mixed.select("doc_id", "source")) == bag(planned)
 
 
+def test_small_documents_make_up_for_a_large_one_and_all_keep_their_chance(spark):
+    sizes, sources = [1000, *[30] * 100, *[2] * 50], 300
+    rows = [
+        (source * len(sizes) + place, "a " * size, str(source))
+        for source in range(sources)
+        for place, size in enumerate(sizes)
+    ]
+    plan = plan_mix(frame(spark, rows, "doc_id long, text string, source string"), (1,), share=1.4)
+    by_source = plan.selectExpr("source", "target", "size * copies AS taken").groupBy("source")
+    misses = [
+        abs(row["sum(taken)"] - row["max(target)"])
+        for row in by_source.agg({"taken": "sum", "target": "max"}).collect()
+    ]
+    assert len(misses) == sources
+    assert max(misses) <= 30 / 2 + 1e-6
+    chances = dict(plan.groupBy("size").avg("copies").collect())
+    assert chances == pytest.approx(dict.fromkeys(sizes, 1.4), abs=0.09)
+
+
 def test_the_query_shares_out_the_whole_corpus(spark, medium_dir):
     plan = source_mix(spark, medium_dir)
     _assert_near_targets(plan)
