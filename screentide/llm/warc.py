@@ -9,6 +9,7 @@ split, and `read_records` inflates just the records that it is given.
 import gzip
 import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,10 @@ from screentide.workspace import materialize
 ARCHIVE_BYTES = 1 << 30
 
 _BLANK_LINE = b"\r\n\r\n"
+# Archives keep a server's answer as it came, and some servers end their lines without a return.
+_END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
+# A status line or a request line. The oldest servers send neither, only the page.
+_HTTP_START = re.compile(rb"\s*+(?:[\w-]++ \S++ )?HTTP/\d", re.IGNORECASE)
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _COPY_BYTES = 1 << 20
@@ -227,9 +232,10 @@ def _parsed(member: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     stream = io.BytesIO(zlib.decompress(member, _GZIP_WINDOW))
     fields = _fields(next(_heads(stream)))
     block = stream.read(int(fields["content-length"]))
-    if not fields.get("content-type", "").startswith("application/http"):
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    if not (is_http and _HTTP_START.match(block)):
         return fields, {}, block
-    http_head, _, payload = block.partition(_BLANK_LINE)
+    http_head, payload = _END_OF_HTTP_HEAD.split(block, maxsplit=1)
     return fields, _fields(http_head), payload
 
 
@@ -244,6 +250,6 @@ def _read_members(batches: Batches) -> Batches:
 def read_records(index: DataFrame) -> DataFrame:
     """The records of any rows of the index: `headers`, `http_headers` and the `payload` as stored.
 
-    Header names are in lower case. A record that holds no HTTP message has its block as payload.
+    Header names are in lower case. A record without an HTTP head has its block as payload.
     """
     return map_batches(index.select("path", "offset", "length"), _read_members, _RECORDS)

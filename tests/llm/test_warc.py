@@ -91,6 +91,23 @@ def test_foreign_archives_are_read_whether_compressed_or_not(spark, tmp_path):
     assert bag(records) == bag(2 * expected)
 
 
+def test_payloads_survive_the_heads_of_careless_servers(spark, tmp_path):
+    # HTTP messages made up for the test: the head, the payload and the value of the field `x`.
+    messages = [
+        (b"HTTP/1.0 200 OK\nX: 1\n\n", b"one\r\n\r\ntwo", "1"),
+        (b"HTTP/1.1 200 OK\r\nX: 2\r\n\r\n", b"\n\nthree", "2"),
+        (b"HTTP/1.1 304 Not Modified\r\nX: 3\r\n", b"", "3"),
+        (b"POST /form HTTP/1.1\r\nX: 4\r\n\r\n", b"a=b", "4"),
+        (b"", b"<p>no head\nX: 5\r\n\r\nat all", None),
+    ]
+    record = b"WARC/1.0\r\nContent-Type: Application/HTTP\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    blocks = [head + payload for head, payload, _ in messages]
+    (tmp_path / "crawl").write_bytes(b"".join(record % (len(block), block) for block in blocks))
+    crawl = frame(spark, [(f"{tmp_path}/crawl",)], "path string")
+    records = read_records(normalise_archives(crawl, f"{tmp_path}/split"))
+    assert bag(records.selectExpr("payload", "http_headers.x")) == bag(m[1:] for m in messages)
+
+
 def test_an_archive_that_is_cut_off_is_refused_by_name(spark, tmp_path):
     (tmp_path / "short").write_bytes(gzip.compress(FOREIGN)[:-20])
     with pytest.raises(PythonException, match="short is damaged"):
