@@ -73,14 +73,16 @@ def _splits_into_words(settings: dict) -> bool:
 class _Encoder:
     """A tokenizer file at work. It is parsed where it is first used."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, parse_special_tokens: bool):
         self._definition = definition
+        self._parse_special_tokens = parse_special_tokens
 
     def load(self) -> Tokenizer:
         """The tokenizer, set to leave texts at their length."""
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = not self._parse_special_tokens
         return tokenizer
 
     @cached_property
@@ -153,6 +155,7 @@ def write_token_files(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    parse_special_tokens: bool = True,
     documents_per_file: int = DOCUMENTS_PER_FILE,
 ) -> None:
     """Encode whole texts with a `tokenizers` file, and write them in ascending order of id.
@@ -160,9 +163,12 @@ def write_token_files(
     No special token is added but `end_id`, after each document; a null or empty text is just that.
     Null ids come last. Rows with one id are all written, ordered by a hash of their text. Fails if
     `folder` holds token files already.
+
+    As is the library's default, a text that spells out a special token gets that token's id. Turn
+    `parse_special_tokens` off for texts from the web, so that none can forge the end of a document.
     """
     spark = documents.sparkSession
-    encoder = _Encoder(read_vocabulary(tokenizer_file))
+    encoder = _Encoder(read_vocabulary(tokenizer_file), parse_special_tokens)
     largest_id = max(end_id, *encoder.load().get_vocab().values())
     write = partial(
         _write_files,

@@ -57,6 +57,17 @@ def test_odd_documents_come_back_in_order_from_ordinary_zstandard_files(
     assert all(stream[row.start : row.start + row.n_tokens] == row.token_ids for row in rows)
 
 
+def test_a_text_cannot_forge_the_end_of_a_document(spark, tmp_path):
+    # An attempt at forgery, made up for the test.
+    text, end_id = "one<|endoftext|>two <|endoftext|>", 50256
+    table = documents(spark, [(1, text)])
+    write_token_files(table, str(tmp_path), TOKENIZER_FILE, end_id, parse_special_tokens=False)
+    *ids, last = read_token_ids(read_token_index(spark, str(tmp_path))).first().token_ids
+    assert last == end_id
+    assert end_id not in ids
+    assert Tokenizer.from_buffer(read_vocabulary(TOKENIZER_FILE)).decode(ids) == text
+
+
 def test_a_damaged_frame_is_noticed_but_only_by_those_who_ask_for_it(spark, tmp_path):
     rows = [(1, "first"), (2, "second"), (3, "third")]
     write_token_files(documents(spark, rows), str(tmp_path), TOKENIZER_FILE, 2)
