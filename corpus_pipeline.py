@@ -1,7 +1,9 @@
 """From raw documents to a weighted mix of token ids, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of `documents`. This module belongs to `screentide.llm`.
+but the last return the columns of `documents`, and pass any further ones on whatever their names.
+Each reads whole texts, however long, and gives no rows for an empty table. This module belongs to
+`screentide.llm`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +19,45 @@ from screentide.workspace import materialize, scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the labelled ones, rejects."""
+    """Drop the documents that a classifier, fitted to the labelled ones, rejects.
+
+    Only the text decides, null counting as empty, so repeated rows stay or go together.
+    """
     labels = queries.training_labels(spark, sf_dir)
     return keep_good_documents(docs, labels, queries.MIN_QUALITY_SCORE)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null ids come last. Of repeated rows one stays, and so does one of all texts without words.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document already says, and count the characters again."""
+    """Cut out what an earlier document already says, and count the characters again.
+
+    Every row stays, even if nothing is left of it. A null text stays null, with a null count. Rows
+    with one id do not shorten each other, and those with a null id take no part.
+    """
     shortened = remove_repeats(docs, queries.MIN_REPEAT_BYTES)
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source like any other. Texts without words go, and repeated rows each count.
+    """
     return mix_documents(docs, queries.SOURCE_WEIGHTS, most_copies=queries.MOST_COPIES)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and state whether they decode to it again."""
+    """Replace each text by its token ids, and state whether they decode to it again.
+
+    Every row stays, repeated or not, with its id, language and source. A null text has no tokens.
+    """
     texts = docs.select("doc_id", "lang", "source", "text")
     return encode_texts(texts, queries.RANK_FILE, decode_again=True).selectExpr(
         *("doc_id", "lang", "source", "token_ids"),

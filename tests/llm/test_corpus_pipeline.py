@@ -1,10 +1,50 @@
-"""The stages one after the other, on sample documents with planted cases."""
+"""The stages one after the other on planted cases, and each alone on odd rows and on none."""
+
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from screentide.llm.queries import read_corpus_table
 from screentide.workspace import materialize
 from tests.comparing import frame
-from tests.llm.samples import ODD_DOCUMENTS, bag, table_rows
+from tests.llm.samples import ODD_DOCUMENTS, bag, documents, table_rows
+
+STAGES = dict(corpus_pipeline.STAGES)
+OTHER_COLUMNS = ", lang string, source string, n_chars long"
+
+ALL_IDS = [doc_id for doc_id, _ in ODD_DOCUMENTS]
+# Without labels every text scores a half, and a single source is taken exactly once.
+IDS_KEPT = {
+    "quality_classifier": ALL_IDS,
+    "simhash_near_dedup": [1, 4, 5, 6, 7, 7, None, -(2**63), 8, 9],
+    "suffix_array_dedup": ALL_IDS,
+    "source_mixing": ALL_IDS[3:],
+    "byte_level_bpe": ALL_IDS,
+}
+
+
+@pytest.fixture(scope="module")
+def unlabelled_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("unlabelled")
+    frame(spark, [], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_keeps_the_odd_rows_that_it_promises_to(spark, unlabelled_dir, name):
+    docs = documents(spark, [(*row, None, None, None) for row in ODD_DOCUMENTS], OTHER_COLUMNS)
+    result = materialize(STAGES[name](spark, docs, unlabelled_dir))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(IDS_KEPT[name])
+    if name == "byte_level_bpe":
+        assert result.where("NOT round_trips").isEmpty()
+    else:
+        assert result.dtypes == docs.dtypes
+
+
+def test_an_empty_corpus_passes_through_all_stages(spark, unlabelled_dir):
+    documents(spark, [], OTHER_COLUMNS).write.parquet(f"{unlabelled_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, unlabelled_dir).isEmpty()
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path, monkeypatch):
