@@ -1,13 +1,11 @@
 """Whole jobs on a handful of rows, against results that were worked out by hand."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
 
-from screentide.catalog import jobs
-from tests.awkward import write_tables
-from tests.comparing import assert_rows, at, use
+from tests.comparing import at, use
+from tests.worked import started_checks
 
 LAST_WEEK = date(2023, 9, 25)
 SUN, MON, TUE, WED = (date(2023, 10, day) for day in (1, 2, 3, 4))
@@ -258,18 +256,8 @@ IN_THE_FORTNIGHT = {
 
 @pytest.fixture(scope="module")
 def checks(spark, tmp_path_factory):
-    """All cases, run several at a time because each is too small to fill the machine."""
-
-    def check(case: str, data_dir: str, expected: list[tuple]) -> None:
-        name, _, condition = case.partition(" where ")
-        assert_rows(named_jobs[name](spark, data_dir).where(condition or "true"), expected)
-
-    named_jobs, pool, started = jobs(), ThreadPoolExecutor(6), {}
-    for tables, cases in ((WEEK, IN_THE_WEEK), (FORTNIGHT, IN_THE_FORTNIGHT)):
-        data_dir = write_tables(tmp_path_factory.mktemp("worked"), tables)
-        started |= {case: pool.submit(check, case, data_dir, rows) for case, rows in cases.items()}
-    yield started
-    pool.shutdown(cancel_futures=True)
+    scenarios = (WEEK, IN_THE_WEEK), (FORTNIGHT, IN_THE_FORTNIGHT)
+    yield from started_checks(spark, tmp_path_factory, scenarios)
 
 
 @pytest.mark.parametrize("case", [*IN_THE_WEEK, *IN_THE_FORTNIGHT])
