@@ -1,7 +1,8 @@
 """Removing passages that an earlier document already holds, by distributed prefix doubling.
 
-`doubling` ranks suffixes by their first 16, 31, 61... bytes, until they are unique or the length
-that counts as a repeat is reached. Suffixes that still share a rank begin with the same string.
-`screening` spares it the suffixes that are provably unique, `blocks` holds the bytes for both, and
-`removal` turns the ranks into spans and shorter texts.
+`prefixes` ranks suffixes by their first 32 bytes, and `doubling` by 63, 125... until they are
+unique or the length that counts as a repeat is reached. Suffixes that still share a rank begin with
+the same string. `screening` spares them the suffixes that are provably unique, `blocks` holds the
+bytes, `anchors` groups neighbouring strings, and `removal` turns the ranks into spans and shorter
+texts.
 """

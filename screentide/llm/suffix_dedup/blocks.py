@@ -4,15 +4,19 @@ A block is one row, so a task can work on all its bytes as arrays. Every byte ha
 that is unique in the corpus and rises in the order in which the passages were packed.
 
 There is a record for nearly every byte, and a Spark row for each would be several times its size.
-So all records with one sender and one destination travel as one row, a packet.
+So all records with one sender and one destination travel as one row, a packet. Senders and
+destinations both multiply with the corpus, so consecutive blocks send and are answered as a pool,
+which goes by the number of its first block.
 """
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,10 +30,19 @@ PLACE_BITS = 21
 _BLOCK_BITS = 20
 LARGEST_BLOCK = 1 << PLACE_BITS
 
+# A pool ends at 32 blocks, or once their records take so many bytes.
+POOL_BITS = 5
+_POOL_BYTES = 16 << 20
+
+# The lag of a suffix whose prefix occurs once, or runs out of its passage.
+DISCARDED = -1
+
 # A passage is a stretch of the text with the hash `text_key`, whose smallest document is `owner`.
 PASSAGES = "text_key binary, owner long, offset long, content binary"
 PASSAGE_LIST = "passages array<struct<text_key: binary, owner: long, offset: long, length: long>>"
 PACKETS = "destination long, sender long, records binary"
+ANSWERS = "block long, stretches binary"
+RANKED = f"block long, {PASSAGE_LIST}, lags binary"
 
 
 class Block:
@@ -43,10 +56,10 @@ class Block:
         self.bounds = bounds_of(self.passages.field("length").to_numpy())
         self.size = int(self.bounds[-1])
 
-    @property
+    @cached_property
     def data(self) -> np.ndarray:
-        """The bytes of all passages in a row."""
-        return np.frombuffer(self.row["data"][0].as_buffer(), np.uint8)
+        """The bytes of all passages in a row. They are stored and shuffled compressed."""
+        return np.frombuffer(zstandard.decompress(self.row["data"][0].as_buffer()), np.uint8)
 
     def has_room(self, length: int) -> np.ndarray:
         """Where a string of `length` bytes can start. No passage is shorter than that."""
@@ -101,7 +114,7 @@ def pack_blocks(passages: DataFrame, length: int, block_bytes: int) -> DataFrame
         for number, pieces in enumerate(blocks, first_number):
             described, contents = zip(*pieces)
             data = b"".join(contents)
-            row = [[number], [len(data)], [described], [data]]
+            row = [[number], [len(data)], [described], [zstandard.compress(data, level=1)]]
             yield pa.record_batch(row, schema=to_arrow_schema(schema))
 
     return map_batches(passages, pack, schema)
@@ -112,6 +125,24 @@ def total_bytes(blocks: DataFrame) -> int:
     return blocks.selectExpr("coalesce(sum(size), 0)").first()[0]
 
 
+def _compressed(*columns: np.ndarray) -> bytes:
+    return zstandard.compress(np.diff(columns, prepend=0).tobytes(), level=1)
+
+
+def expanded(compressed: bytes, columns: int) -> np.ndarray:
+    """The columns of whole numbers in the `lags` or the `stretches` of a block."""
+    steps = np.frombuffer(zstandard.decompress(compressed), np.int64)
+    return steps.reshape(columns, -1).cumsum(axis=1)
+
+
+def ranked_row(block: Block, lags: np.ndarray) -> pa.Table:
+    """The block with its lags as runs, or no row once all its suffixes are discarded."""
+    starts = run_starts(lags)
+    row = block.row.select(["block", "passages"])
+    row = row.append_column("lags", pa.array([_compressed(starts, lags[starts])]))
+    return row if (lags[starts] != DISCARDED).any() else row.schema.empty_table()
+
+
 def send(sender: int, destinations: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """The records as `PACKETS`, one for each destination."""
     narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
@@ -127,6 +158,31 @@ def send(sender: int, destinations: np.ndarray, records: np.ndarray) -> pa.Recor
     )
 
 
+def pooled_packets(
+    blocks: DataFrame, address: Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """The `PACKETS` of all pools.
+
+    `address` makes destinations and records from a block and the place where it begins in its pool.
+    """
+
+    def pool(batches: Batches) -> Batches:
+        first, held, room = 0, [], 0
+        for block in each_block(batches):
+            if held and (room <= 0 or len(held) >> POOL_BITS or block.number != first + len(held)):
+                yield send(first, *map(np.concatenate, zip(*held)))
+                held = []
+            if not held:
+                first, room = block.number, _POOL_BYTES
+            destinations, records = address(block, len(held) << PLACE_BITS)
+            held.append((destinations, records))
+            room -= records.nbytes
+        if held:
+            yield send(first, *map(np.concatenate, zip(*held)))
+
+    return map_batches(blocks, pool, PACKETS)
+
+
 def receive(packets: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of each record in some packets, in ascending order, and the records."""
     packets = packets.sort_by("sender")
@@ -135,6 +191,25 @@ def receive(packets: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return senders, data.view(kind)
 
 
+def answers_by_block(
+    packets: pa.Table, starts: np.ndarray, ends: np.ndarray, *values: np.ndarray
+) -> pa.Table:
+    """Deal ascending stretches of the pool that got `packets` out to its blocks, as `ANSWERS`."""
+    blocks = starts >> PLACE_BITS
+    columns = np.array([starts, ends, *values])
+    columns[:2] -= blocks << PLACE_BITS
+    firsts = run_starts(blocks)
+    stretches = [_compressed(*own) for own in np.split(columns, firsts[1:], axis=1)]
+    numbers = packets["destination"][0].as_py() + blocks[firsts]
+    return pa.table({"block": numbers, "stretches": stretches})
+
+
+def read_answers(answers: pa.Table, columns: int) -> np.ndarray:
+    """The starts, ends and further values of all stretches in one block's `ANSWERS`."""
+    parts = (expanded(part, columns) for part in answers["stretches"].to_pylist())
+    return np.concatenate([np.empty((columns, 0), np.int64), *parts], axis=1)
+
+
 def _each_bucket(batches: Batches) -> Iterator[Batches]:
     """Packets that are sorted by destination, one destination after the other."""
     runs = (
@@ -162,6 +237,7 @@ class Meeting(NamedTuple):
     """How records of one `kind` that are equal in their `key` find each other in buckets.
 
     `reply` makes packets from senders, records and the number of each record's first equal one.
+    Where a record that travels stands for several, `unpack` gives their senders and records first.
 
     A common key arrives once from every block, so a bucket can grow with the corpus. It is read in
     portions, in the order of its senders, and only each key's first record is held between them.
@@ -171,6 +247,7 @@ class Meeting(NamedTuple):
     kind: np.dtype
     key: Callable[[np.ndarray], tuple[np.ndarray, ...]]
     reply: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
+    unpack: Callable[..., tuple[np.ndarray, np.ndarray]] = lambda *arrived: arrived
 
     def replies(self, packets: DataFrame, bucket_records: int) -> DataFrame:
         """The replies of all buckets. One with about `bucket_records` is a single portion."""
@@ -182,7 +259,7 @@ class Meeting(NamedTuple):
         for bucket in _each_bucket(batches):
             held = firsts = None
             for portion in _portions(bucket, portion_records * self.kind.itemsize):
-                arrived = receive(portion, self.kind)
+                arrived = self.unpack(*receive(portion, self.kind))
                 if held is not None:
                     kept = np.flatnonzero(firsts == np.arange(len(firsts)))
                     arrived = [np.concatenate([old[kept], new]) for old, new in zip(held, arrived)]

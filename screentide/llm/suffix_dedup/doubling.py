@@ -11,44 +11,32 @@ the rank stands. That holds all along a copied passage, so only the pairs at its
 For the same reason ranks are stored as lags, position minus rank, which form long runs.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from screentide.llm.arrays import first_equal, has_equal, run_starts, scramble, words_at_every_byte
+from screentide.llm.arrays import first_equal, has_equal, run_starts
 from screentide.llm.suffix_dedup.blocks import (
-    PACKETS,
-    PASSAGE_LIST,
+    DISCARDED,
     PLACE_BITS,
+    RANKED,
     Block,
-    Meeting,
     each_block,
-    receive,
-    send,
-    total_bytes,
+    expanded,
+    ranked_row,
 )
+from screentide.llm.suffix_dedup.prefixes import rank_prefixes
 from screentide.llm.tasks import Batches, map_batches
-from screentide.operators.combining import stack
 from screentide.workspace import Store
 
-# The first pass pairs two 64-bit words of the text, which are their own ranks.
+# The first pass joins 64-bit words of the text, which are their own ranks: two, or four if repeats
+# are that long. Two words recur by chance ever more often as a corpus grows, which breaks up runs.
 FIRST_LENGTH = 16
-# It has a pair for every byte, so it is run in parts, each of which frees its disk for the next.
-FIRST_PASS_PARTS = 4
 
-# The lag of a suffix whose prefix occurs once, or runs out of its passage.
-_DISCARDED = -1
-
-_WORD_PAIR = np.dtype([("left", "<u8"), ("right", "<u8"), ("place", "<u4")])
-_LAG = np.dtype([("place", "<u4"), ("lag", "<i8")])
-
-_RANKED = f"block long, {PASSAGE_LIST}, lags binary"
 _RANK_PAIRS = "left_rank long, right_rank long, position long"
-_REPEATS = "text_key binary, owner long, offset long, strings long, first_seen long"
+_REPEATS = "text_key binary, owner long, offset long, first_seen long, strings long"
 
 
 class _Pairs(NamedTuple):
@@ -70,98 +58,26 @@ class _Pairs(NamedTuple):
     def rank(self, lags: np.ndarray, shared: np.ndarray, shared_lags: np.ndarray) -> None:
         """Enter the pairs' new lags, given the places and lags of those found in other blocks."""
         firsts = first_equal(self.left, self.right)
-        lags[self.places] = np.where(has_equal(firsts), 0, _DISCARDED)
+        lags[self.places] = np.where(has_equal(firsts), 0, DISCARDED)
         lags[shared] = shared_lags
         later = np.flatnonzero(firsts != np.arange(len(firsts)))
         places, origins = self.places[later], self.places[firsts[later]]
         lags[places] = lags[origins] + places - origins
 
 
-def _compressed(places: np.ndarray, lags: np.ndarray) -> bytes:
-    return zstandard.compress(np.diff([places, lags], prepend=0).tobytes(), level=1)
-
-
-def _expanded(compressed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(compressed), np.int64).reshape(2, -1).cumsum(axis=1)
-
-
-def _ranked_row(block: Block, lags: np.ndarray) -> pa.Table:
-    """The block with its lags as runs, or no row once all its suffixes are discarded."""
-    starts = run_starts(lags)
-    row = block.row.select(["block", "passages"])
-    row = row.append_column("lags", pa.array([_compressed(starts, lags[starts])]))
-    return row if (lags[starts] != _DISCARDED).any() else row.schema.empty_table()
-
-
 def _runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, length and lag of each run of a ranked block."""
-    starts, lags = _expanded(block.row["lags"][0].as_py())
+    starts, lags = expanded(block.row["lags"][0].as_py(), 2)
     return starts, np.diff(starts, append=block.size), lags
 
 
-def _word_pairs(block: Block, wanted: np.ndarray | bool = True) -> _Pairs:
-    places = np.flatnonzero(block.has_room(FIRST_LENGTH) & wanted)
-    words = words_at_every_byte(block.data)
-    return _Pairs(places, words[places], words[8:][places])
-
-
-def _send_word_pairs(batches: Batches, part: int, buckets: int) -> Batches:
-    for block in each_block(batches):
-        byte_sums = sum(np.roll(block.data, -shift) for shift in range(0, FIRST_LENGTH, 3))
-        pairs = _word_pairs(block, byte_sums % FIRST_PASS_PARTS == part).distinct()
-        records = np.rec.fromarrays([pairs.left, pairs.right, pairs.places], _WORD_PAIR)
-        yield send(block.number, (scramble(pairs.right, pairs.left) >> 24) % buckets, records)
-
-
-def _rank_bucket(blocks: np.ndarray, pairs: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
-    """Send back the lag of every pair that came from more than one block."""
-    positions = blocks << PLACE_BITS | pairs["place"]
-    shared = np.flatnonzero(has_equal(firsts))
-    lags = positions[shared] - positions[firsts[shared]]
-    records = np.rec.fromarrays([pairs["place"][shared], lags], _LAG)
-    return send(0, blocks[shared], records)
-
-
-def _words(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return pairs["left"].copy(), pairs["right"].copy()
-
-
-def _gather_lags(packets: pa.Table) -> pa.Table:
-    records = receive(packets, _LAG)[1]
-    order = np.argsort(records["place"].copy())
-    lags = _compressed(records["place"][order], records["lag"][order])
-    return pa.table({"block": packets["destination"][:1], "lags": [lags]})
-
-
-def _enter_first_ranks(row: pa.Table, answers: pa.Table) -> pa.Table:
-    block = Block(row)
-    shared = [np.empty((2, 0), np.int64), *map(_expanded, answers["lags"].to_pylist())]
-    lags = np.full(block.size, _DISCARDED)
-    _word_pairs(block).rank(lags, *np.concatenate(shared, axis=1))
-    return _ranked_row(block, lags)
-
-
-def _first_pass(blocks: DataFrame, bucket_records: int, store: Store) -> DataFrame:
-    """Rank all suffixes by `FIRST_LENGTH` bytes. Pairs travel in packets and meet in buckets."""
-    buckets = total_bytes(blocks) // (FIRST_PASS_PARTS * bucket_records) + 1
-
-    def shared_lags(part: int) -> DataFrame:
-        pairs = map_batches(blocks, partial(_send_word_pairs, part=part, buckets=buckets), PACKETS)
-        lags = Meeting(_WORD_PAIR, _words, _rank_bucket).replies(pairs, bucket_records)
-        return lags.groupBy("destination").applyInArrow(_gather_lags, "block long, lags binary")
-
-    answers = stack(store(shared_lags(part)) for part in range(FIRST_PASS_PARTS))
-    by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return by_block.applyInArrow(_enter_first_ranks, _RANKED)
-
-
 def _open_pairs(block: Block, offset: int) -> tuple[np.ndarray, _Pairs]:
     """The lags that stand or are discarded without sorting, and the rank pairs of the others."""
     _, counts, run_lags = _runs(block)
     lags = np.repeat(run_lags, counts)
-    further = np.append(lags[offset:], np.full(offset, _DISCARDED))
-    lags[further == _DISCARDED] = _DISCARDED
-    places = np.flatnonzero((lags != further) & (lags != _DISCARDED))
+    further = np.append(lags[offset:], np.full(offset, DISCARDED))
+    lags[further == DISCARDED] = DISCARDED
+    places = np.flatnonzero((lags != further) & (lags != DISCARDED))
     positions = block.first_position + places
     return lags, _Pairs(places, positions - lags[places], positions + offset - further[places])
 
@@ -179,7 +95,7 @@ def _next_pass(ranked: DataFrame, offset: int) -> DataFrame:
         block = Block(row)
         lags, pairs = _open_pairs(block, offset)
         pairs.rank(lags, answers["place"].to_numpy(), answers["lag"].to_numpy())
-        return _ranked_row(block, lags)
+        return ranked_row(block, lags)
 
     same_pair = "OVER (PARTITION BY left_rank, right_rank)"
     reranked = (
@@ -193,27 +109,34 @@ def _next_pass(ranked: DataFrame, offset: int) -> DataFrame:
         )
     )
     by_block = ranked.groupBy("block").cogroup(reranked.groupBy("block"))
-    return by_block.applyInArrow(enter_ranks, _RANKED)
+    return by_block.applyInArrow(enter_ranks, RANKED)
 
 
 def _emit_repeats(batches: Batches) -> Batches:
     for block in each_block(batches):
         starts, counts, lags = _runs(block)
         where, depths = block.locate(starts)
-        first_seen = block.first_position + starts - lags
-        runs = pa.record_batch({**where, "strings": counts, "first_seen": first_seen})
-        yield runs.filter(lags > depths)
+        owners = block.passages.field("owner").to_numpy()
+        # Only the block's first owner may have begun in another block. The others are settled here.
+        beginnings = block.bounds[np.searchsorted(owners, where["owner"].to_numpy())]
+        earlier = (lags > depths) & (starts - lags < beginnings)
+        heads = run_starts(np.where(earlier & (beginnings > 0), -1, starts))
+        runs = pa.record_batch({**where, "first_seen": block.first_position + starts - lags})
+        runs = runs.take(heads).append_column("strings", pa.array(np.add.reduceat(counts, heads)))
+        yield runs.filter(earlier[heads])
 
 
 def repeated_strings(
     blocks: DataFrame, length: int, bucket_records: int, store: Store
 ) -> DataFrame:
-    """The strings of `length` bytes that an earlier passage of the stored blocks holds too.
+    """The strings of `length` bytes that a smaller owner may hold too. Blocks rise by owner.
 
-    A row stands for so many `strings` that start one after the other from `offset` of a text. They
-    first occurred, likewise one after the other, from the position `first_seen`.
+    A row stands for so many `strings` that start one after the other from `offset` of a text. The
+    first of them first occurred at the position `first_seen`. If a smaller owner has that position,
+    they all occur under smaller owners, and otherwise none does.
     """
-    ranked, reached = store(_first_pass(blocks, bucket_records, store)), FIRST_LENGTH
+    reached = min(length // FIRST_LENGTH, 2) * FIRST_LENGTH
+    ranked = store(rank_prefixes(blocks, reached, bucket_records, store))
     while reached < length and not ranked.isEmpty():
         # The halves overlap by a byte or more, so a pair never joins two passages.
         offset = min(reached - 1, length - reached)

@@ -12,105 +12,78 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from screentide.llm.arrays import (
-    bounds_of,
-    first_equal,
-    has_equal,
-    run_starts,
-    scramble,
-    words_at_every_byte,
+from screentide.llm.arrays import first_equal, has_equal, scramble
+from screentide.llm.suffix_dedup.anchors import (
+    MARK,
+    MARK_BITS,
+    MOST_STRINGS,
+    PARTS,
+    anchor_runs,
+    bucket_of,
+    marked,
 )
 from screentide.llm.suffix_dedup.blocks import (
-    PACKETS,
+    ANSWERS,
     PASSAGES,
-    PLACE_BITS,
     Block,
     Meeting,
-    each_block,
+    answers_by_block,
+    pooled_packets,
+    read_answers,
     receive,
     send,
     total_bytes,
 )
-from screentide.llm.tasks import Batches, map_batches
+from screentide.operators.combining import stack
 from screentide.workspace import Store
 
 # How many substrings compete for a string's anchor. An anchor then lasts for half as many strings.
 _CONTENDERS = 19
-# As many bytes as keep their hashes in the processor's cache.
-_HASHED_AT_ONCE = 1 << 15
-
-# An anchor's record is its hash, then a mark: where its strings begin, and how many there are.
-_COUNT_BITS = 6
-_MOST_STRINGS = (1 << _COUNT_BITS) - 1
-_MARK_BITS = PLACE_BITS + _COUNT_BITS
-_ANCHOR, _MARK = np.dtype("<u8"), np.dtype("<u4")
-
-
-def _smallest_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of the string of `length` bytes at each place."""
-    contenders = min(_CONTENDERS, length - 7)
-    hashes, covered = words_at_every_byte(data).copy(), 8
-    while step := min(covered, length - contenders + 1 - covered):
-        hashes, covered = scramble(hashes[:-step], hashes[step:]), covered + step
-    covered = 1
-    while step := min(covered, contenders - covered):
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
-
-
-def _anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor and the mark of each run of strings that share one."""
-    data, room = block.data, block.has_room(length)
-    stretches = (
-        data[start : start + _HASHED_AT_ONCE + length - 1]
-        for start in range(0, block.size - length + 1, _HASHED_AT_ONCE)
-    )
-    hashes = np.concatenate([_smallest_hashes(stretch, length) for stretch in stretches])
-    cuts = np.zeros(block.size, bool)
-    cuts[run_starts(hashes)] = cuts[run_starts(room)] = True
-    starts = np.flatnonzero(cuts)
-    counts = np.diff(starts, append=block.size) * room[starts]
-    # A run that is too long for one mark gets several.
-    pieces = -(-counts // _MOST_STRINGS)
-    runs = np.repeat(np.arange(len(starts)), pieces)
-    skipped = (np.arange(len(runs)) - bounds_of(pieces)[runs]) * _MOST_STRINGS
-    starts, counts = starts[runs] + skipped, np.minimum(counts[runs] - skipped, _MOST_STRINGS)
-    return hashes[starts], (starts << _COUNT_BITS | counts).astype(_ANCHOR)
-
-
-def _announce(batches: Batches, length: int, buckets: int) -> Batches:
-    """Send each distinct anchor of a block to the bucket of its hash.
+
+# An anchor's record is its hash, then the mark of its strings.
+_ANCHOR = np.dtype("<u8")
+
+
+def _announce(
+    block: Block, first_place: int, length: int, part: int, buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Address each distinct anchor of a block to the bucket of its hash.
 
     Anchors that repeat within the block all go to a bucket chosen by the block as well, where they
     find each other. So however common an anchor is, its own bucket gets it once from each block.
     """
-    for block in each_block(batches):
-        anchors, marks = _anchors(block, length)
-        records = scramble(anchors, anchors) >> _MARK_BITS << _MARK_BITS | marks
-        firsts = first_equal(anchors)
-        distinct, repeated = firsts == np.arange(len(firsts)), has_equal(firsts)
-        choosers = np.append(anchors[distinct], np.full(repeated.sum(), block.number, _ANCHOR))
-        destinations = (scramble(choosers) >> 24) % buckets
-        yield send(block.number, destinations, np.append(records[distinct], records[repeated]))
+    runs = anchor_runs(block, length, _CONTENDERS).in_part(part).cut(MOST_STRINGS)
+    anchors = runs.anchors
+    records = scramble(anchors, anchors) >> MARK_BITS << MARK_BITS | runs.marks(first_place)
+    firsts = first_equal(anchors)
+    distinct, repeated = firsts == np.arange(len(firsts)), has_equal(firsts)
+    choosers = np.append(anchors[distinct], np.full(repeated.sum(), block.number, _ANCHOR))
+    return bucket_of(choosers, buckets), np.append(records[distinct], records[repeated])
 
 
-def _answer(blocks: np.ndarray, records: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
+def _answer(pools: np.ndarray, records: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
     """Send back the marks of the anchors that a bucket received more than once."""
     repeated = has_equal(firsts)
-    marks = (records[repeated] & (1 << _MARK_BITS) - 1).astype(_MARK)
-    return send(0, blocks[repeated], marks)
+    marks = (records[repeated] & (1 << MARK_BITS) - 1).astype(MARK)
+    return send(0, pools[repeated], marks)
+
+
+def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same stretches in ascending order. Those that overlap become one."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    inner = np.flatnonzero(starts[1:] < ends[:-1])
+    return np.delete(starts, inner + 1), np.delete(ends, inner)
+
+
+def _gather_marks(packets: pa.Table, length: int) -> pa.Table:
+    starts, counts = marked(receive(packets, MARK)[1])
+    return answers_by_block(packets, *_united(starts, starts + counts + length - 1))
 
 
-def _cut_out(row: pa.Table, packets: pa.Table, length: int) -> pa.Table:
-    """The passages that cover a block's marked strings. Those that overlap become one."""
+def _cut_out(row: pa.Table, answers: pa.Table) -> pa.Table:
+    """The passages that cover a block's marked strings."""
     block = Block(row)
-    marks = np.sort(receive(packets, _MARK)[1]).astype(np.int64)
-    starts = marks >> _COUNT_BITS
-    ends = starts + (marks & _MOST_STRINGS) + length - 1
-    starts, ends = (
-        starts[starts >= np.append(0, ends)[:-1]],
-        ends[ends <= np.append(starts, block.size)[1:]],
-    )
+    starts, ends = _united(*read_answers(answers, 2))
     data = block.data.tobytes()
     contents = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
     return pa.table({**block.locate(starts)[0], "content": pa.array(contents, pa.binary())})
@@ -120,12 +93,15 @@ def suspect_passages(
     blocks: DataFrame, length: int, bucket_records: int, store: Store
 ) -> DataFrame:
     """`PASSAGES` of the stored blocks that hold every occurrence of every repeated string."""
-    buckets = total_bytes(blocks) // ((_CONTENDERS + 1) // 2 * bucket_records) + 1
-    anchors = map_batches(blocks, partial(_announce, length=length, buckets=buckets), PACKETS)
-    meeting = Meeting(_ANCHOR, lambda records: (records >> _MARK_BITS,), _answer)
-    marks = store(meeting.replies(anchors, bucket_records))
-    return (
-        blocks.groupBy("block")
-        .cogroup(marks.groupBy("destination"))
-        .applyInArrow(lambda row, packets: _cut_out(row, packets, length), PASSAGES)
-    )
+    buckets = total_bytes(blocks) // ((_CONTENDERS + 1) // 2 * PARTS * bucket_records) + 1
+    meeting = Meeting(_ANCHOR, lambda records: (records >> MARK_BITS,), _answer)
+
+    def suspects(part: int) -> DataFrame:
+        announce = partial(_announce, length=length, part=part, buckets=buckets)
+        marks = meeting.replies(pooled_packets(blocks, announce), bucket_records)
+        by_pool = marks.groupBy("destination")
+        return by_pool.applyInArrow(lambda packets: _gather_marks(packets, length), ANSWERS)
+
+    answers = stack(store(suspects(part)) for part in range(PARTS))
+    by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return by_block.applyInArrow(_cut_out, PASSAGES)

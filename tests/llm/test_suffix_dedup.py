@@ -5,11 +5,16 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from screentide.llm.queries import repeated_passages
-from screentide.llm.suffix_dedup.blocks import Meeting, send
+from screentide.llm.suffix_dedup.blocks import PASSAGES, Meeting, pack_blocks, send
+from screentide.llm.suffix_dedup.doubling import repeated_strings
 from screentide.llm.suffix_dedup.removal import find_repeats, remove_repeats
+from screentide.llm.suffix_dedup.screening import suspect_passages
+from screentide.workspace import materialize
+from tests.comparing import frame
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, prose, table_rows
 
 
@@ -45,7 +50,7 @@ def _patchwork(count: int) -> list[tuple]:
     return [(chance.randrange(10, 2 * count), text()) for _ in range(count)]
 
 
-@pytest.mark.parametrize(("length", "block_bytes"), [(50, 8192), (17, 1 << 20)])
+@pytest.mark.parametrize(("length", "block_bytes"), [(50, 8192), (17, 1 << 20), (70, 2048)])
 def test_spans_are_exact_across_blocks_and_odd_rows(spark, length, block_bytes):
     long_text = ODD_DOCUMENTS[-1][1]
     rows = [*ODD_DOCUMENTS, (0, long_text[5000:30_000]), *_patchwork(150)]
@@ -77,6 +82,37 @@ def test_a_bucket_holds_a_common_key_only_once_between_portions():
     assert earliest == {sender: sender % 2 for sender in range(1000)}
 
 
+def _packets_of(step, spark, monkeypatch, texts: list[bytes], block_bytes: int) -> list[pa.Table]:
+    """The `destination` and `bytes` of the packets in each shuffle of a step to its buckets."""
+    shuffles, replies = [], Meeting.replies
+
+    def noted(meeting, packets, bucket_records):
+        shuffles.append(packets.selectExpr("destination", "length(records) AS bytes").toArrow())
+        return replies(meeting, packets, bucket_records)
+
+    monkeypatch.setattr(Meeting, "replies", noted)
+    passages = frame(spark, [(b"", owner, 0, text) for owner, text in enumerate(texts)], PASSAGES)
+    blocks = materialize(pack_blocks(passages.coalesce(1), 50, block_bytes))
+    step(blocks, 50, block_bytes, materialize)
+    return shuffles
+
+
+@pytest.mark.parametrize("step", [suspect_passages, repeated_strings])
+def test_many_blocks_send_few_packets_and_few_bytes(spark, monkeypatch, step):
+    texts = [random.Random(number).randbytes(2000) for number in range(128)]
+    packets = pa.concat_tables(_packets_of(step, spark, monkeypatch, texts, 2000))
+    assert len(packets) < 5 * len(texts)
+    assert sum(packets["bytes"].to_pylist()) < 8 * sum(map(len, texts))
+
+
+def test_a_common_phrase_in_ever_new_surroundings_is_spread_over_buckets(spark, monkeypatch):
+    noise = random.Random(0).randbytes
+    texts = [noise(20) + bytes(16) + noise(20) for _ in range(10_000)]
+    for packets in _packets_of(repeated_strings, spark, monkeypatch, texts, 8192):
+        loads = np.bincount(packets["destination"], packets["bytes"])
+        assert loads.max() < 3 * loads.mean()
+
+
 def test_the_query_has_the_digests_of_the_exact_spans(spark, small_dir):
     def digests(text: str, spans: tuple) -> tuple:
         data = bytearray(text.encode())
