@@ -1,10 +1,28 @@
-"""Separate plans for ordinary keys and for the few that hold a large share of the rows."""
+"""Shuffles that load tasks evenly, also when a few keys hold a large share of the rows."""
+
+from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from screentide.operators.combining import Transform, hot_key_rows, join_lookup
 from screentide.workspace import materialize
 
+# The session setting for the rows that one task should group or sort.
+TASK_ROWS_SETTING = "spark.screentide.taskRows"
+TASK_ROWS = 500_000
+
+
+def gather(rows: DataFrame, keys: Sequence[str], load: int) -> DataFrame:
+    """Shuffle by `keys` to enough tasks that each works on about `TASK_ROWS` of `load` rows.
+
+    Spark would size the tasks by compressed bytes, and never beyond a fixed number of them. The
+    hash tables and sorts that follow are many times larger, and would grow with the input.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(load / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
 
 def by_key_size(
     rows: DataFrame,
@@ -13,6 +31,7 @@ def by_key_size(
     ordinary: Transform,
     hot: Transform,
     unfiltered: DataFrame | None = None,
+    load: int | None = None,
 ) -> DataFrame:
     """Apply `ordinary` to the rows of ordinary keys and `hot` to the rest, and stack the results.
 
@@ -22,13 +41,19 @@ def by_key_size(
 
     Keys are counted in `unfiltered` if it is given. That table holds `rows` and more, so it shows
     every hot key, and no column but the key has to be read from it.
+
+    The number of tasks follows the counted rows. If `ordinary` multiplies them, `load` says how
+    many they become.
     """
-    limit = hot_key_rows(rows)
-    counted = rows if unfiltered is None else unfiltered
-    hot_keys = materialize(counted.groupBy(key).count().where(f"count > {limit}").select(key))
-    if hot_keys.isEmpty():
-        return ordinary(rows.repartition(key))
+    is_hot = f"count > {hot_key_rows(rows)}"
+    sizes = materialize((rows if unfiltered is None else unfiltered).groupBy(key).count())
+    totals = f"any({is_hot})", f"coalesce(sum(if({is_hot}, 0, count)), 0)"
+    any_hot, ordinary_rows = sizes.selectExpr(*totals).first()
+    load = ordinary_rows if load is None else load
+    if not any_hot:
+        return ordinary(gather(rows, [key], load))
+    hot_keys = materialize(sizes.where(is_hot).select(key))
     light, heavy = (
         join_lookup(rows, hot_keys, [key], how, nulls_match=True) for how in ("anti", "semi")
     )
-    return ordinary(light.repartition(key)).unionByName(hot(heavy))
+    return ordinary(gather(light, [key], load)).unionByName(hot(heavy))

@@ -7,7 +7,7 @@ from screentide.functions.expressions import named, present
 from screentide.operators.combining import join_lookup, stack
 from screentide.operators.ordering import running_total, top_per_group, with_range_blocks
 from screentide.operators.overlap import Audiences, both_ways, first_twins, shared_users
-from screentide.operators.skew import by_key_size
+from screentide.operators.skew import by_key_size, gather
 from screentide.plans import inputs
 from screentide.plans.models.holdout import last_training_day
 from screentide.schemas import ACTIVITY_KEY
@@ -28,7 +28,8 @@ def _chart(leaders: Audiences, popularity_weight: float) -> DataFrame:
 def _links(leaders: Audiences, chart: DataFrame, min_shared: int, min_cosine: float) -> DataFrame:
     """From each `own_place` to the `place` of every similar application.
 
-    `cosine` is that of their audiences, counted once for each twin at the own place.
+    `cosine` is that of their audiences, counted once for each twin at the own place, and `users`
+    is the audience of that place.
     """
 
     def cosine(shared: str) -> str:
@@ -42,7 +43,7 @@ def _links(leaders: Audiences, chart: DataFrame, min_shared: int, min_cosine: fl
     placed = join_lookup(both_ways(materialize(pairs)), own, ["application"])
     return materialize(
         join_lookup(placed, other, ["other_application"]).selectExpr(
-            "own_place", "place", "bonus", f"twins * {cosine('shared_users')} AS cosine"
+            "own_place", "users", "place", "bonus", f"twins * {cosine('shared_users')} AS cosine"
         )
     )
 
@@ -80,25 +81,32 @@ def recommend(
     )
     # An offer without a cosine marks a place as used.
     unoffered = "double(NULL) AS cosine"
-    own = chart.selectExpr("place AS own_place", "place", "bonus", unoffered)
+    own = chart.selectExpr("place AS own_place", "users", "place", "bonus", unoffered)
     links = stack([_links(leaders, chart, min_shared, min_cosine), own])
+    # Every user of a place gets an offer through each of its links.
+    linked_offers = links.selectExpr("coalesce(sum(users), 0)").first()[0]
+    links = links.drop("users")
 
     def best_similar(places: DataFrame) -> DataFrame:
         return _best_unused(join_lookup(places, links, ["own_place"], "inner"), count)
 
     places = members.selectExpr("user_id", "place AS own_place")
-    similar = by_key_size(places, "user_id", ordinary=best_similar, hot=best_similar)
+    similar = by_key_size(
+        places, "user_id", ordinary=best_similar, hot=best_similar, load=linked_offers
+    )
     # So many places from the top that `count` of them are new to the user.
-    top_places = (
-        members.groupBy("user_id")
-        .agg(*named(used="count(*)"))
-        .selectExpr("user_id", f"explode(sequence(1, used + {count})) AS place", "0D AS cosine")
+    used = materialize(members.groupBy("user_id").agg(*named(used="count(*)")))
+    top_offers = used.selectExpr(f"coalesce(sum(used + {count}), 0)").first()[0]
+    top_places = gather(used, ["user_id"], top_offers).selectExpr(
+        "user_id", f"explode(sequence(1, used + {count})) AS place", "0D AS cosine"
     )
     popular = join_lookup(top_places, chart.select("place", "bonus"), ["place"], "inner")
     offers = stack(
         rows.select("user_id", "place", "bonus", "cosine")
         for rows in (similar, popular, members.selectExpr("*", unoffered))
     )
+    # The similar and the used places together are no more than those from the top.
+    offers = gather(offers, ["user_id", "place"], 2 * top_offers)
     leading = chart.selectExpr("application AS leader", "place")
     names = materialize(first_twins(twins, count).join(leading, "leader"))
     best = join_lookup(materialize(_best_unused(offers, count)).drop("position"), names, ["place"])
