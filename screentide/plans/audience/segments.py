@@ -6,6 +6,7 @@ from screentide.catalog import job
 from screentide.functions.demographics import KNOWN_DEMOGRAPHICS
 from screentide.functions.expressions import named
 from screentide.operators.ordering import top_per_group
+from screentide.operators.skew import by_key_size
 from screentide.plans import inputs
 from screentide.workspace import materialize
 
@@ -13,20 +14,26 @@ from screentide.workspace import materialize
 def weekly_cube(categorized: DataFrame) -> DataFrame:
     """Weekly usage for every subset of band, gender and category.
 
-    `level` adds 4, 2 and 1 for each of the three that is left out. Rows are summed per user and
-    gathered by user and week before the eight subtotals multiply them. Each task then finds its
-    own distinct users, and only the finished counts are shuffled.
+    `level` adds 4, 2 and 1 for each of the three that is left out. Rows are gathered by user and
+    summed before the eight subtotals multiply them. Each task then finds the distinct users among a
+    bounded number of rows, and only the finished counts are shuffled again.
     """
     bits = {"band": 4, "gender": 2, "category": 1}
     kept = {name: f"if(level & {bit} = 0, {name}, NULL)" for name, bit in bits.items()}
+
+    def subtotals(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("week", "user_id", *bits)
+            .agg(*named(rows="count(*)", time="sum(time_spent)", timed_rows="count(time_spent)"))
+            .selectExpr("*", f"explode(sequence(0, {sum(bits.values())})) AS level")
+            .groupBy("week", "user_id", "level", *named(**kept))
+            .agg(*named(rows="sum(rows)", time="sum(time)", timed_rows="sum(timed_rows)"))
+        )
+
+    dated = categorized.where("timestamp IS NOT NULL")
+    usage = dated.select("week", "user_id", *bits, "time_spent")
     return (
-        categorized.where("timestamp IS NOT NULL")
-        .groupBy("week", "user_id", *bits)
-        .agg(*named(rows="count(*)", time="sum(time_spent)", timed_rows="count(time_spent)"))
-        .repartition("week", "user_id")
-        .selectExpr("*", f"explode(sequence(0, {sum(bits.values())})) AS level")
-        .groupBy("week", "user_id", "level", *named(**kept))
-        .agg(*named(rows="sum(rows)", time="sum(time)", timed_rows="sum(timed_rows)"))
+        by_key_size(usage, "user_id", ordinary=subtotals, hot=subtotals, unfiltered=categorized)
         .groupBy("week", "level", *bits)
         .agg(
             *named(

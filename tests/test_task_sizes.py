@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from screentide.operators.cleaning import prepare
+from screentide.operators.combining import HOT_KEY_SETTING
+from screentide.plans.audience.segments import weekly_cube
 from screentide.plans.models import recommendations
 from screentide.workspace import materialize
 from tests.comparing import assert_rows, frame, use
@@ -40,3 +43,18 @@ def test_recommendations_get_tasks_for_the_offers_that_links_multiply(spark, cap
     by_user, by_offer = map(max, zip(*stored))
     assert by_user >= len(pairs) * 10 / TASK_ROWS
     assert by_offer >= (2 * len(pairs) + 50) / TASK_ROWS
+
+
+@pytest.fixture
+def panel(spark, configure):
+    """Two consecutive hours of 1500 users, and 40 equal rows each of a hot and an unknown user."""
+    configure(HOT_KEY_SETTING, "30")
+    rows = [use(f"2023-10-02 {hour}:00", user) for user in range(1500) for hour in (10, 11)]
+    return frame(spark, rows + [use(user=-1), use(user=None)] * 40)
+
+
+def test_the_cube_gets_tasks_for_its_rows(panel, capsys):
+    cube = weekly_cube(prepare(panel).selectExpr("*", "'Games' AS category"))
+    assert _tasks(cube, capsys) >= 3000 / TASK_ROWS
+    totals = cube.select("level", "row_count", "users", "mean_time")
+    assert_rows(totals, [(level, 3080, 1501, 10) for level in range(8)])
