@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screentide.catalog import job
 from screentide.functions.calendar import PARIS, local_day, local_hour, slot_number, slot_start
 from screentide.functions.demographics import KNOWN_GENDER, PLAUSIBLE_AGE, recoded_gender
-from screentide.functions.expressions import listed, literal, named, present
+from screentide.functions.expressions import listed, literal, named, present, quoted
 from screentide.operators.cleaning import (
     clean,
     distinct_values_of,
@@ -15,6 +15,7 @@ from screentide.operators.cleaning import (
     with_local_day,
 )
 from screentide.operators.combining import stack
+from screentide.operators.skew import by_key_size
 from screentide.plans import inputs
 from screentide.schemas import ACTIVITY, ACTIVITY_KEY, COUNTERS
 
@@ -32,18 +33,34 @@ ROW_RULES = {
 _HOURS_PER_STRETCH = 10_000
 
 
+def _count_repeats(keys: DataFrame) -> DataFrame:
+    repeats = keys.groupBy(*ACTIVITY_KEY).agg(*named(repeats="count(*) - 1"))
+    return repeats.agg(*named(repeated_key="coalesce(sum(repeats), 0)"))
+
+
 def check_rules(raw: DataFrame, rules: Mapping[str, str] = ROW_RULES) -> DataFrame:
-    """How many rows break each rule, and how many repeat a key, from one pass."""
+    """How many rows break each rule, and how many repeat a key.
+
+    The rules are counted as the rows are read. Only the bare keys are shuffled, to tasks that each
+    hold a bounded number of them.
+    """
     failures = {rule: f"count_if({broken})" for rule, broken in rules.items()}
-    failures["repeated_key"] = (
-        f"count_if({present(*ACTIVITY_KEY)}) - count(DISTINCT {listed(ACTIVITY_KEY)})"
-    )
-    return (
+    checked = (
         clean(raw)
         .withColumn("hour", slot_number())
         .withColumn("hour_start", slot_start("hour"))
         .agg(*named(total_rows="count(*)", **failures))
-        .unpivot("total_rows", list(failures), "rule", "failed_rows")
+    )
+    known = raw.where("user_id IS NOT NULL")
+    keys = known.where(present(*ACTIVITY_KEY)).select(*ACTIVITY_KEY)
+    repeats = by_key_size(
+        keys, "user_id", ordinary=_count_repeats, hot=_count_repeats, unfiltered=known
+    )
+    counts = checked.unionByName(repeats, allowMissingColumns=True)
+    totals = {name: f"coalesce(sum({quoted(name)}), 0)" for name in counts.columns}
+    return (
+        counts.agg(*named(**totals))
+        .unpivot("total_rows", [*failures, "repeated_key"], "rule", "failed_rows")
         .select("rule", "failed_rows", "total_rows")
     )
 

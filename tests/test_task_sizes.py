@@ -8,6 +8,7 @@ from screentide.operators.cleaning import prepare
 from screentide.operators.combining import HOT_KEY_SETTING
 from screentide.plans.audience.segments import weekly_cube
 from screentide.plans.models import recommendations
+from screentide.plans.quality.exports import check_rules
 from screentide.workspace import materialize
 from tests.comparing import assert_rows, frame, use
 
@@ -58,3 +59,10 @@ def test_the_cube_gets_tasks_for_its_rows(panel, capsys):
     assert _tasks(cube, capsys) >= 3000 / TASK_ROWS
     totals = cube.select("level", "row_count", "users", "mean_time")
     assert_rows(totals, [(level, 3080, 1501, 10) for level in range(8)])
+
+
+def test_repeated_keys_get_tasks_for_their_rows(panel, capsys):
+    checked = check_rules(panel)
+    assert _tasks(checked, capsys) >= 3000 / TASK_ROWS
+    broken = checked.where("failed_rows > 0")
+    assert_rows(broken, [("null_key", 40, 3080), ("repeated_key", 39, 3080)])
