@@ -47,7 +47,10 @@ def _total_runs(runs: DataFrame) -> DataFrame:
 
 
 def hourly_sessions(raw: DataFrame) -> DataFrame:
-    """Runs of consecutive UTC hours in which a user spends time in any application."""
+    """Runs of consecutive UTC hours in which a user spends time in any application.
+
+    Users are sorted in as many tasks as their rows call for, so a task's memory stays bounded.
+    """
     known = raw.where("user_id IS NOT NULL")
     usage = (
         known.where("timestamp IS NOT NULL AND time_spent > 0")

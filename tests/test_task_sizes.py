@@ -6,7 +6,9 @@ import pytest
 
 from screentide.operators.cleaning import prepare
 from screentide.operators.combining import HOT_KEY_SETTING
+from screentide.plans.audience.engagement import hourly_sessions
 from screentide.plans.audience.segments import weekly_cube
+from screentide.plans.audience.switching import hourly_transitions
 from screentide.plans.models import recommendations
 from screentide.plans.quality.exports import check_rules
 from screentide.workspace import materialize
@@ -66,3 +68,10 @@ def test_repeated_keys_get_tasks_for_their_rows(panel, capsys):
     assert _tasks(checked, capsys) >= 3000 / TASK_ROWS
     broken = checked.where("failed_rows > 0")
     assert_rows(broken, [("null_key", 40, 3080), ("repeated_key", 39, 3080)])
+
+
+@pytest.mark.parametrize(("follow", "first_user"), [(hourly_sessions, -1), (hourly_transitions, 0)])
+def test_sessions_and_switches_get_tasks_for_their_rows(panel, capsys, follow, first_user):
+    followed = follow(panel)
+    assert _tasks(followed, capsys) >= 3000 / TASK_ROWS
+    assert_rows(followed.select("user_id"), [(user,) for user in range(first_user, 1500)])
